@@ -150,9 +150,9 @@ def anchored_bursts(df: DataFrame, keys: Sequence[str], cond: Column, within: in
     gap = F.col("t") - F.lag("t").over(w)
     starts = F.when(gap.isNull() | (gap > within), F.lit(1)).otherwise(F.lit(0))
     segmented = rows.withColumn("_seg", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    # Segments without a matching row cannot hold a burst.
-    has_match = F.max(F.col("_c").cast("int")).over(Window.partitionBy(*keys, "_seg"))
-    segmented = segmented.withColumn("_any", has_match).where(F.col("_any") == 1).drop("_any")
+    # A segment with fewer than ``min_count`` matching rows cannot hold a burst.
+    matches = F.sum(F.col("_c").cast("int")).over(Window.partitionBy(*keys, "_seg"))
+    segmented = segmented.withColumn("_m", matches).where(F.col("_m") >= min_count).drop("_m")
     schema = T.StructType([*[f for f in df.select(*keys).schema.fields], *BURST_SCHEMA.fields])
 
     # Defined here so that it travels to the Python workers by value.
