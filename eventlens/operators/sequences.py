@@ -43,7 +43,7 @@ def time_buckets(df: DataFrame, t: str, reach: int, width: int | None = None) ->
 
 def match_sequence(df: DataFrame, keys: Sequence[str], conds: Sequence[Column], within: int,
                    t: str = "t", seq: str = "seq", inclusive: bool = False,
-                   carry: Sequence[str] = ()) -> DataFrame:
+                   carry: Sequence[str] = (), bucket_width: int | None = None) -> DataFrame:
     """Every run of ``len(conds)`` strictly adjacent rows of a key meeting the
     stage conditions in order, with last ``t`` minus first ``t`` below
     ``within`` (at most, with ``inclusive``).
@@ -54,7 +54,7 @@ def match_sequence(df: DataFrame, keys: Sequence[str], conds: Sequence[Column],
     keys = list(keys)
     k = len(conds)
     staged = df.select(*keys, t, seq, *carry, *[c.alias(f"_c{i}") for i, c in enumerate(conds)])
-    rows = time_buckets(staged, t, within)
+    rows = time_buckets(staged, t, within, bucket_width)
     w = Window.partitionBy(*keys, "_bucket").orderBy(t, seq)
     ok = F.col(f"_c{k - 1}")
     for i in range(k - 1):
@@ -72,13 +72,15 @@ def match_sequence(df: DataFrame, keys: Sequence[str], conds: Sequence[Column],
 
 
 def consecutive(df: DataFrame, keys: Sequence[str], cond: Column, times: int, within: int,
-                t: str = "t", seq: str = "seq", carry: Sequence[str] = ()) -> DataFrame:
+                t: str = "t", seq: str = "seq", carry: Sequence[str] = (),
+                bucket_width: int | None = None) -> DataFrame:
     """``times`` adjacent rows all meeting ``cond``, spanning less than ``within``."""
-    return match_sequence(df, keys, [cond] * times, within, t, seq, carry=carry)
+    return match_sequence(df, keys, [cond] * times, within, t, seq, carry=carry, bucket_width=bucket_width)
 
 
 def adjacent_pairs(df: DataFrame, keys: Sequence[str], cond: Column, within: int, t: str = "t",
-                   seq: str = "seq", order: str = "event") -> DataFrame:
+                   seq: str = "seq", order: str = "event", bucket_width: int | None = None,
+                   seq_range: int = SEQ_RANGE) -> DataFrame:
     """A row meeting ``cond`` right after another of its key meeting it, gap at most ``within``.
 
     ``order='event'`` takes rows by ``(t, seq)``; ``order='seq'`` by arrival,
@@ -86,11 +88,11 @@ def adjacent_pairs(df: DataFrame, keys: Sequence[str], cond: Column, within: int
     Returns ``keys, first_t, first_seq, last_t, last_seq``.
     """
     if order == "event":
-        return match_sequence(df, keys, [cond, cond], within, t, seq, inclusive=True)
+        return match_sequence(df, keys, [cond, cond], within, t, seq, inclusive=True, bucket_width=bucket_width)
     if order != "seq":
         raise ValueError("order must be 'event' or 'seq'")
     keys = list(keys)
-    rows = df.select(*keys, t, seq, cond.alias("_c")).withColumn("_r", floor_div(F.col(seq), SEQ_RANGE))
+    rows = df.select(*keys, t, seq, cond.alias("_c")).withColumn("_r", floor_div(F.col(seq), seq_range))
     # The last row of each key and range of seq, and for each range the last
     # row of the key's earlier ranges.
     last = (rows.groupBy(*keys, "_r").agg(F.max(F.struct(seq, t, "_c")).alias("_last")))
@@ -156,7 +158,7 @@ def anchored_bursts(df: DataFrame, keys: Sequence[str], cond: Column, within: in
     schema = T.StructType([*[f for f in df.select(*keys).schema.fields], *BURST_SCHEMA.fields])
 
     # Defined here so that it travels to the Python workers by value.
-    def fold(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def fold(key, pdf):
         pdf = pdf.sort_values(["t", "seq"], kind="stable")
         found = []
         is_open = False
