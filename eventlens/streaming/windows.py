@@ -18,6 +18,7 @@ from eventlens.operators.distinct import BITMAP_BITS
 from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import floor_div, window_geometry
 from eventlens.streaming.panes import sliding_counts_from_panes
+from eventlens.streaming.rankings import ranking_updates
 from eventlens.streaming.sinks import batch_writer, start, upsert_latest, write_batch
 
 
@@ -193,3 +194,13 @@ def unique_visitors_upsert(behavior: DataFrame, table: str, checkpoint: str, siz
         upsert_latest(totals, batch_id, ["window_end"], hour_table)
 
     return start(cells, checkpoint, "update", foreach_batch=merge, trigger=trigger)
+
+
+def hot_items_ranking_updates(behavior: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",
+                              slide: str = "5 minutes", n: int = 5, delay: str = "0 seconds",
+                              trigger: dict | None = None) -> StreamingQuery:
+    """Hot-items rankings re-emitted whenever revised counts change a window's top ``n``."""
+    counts = _item_counts(behavior, size, slide, delay).select(F.col("window.end").alias("window_end"), "item_id",
+                                                               "cnt")
+    retain = 2 * (parse_duration_ms(size) + parse_duration_ms(delay))
+    return ranking_updates(counts, "item_id", n, sink, checkpoint, retain, trigger)
