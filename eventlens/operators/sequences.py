@@ -136,24 +136,37 @@ BURST_SCHEMA = T.StructType([
 
 
 def anchored_bursts(df: DataFrame, keys: Sequence[str], cond: Column, within: int, min_count: int,
-                    t: str = "t", seq: str = "seq") -> DataFrame:
+                    t: str = "t", seq: str = "seq", bucket_width: int | None = None) -> DataFrame:
     """Bursts opened by a row meeting ``cond``: a deadline ``within`` later,
     cancelled by a non-matching row, judged at the deadline (or at the end).
 
     Each burst depends on where the previous one ended, so the rows are
     folded in order. A gap longer than ``within`` between two rows of a key
     always finds nothing open, so keys are cut into independent segments at
-    such gaps and each segment is folded on its own.
+    such gaps and each segment is folded on its own. Segment starts are found
+    per key and time bucket (with the ``within`` seconds before the bucket
+    copied in); each row's segment is the latest start before it, carried
+    across buckets through a small per-bucket table. Only segments with at
+    least ``min_count`` matching rows are folded.
     Returns ``keys, first_t, first_seq, last_t, fails``.
     """
     keys = list(keys)
     rows = df.select(*keys, F.col(t).alias("t"), F.col(seq).alias("seq"), cond.alias("_c"))
-    w = Window.partitionBy(*keys).orderBy("t", "seq")
-    gap = F.col("t") - F.lag("t").over(w)
-    starts = F.when(gap.isNull() | (gap > within), F.lit(1)).otherwise(F.lit(0))
-    segmented = rows.withColumn("_seg", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    spread = time_buckets(rows, "t", within, bucket_width)
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("t", "seq")
+    prev_t = F.lag("t").over(in_bucket)
+    flagged = (spread.withColumn("_start", prev_t.isNull() | ((F.col("t") - prev_t) > within))
+               .where(F.col("_home")).drop("_home"))
+    start_key = F.when(F.col("_start"), F.struct("t", "seq"))
+    last_start = flagged.groupBy(*keys, "_bucket").agg(F.max(start_key).alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_start.select(*keys, "_bucket", F.max("_last").over(earlier).alias("_carry"))
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    segmented = (flagged.join(carried, [*keys, "_bucket"])
+                 .withColumn("_seg", F.coalesce(F.max(start_key).over(running), F.col("_carry")))
+                 .select(*keys, "t", "seq", "_c", F.col("_seg.t").alias("_seg_t"), F.col("_seg.seq").alias("_seg_s")))
     # A segment with fewer than ``min_count`` matching rows cannot hold a burst.
-    matches = F.sum(F.col("_c").cast("int")).over(Window.partitionBy(*keys, "_seg"))
+    matches = F.sum(F.col("_c").cast("int")).over(Window.partitionBy(*keys, "_seg_t", "_seg_s"))
     segmented = segmented.withColumn("_m", matches).where(F.col("_m") >= min_count).drop("_m")
     schema = T.StructType([*[f for f in df.select(*keys).schema.fields], *BURST_SCHEMA.fields])
 
@@ -183,4 +196,4 @@ def anchored_bursts(df: DataFrame, keys: Sequence[str], cond: Column, within: in
             res.insert(i, name, key[i])
         return res
 
-    return segmented.groupBy(*keys, "_seg").applyInPandas(fold, schema)
+    return segmented.groupBy(*keys, "_seg_t", "_seg_s").applyInPandas(fold, schema)

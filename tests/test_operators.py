@@ -151,3 +151,13 @@ def test_salted_page_views_equal_plain(spark, data_root):
     plain = sorted(map(tuple, traffic.run_page_views(spark, data_dir).collect()))
     salted = sorted(map(tuple, traffic.run_page_views(spark, data_dir, salt=10).collect()))
     assert plain == salted
+
+
+def test_bursts_do_not_depend_on_bucket_width(spark):
+    from eventlens.operators.sequences import anchored_bursts
+    df = login_like(spark, n=800, seed=19)
+    pick = lambda d: sorted(map(tuple, d.collect()))
+    whole = pick(anchored_bursts(df, ["user_id"], F.col("f"), 2, 2, bucket_width=100_000))
+    assert whole
+    assert pick(anchored_bursts(df, ["user_id"], F.col("f"), 2, 2, bucket_width=7)) == whole
+    assert pick(anchored_bursts(df, ["user_id"], F.col("f"), 2, 2, bucket_width=2)) == whole
