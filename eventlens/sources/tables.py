@@ -32,8 +32,12 @@ def read_feed_stream(spark: SparkSession, path: str, name: str,
 def distinct_events(df: DataFrame) -> DataFrame:
     """One row per ``seq``.
 
-    Apply after the job's filters and projections so the shuffle carries only
-    the columns and rows the job needs. The exchange is hashed on ``seq``,
-    which is spread evenly whatever the skew of the business keys.
+    Rows with equal ``seq`` are copies, equal in every column, so removing
+    duplicate rows of the projected columns keeps one row per ``seq``; as a
+    plain distinct it stays a hash aggregate even for text columns, with
+    copies dropped on the map side. Apply after the job's filters and
+    projections so the shuffle carries only the columns and rows the job
+    needs. The exchange hashes the whole row, ``seq`` included, so it is even
+    whatever the skew of the business keys.
     """
-    return df.dropDuplicates(["seq"])
+    return df.distinct()
