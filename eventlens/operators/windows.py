@@ -77,7 +77,7 @@ def window_end_ts(idx: Column, slide_ms: int) -> Column:
 
 def interval_counts(df: DataFrame, keys: Sequence[str], lo: str = "lo", hi: str = "hi",
                     weight: str | None = None, method: str = "auto",
-                    chunk: int | None = None) -> DataFrame:
+                    chunk: int | None = None, may_be_empty: bool = True) -> DataFrame:
     """Per key and index, the total weight of intervals ``[lo, hi]`` covering it.
 
     Returns ``keys + [idx, cnt]`` for indices with a positive total only.
@@ -85,10 +85,11 @@ def interval_counts(df: DataFrame, keys: Sequence[str], lo: str = "lo", hi: str
     """
     keys = list(keys)
     w = F.sum(F.col(weight)) if weight else F.count(F.lit(1))
-    spans = (df.where(F.col(lo) <= F.col(hi))
-             .groupBy(*keys, lo, hi).agg(w.alias("_w")))
+    if may_be_empty:
+        df = df.where(F.col(lo) <= F.col(hi))
+    spans = df.groupBy(*keys, lo, hi).agg(w.alias("_w"))
     if method == "auto":
-        method = "sweep" if chunk and chunk > EXPLODE_MAX_WINDOWS else "explode"
+        method = "explode"
     if method == "explode":
         return (spans
                 .select(*keys, F.explode(F.sequence(F.col(lo), F.col(hi))).alias("idx"), "_w")
@@ -143,10 +144,29 @@ def window_counts(df: DataFrame, t_ms: str | Column, keys: Sequence[str] = (), s
         rows = df.select(*keys, lo.alias("lo"), hi.alias("hi"))
         if method == "auto":
             method = "explode" if m <= EXPLODE_MAX_WINDOWS else "sweep"
-        counts = interval_counts(rows, keys, method=method, chunk=max(4 * m, 256))
+        counts = interval_counts(rows, keys, method=method, chunk=max(4 * m, 256), may_be_empty=wm_ms is not None)
     return counts.select(*keys, window_end_ts(F.col("idx"), slide_ms).alias("window_end"), "cnt")
 
 
 def tumbling_index(t_ms: Column, size_ms: int) -> Column:
     """Index of the tumbling window holding ``t_ms``."""
     return floor_div(t_ms, size_ms)
+
+
+def window_sums(df: DataFrame, t_ms: str | Column, value: str, keys: Sequence[str] = (), size: str | int = "1 hour",
+                slide: str | int | None = None, method: str = "auto") -> DataFrame:
+    """Sum of ``value`` per key and window: ``keys + [window_end, total]``.
+
+    The same pane-then-window plan as ``window_counts``, with the field's
+    per-pane sums as weights. Windows whose rows sum to zero or less are left
+    out by the sweep, so use it for non-negative fields.
+    """
+    keys = list(keys)
+    size_ms, slide_ms, m = window_geometry(size, slide)
+    t = F.col(t_ms) if isinstance(t_ms, str) else t_ms
+    lo, hi = window_index_range(t, size_ms, slide_ms)
+    rows = df.select(*keys, lo.alias("lo"), hi.alias("hi"), F.col(value).alias("_v"))
+    if method == "auto":
+        method = "explode" if m <= EXPLODE_MAX_WINDOWS else "sweep"
+    sums = interval_counts(rows, keys, weight="_v", method=method, chunk=max(4 * m, 256), may_be_empty=False)
+    return sums.select(*keys, window_end_ts(F.col("idx"), slide_ms).alias("window_end"), F.col("cnt").alias("total"))

@@ -51,5 +51,6 @@ BATCH_JOBS = {
     "parse_login_lines": ingest.run_parse_login_lines,
     "parse_order_lines": ingest.run_parse_order_lines,
     "feed_lines_quality": ingest.run_feed_lines_quality,
+    "feed_lines_quarantine": ingest.run_feed_lines_quarantine,
     "publish_feed_topic": ingest.run_publish_feed_topic,
 }

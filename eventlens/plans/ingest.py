@@ -97,6 +97,11 @@ def run_feed_lines_quality(spark: SparkSession, data_dir: str, output: str | Non
     return write_table(feed_lines_quality(read_feed(spark, data_dir, "feed_lines")), output)
 
 
+def run_feed_lines_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every rejected raw line of ``feed_lines`` with its feed, text and reason."""
+    return write_table(quarantine_of(read_feed(spark, data_dir, "feed_lines")), output)
+
+
 def run_publish_feed_topic(spark: SparkSession, data_dir: str, servers: str | None = None,
                            topic: str | None = None) -> DataFrame:
     """Render the behaviour feed as messages; with ``servers`` and ``topic``, publish them."""

@@ -109,3 +109,9 @@ def read_upserted(spark: SparkSession, path: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no snapshot under {path}")
     return spark.read.parquet(f"{path.rstrip('/')}/v={max(versions)}")
+
+
+def stream_sql(spark: SparkSession, df: DataFrame, view: str, statement: str) -> DataFrame:
+    """Register a streaming DataFrame as a view and answer ``statement`` over it, as a stream."""
+    df.createOrReplaceTempView(view)
+    return spark.sql(statement)
