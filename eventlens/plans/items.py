@@ -144,8 +144,12 @@ def _behavior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_hot_items(spark: SparkSession, data_dir: str, output: str | None = None, size: str = SIZE,
-                  slide: str = SLIDE, n: int = TOP_N) -> DataFrame:
-    return write_table(hot_items(_behavior(spark, data_dir), size, slide, n), output)
+                  slide: str = SLIDE, n: int = TOP_N, late_output: str | None = None) -> DataFrame:
+    """The hot-items job: the ranking, and with ``late_output`` the late page views beside it."""
+    behavior = _behavior(spark, data_dir)
+    if late_output:
+        write_table(hot_items_late_rows(behavior, size, slide), late_output)
+    return write_table(hot_items(behavior, size, slide, n), output)
 
 
 def run_hot_items_sql(spark: SparkSession, data_dir: str, output: str | None = None, size: str = SIZE,

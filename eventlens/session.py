@@ -42,6 +42,12 @@ def build_session(master: str | None = None, app_name: str = "eventlens",
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC, which day boundaries, log times and text rendering assume."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.schemas import TABLES
+from eventlens.session import ensure_utc
 
 
 def feed_path(data_dir: str, name: str) -> str:
@@ -16,13 +17,15 @@ def feed_path(data_dir: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one feed table stored as Parquet under ``data_dir``."""
+    """Batch read of one feed table stored as Parquet under ``data_dir`` (in a UTC session)."""
+    ensure_utc(spark)
     return spark.read.schema(TABLES[name]).parquet(feed_path(data_dir, name))
 
 
 def read_feed_stream(spark: SparkSession, path: str, name: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a folder of Parquet files holding one feed."""
+    """Streaming read of a folder of Parquet files holding one feed (in a UTC session)."""
+    ensure_utc(spark)
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
