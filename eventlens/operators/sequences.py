@@ -165,35 +165,51 @@ def anchored_bursts(df: DataFrame, keys: Sequence[str], cond: Column, within: in
     segmented = (flagged.join(carried, [*keys, "_bucket"])
                  .withColumn("_seg", F.coalesce(F.max(start_key).over(running), F.col("_carry")))
                  .select(*keys, "t", "seq", "_c", F.col("_seg.t").alias("_seg_t"), F.col("_seg.seq").alias("_seg_s")))
-    # A segment with fewer than ``min_count`` matching rows cannot hold a burst.
-    matches = F.sum(F.col("_c").cast("int")).over(Window.partitionBy(*keys, "_seg_t", "_seg_s"))
-    segmented = segmented.withColumn("_m", matches).where(F.col("_m") >= min_count).drop("_m")
+    # Each segment goes whole to one partition; a segment with fewer than
+    # ``min_count`` matching rows cannot hold a burst and never reaches Python.
+    seg_cols = [*keys, "_seg_t", "_seg_s"]
+    segmented = segmented.repartition(*seg_cols)
+    matches = F.sum(F.col("_c").cast("int")).over(Window.partitionBy(*seg_cols))
+    segmented = (segmented.withColumn("_m", matches).where(F.col("_m") >= min_count).drop("_m")
+                 .sortWithinPartitions(*seg_cols, "t", "seq"))
     schema = T.StructType([*[f for f in df.select(*keys).schema.fields], *BURST_SCHEMA.fields])
+    width = len(keys)
 
-    # Defined here so that it travels to the Python workers by value.
-    def fold(key, pdf):
-        pdf = pdf.sort_values(["t", "seq"], kind="stable")
-        found = []
+    # Defined here so that it travels to the Python workers by value. Rows come
+    # sorted by segment and time, possibly spread over several Arrow batches,
+    # so the fold carries its state from one batch to the next.
+    def fold(batches):
+        current = None
         is_open = False
         first_t = first_seq = last_t = deadline = count = 0
-        for t_, s_, hit in zip(pdf["t"].to_numpy(), pdf["seq"].to_numpy(), pdf["_c"].to_numpy()):
-            if is_open and t_ > deadline:
-                if count >= min_count:
-                    found.append((first_t, first_seq, last_t, count))
-                is_open = False
-            if is_open:
-                if hit:
-                    count += 1
-                    last_t = t_
-                else:
+        found = []
+
+        def close():
+            if is_open and count >= min_count:
+                found.append((*current[:width], first_t, first_seq, last_t, count))
+
+        for pdf in batches:
+            seg = list(zip(*[pdf[c].to_numpy() for c in seg_cols]))
+            for segment, t_, s_, hit in zip(seg, pdf["t"].to_numpy(), pdf["seq"].to_numpy(), pdf["_c"].to_numpy()):
+                if segment != current:
+                    close()
+                    current, is_open = segment, False
+                if is_open and t_ > deadline:
+                    close()
                     is_open = False
-            elif hit:
-                is_open, first_t, first_seq, last_t, deadline, count = True, t_, s_, t_, t_ + within, 1
-        if is_open and count >= min_count:
-            found.append((first_t, first_seq, last_t, count))
-        res = pd.DataFrame(found, columns=["first_t", "first_seq", "last_t", "fails"], dtype="int64")
-        for i, name in enumerate(keys):
-            res.insert(i, name, key[i])
-        return res
-
-    return segmented.groupBy(*keys, "_seg_t", "_seg_s").applyInPandas(fold, schema)
+                if is_open:
+                    if hit:
+                        count += 1
+                        last_t = t_
+                    else:
+                        is_open = False
+                elif hit:
+                    is_open, first_t, first_seq, last_t, deadline, count = True, t_, s_, t_, t_ + within, 1
+            if found:
+                yield pd.DataFrame(found, columns=[*keys, "first_t", "first_seq", "last_t", "fails"])
+                found = []
+        close()
+        if found:
+            yield pd.DataFrame(found, columns=[*keys, "first_t", "first_seq", "last_t", "fails"])
+
+    return segmented.select(*seg_cols, "t", "seq", "_c").mapInPandas(fold, schema)
