@@ -19,8 +19,8 @@ from eventlens.operators.arrival import arrival_watermark
 from eventlens.operators.windows import window_geometry, window_index_range
 from eventlens.plans.traffic import PAGE_DELAY, PAGE_LATENESS, PAGE_SIZE, PAGE_SLIDE, PAGE_TOP_N, page_requests
 from eventlens.sources.lines import parse_access_log
-from eventlens.streaming.rankings import _snapshots, ranking_updates
-from eventlens.streaming.sinks import start, write_batch
+from eventlens.streaming.rankings import ranking_updates
+from eventlens.streaming.sinks import snapshot_versions, start, write_batch
 
 
 def _requests(lines: DataFrame, tz: str) -> DataFrame:
@@ -56,7 +56,7 @@ def late_rows_stream(lines: DataFrame, sink: str, checkpoint: str, size: str = P
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = [v for v in _snapshots(spark, f"{root}/_max") if v < batch_id]
+        earlier = [v for v in snapshot_versions(spark, f"{root}/_max") if v < batch_id]
         carried = spark.read.parquet(f"{root}/_max/v={max(earlier)}").first()["t_max"] if earlier else None
         req = _requests(batch, tz).dropDuplicates(["seq"]).withColumn("t_ms", F.unix_millis("ts")).persist()
         try:

@@ -18,27 +18,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.time import parse_duration_ms
 from eventlens.operators.windows import window_geometry
-from eventlens.streaming.sinks import start, write_batch
-
-
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "frontier/_SUCCESS")):
-            done.append(int(name[2:]))
-    return done
+from eventlens.streaming.sinks import snapshot_versions, start, write_batch
 
 
 def sliding_counts_from_panes(df: DataFrame, t_ms: F.Column, keys: Sequence[str], size: str, slide: str,
@@ -62,7 +48,7 @@ def sliding_counts_from_panes(df: DataFrame, t_ms: F.Column, keys: Sequence[str]
 
     def roll_up(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = [v for v in _versions(spark, store) if v < batch_id]
+        earlier = [v for v in snapshot_versions(spark, store, "frontier/_SUCCESS") if v < batch_id]
         if earlier:
             prev = f"{store}/v={max(earlier)}"
             old_panes = spark.read.parquet(f"{prev}/panes")

@@ -15,18 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.operators.ranking import top_n
-from eventlens.streaming.sinks import read_batches, start, write_batch
-
-
-def _snapshots(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    return [int(s.getPath().getName()[2:]) for s in fs.listStatus(root)
-            if s.getPath().getName().startswith("v=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+from eventlens.streaming.sinks import read_batches, snapshot_versions, start, write_batch
 
 
 def ranking_updates(counts: DataFrame, key: str, n: int, sink: str, checkpoint: str, retain_ms: int,
@@ -46,7 +35,7 @@ def ranking_updates(counts: DataFrame, key: str, n: int, sink: str, checkpoint:
         spark = batch.sparkSession
         batch = batch.select("window_end", key, "cnt").persist()
         try:
-            earlier = [v for v in _snapshots(spark, store) if v < batch_id]
+            earlier = [v for v in snapshot_versions(spark, store) if v < batch_id]
             prev = spark.read.parquet(f"{store}/v={max(earlier)}") if earlier else None
             touched = batch.select("window_end").distinct()
             if prev is None:

@@ -83,29 +83,32 @@ def upsert_latest(batch: DataFrame, batch_id: int, keys: Sequence[str], path: st
 
 
 def _latest_snapshot(spark: SparkSession, path: str, before: int) -> str | None:
-    versions = _snapshot_versions(spark, path)
-    older = [v for v in versions if v < before]
+    older = [v for v in snapshot_versions(spark, path) if v < before]
     return f"{path.rstrip('/')}/v={max(older)}" if older else None
 
 
-def _snapshot_versions(spark: SparkSession, path: str) -> list[int]:
+def snapshot_versions(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[int]:
+    """Batch ids of the complete snapshots ``path/v=<id>`` (those holding ``marker``).
+
+    Listed through the Hadoop file system of the path, so it works on any
+    shared store the session can write to.
+    """
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
         return []
     found = []
-    for status in fs.listStatus(hpath):
+    for status in fs.listStatus(root):
         name = status.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith("v=") and fs.exists(done):
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
             found.append(int(name[2:]))
     return found
 
 
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete snapshot of a table kept by ``upsert_latest``."""
-    versions = _snapshot_versions(spark, path)
+    versions = snapshot_versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"no snapshot under {path}")
     return spark.read.parquet(f"{path.rstrip('/')}/v={max(versions)}")
