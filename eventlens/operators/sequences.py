@@ -27,16 +27,22 @@ from eventlens.operators.windows import floor_div
 SEQ_RANGE = 1 << 16
 
 
-def time_buckets(df: DataFrame, t: str, reach: int, width: int | None = None) -> DataFrame:
+def time_buckets(df: DataFrame, t: str, reach: int, width: int | None = None, forward: bool = False) -> DataFrame:
     """Add ``_bucket`` and ``_home``: each row in its own bucket (``_home``)
-    and, when within ``reach`` of the next bucket's start, a copy there."""
+    and, when within ``reach`` of the next bucket's start, a copy there
+    (with ``forward``, when within ``reach`` after its own bucket's start, a
+    copy in the bucket before)."""
     width = width or max(3600, 4 * reach)
     if width < reach:
         raise ValueError("bucket width must be at least the reach")
     b = floor_div(F.col(t), width)
     own = F.struct(b.alias("b"), F.lit(True).alias("home"))
-    copy = F.struct((b + F.lit(1)).alias("b"), F.lit(False).alias("home"))
-    near = F.col(t) >= (b + F.lit(1)) * F.lit(width) - F.lit(reach)
+    if forward:
+        copy = F.struct((b - F.lit(1)).alias("b"), F.lit(False).alias("home"))
+        near = F.col(t) < b * F.lit(width) + F.lit(reach)
+    else:
+        copy = F.struct((b + F.lit(1)).alias("b"), F.lit(False).alias("home"))
+        near = F.col(t) >= (b + F.lit(1)) * F.lit(width) - F.lit(reach)
     return (df.withColumn("_tb", F.explode(F.when(near, F.array(own, copy)).otherwise(F.array(own))))
             .withColumn("_bucket", F.col("_tb.b")).withColumn("_home", F.col("_tb.home")).drop("_tb"))
 
@@ -111,20 +117,32 @@ def adjacent_pairs(df: DataFrame, keys: Sequence[str], cond: Column, within: int
 
 
 def followed_by(df: DataFrame, keys: Sequence[str], first: Column, then: Column, t: str = "t",
-                seq: str = "seq", carry: Sequence[str] = ()) -> DataFrame:
+                seq: str = "seq", carry: Sequence[str] = (), within: int | None = None,
+                bucket_width: int | None = None) -> DataFrame:
     """For every row meeting ``first``, the first later row of its key meeting ``then``.
 
     A forward as-of lookup in ``(t, seq)`` order: a running minimum over the
     rows after each row. Returns the ``first`` rows with ``next_t``,
     ``next_seq`` and each carried column as ``next_<c>`` (null when none).
+
+    With ``within``, only a follow-up less than ``within`` later is looked
+    for (``next_*`` is null otherwise), so keys are split into time buckets
+    that also hold copies of the ``within`` seconds after them.
     """
     keys = list(keys)
-    later = Window.partitionBy(*keys).orderBy(t, seq).rowsBetween(1, Window.unboundedFollowing)
-    nxt = F.min(F.when(then, F.struct(F.col(t).alias("t"), F.col(seq).alias("s"), *carry))).over(later)
-    marked = df.withColumn("_first", first).withColumn("_next", nxt)
-    return (marked.where(F.col("_first"))
-            .select(*df.columns, F.col("_next.t").alias("next_t"), F.col("_next.s").alias("next_seq"),
-                    *[F.col(f"_next.{c}").alias(f"next_{c}") for c in carry]))
+    marked = df.withColumn("_first", first).withColumn("_then", then)
+    part = keys
+    if within is not None:
+        marked = time_buckets(marked, t, within, bucket_width, forward=True)
+        part = [*keys, "_bucket"]
+    later = Window.partitionBy(*part).orderBy(t, seq).rowsBetween(1, Window.unboundedFollowing)
+    nxt = F.min(F.when(F.col("_then"), F.struct(F.col(t).alias("t"), F.col(seq).alias("s"), *carry))).over(later)
+    found = marked.withColumn("_next", nxt).where(F.col("_first"))
+    if within is not None:
+        found = found.where(F.col("_home")).withColumn(
+            "_next", F.when(F.col("_next.t") - F.col(t) < within, F.col("_next")))
+    return found.select(*df.columns, F.col("_next.t").alias("next_t"), F.col("_next.s").alias("next_seq"),
+                        *[F.col(f"_next.{c}").alias(f"next_{c}") for c in carry])
 
 
 BURST_SCHEMA = T.StructType([

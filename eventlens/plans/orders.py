@@ -28,7 +28,7 @@ def _orders(events: DataFrame) -> DataFrame:
 
 def _status(orders: DataFrame, within_s: int, as_of_s: int | None) -> DataFrame:
     created = followed_by(orders, ["order_id"], F.col("event_type") == CREATE, F.col("event_type") == PAY,
-                          t="epoch_s", carry=("tx_id",))
+                          t="epoch_s", carry=("tx_id",), within=within_s)
     paid = F.col("next_t").isNotNull() & ((F.col("next_t") - F.col("epoch_s")) < within_s)
     result = F.when(paid, F.lit(PAID)).otherwise(F.lit(TIMEOUT))
     out = created.select(

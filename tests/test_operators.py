@@ -172,3 +172,19 @@ def test_window_sums_equal_native_sums(spark):
     for method in ("explode", "sweep"):
         got = window_sums(df, "t_ms", "v", ["k"], "1 hour", "5 minutes", method=method).where("total > 0")
         assert sorted(((-1 if r.k is None else r.k), r.window_end, r.total) for r in got.collect()) == expected
+
+
+def test_bounded_follow_up_equals_unbounded(spark):
+    from eventlens.operators.sequences import followed_by
+    rng = np.random.default_rng(29)
+    n = 600
+    pdf = pd.DataFrame({"k": rng.integers(0, 5, n), "t": rng.integers(0, 3000, n), "seq": rng.permutation(n),
+                        "pay": rng.random(n) < 0.5})
+    df = spark.createDataFrame(pdf, "k long, t long, seq long, pay boolean")
+    within = 120
+    whole = followed_by(df, ["k"], ~F.col("pay"), F.col("pay"))
+    whole = whole.withColumn("next_t", F.when(F.col("next_t") - F.col("t") < within, F.col("next_t")))
+    expected = sorted((r.seq, r.next_t) for r in whole.collect())
+    for width in (None, 130, 500):
+        got = followed_by(df, ["k"], ~F.col("pay"), F.col("pay"), within=within, bucket_width=width)
+        assert sorted((r.seq, r.next_t) for r in got.collect()) == expected, width
