@@ -118,10 +118,21 @@ def unique_visitors_bloom_running(behavior: DataFrame, size: str = HOUR, bits: i
 
 # ------------------------------------------------------------- web traffic
 
-def requests_of(access_log: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Parsed, readable request rows, one per ``seq``, with ``t_ms``."""
-    parsed = parse_access_log(access_log.select("seq", "line"), tz=tz, on_error="drop").drop("error")
-    return distinct_events(parsed).withColumn("t_ms", F.unix_millis("ts"))
+REQUEST_COLUMNS = ("ip", "ident", "ts", "method", "url")
+
+
+def requests_of(access_log: DataFrame, tz: str = "UTC", cols: tuple[str, ...] = REQUEST_COLUMNS,
+                pages_only: bool = False) -> DataFrame:
+    """Parsed, readable request rows, one per ``seq``, with ``t_ms``.
+
+    Only ``cols`` are kept (and, with ``pages_only``, only GET page requests)
+    before replayed copies are removed, so the exchange carries no more.
+    """
+    parsed = parse_access_log(access_log.select("seq", "line"), tz=tz, on_error="drop")
+    if pages_only:
+        parsed = parsed.where(page_requests(parsed))
+    keep = [c for c in ("ts", *cols) if c in REQUEST_COLUMNS]
+    return distinct_events(parsed.select("seq", *dict.fromkeys(keep))).withColumn("t_ms", F.unix_millis("ts"))
 
 
 def page_requests(requests: DataFrame) -> Column:
@@ -131,8 +142,7 @@ def page_requests(requests: DataFrame) -> Column:
 
 def url_hits_hourly(access_log: DataFrame, size: str = HOUR, tz: str = "UTC") -> DataFrame:
     """GET page requests per url and tumbling window: ``url, window_end, cnt``."""
-    req = requests_of(access_log, tz)
-    req = req.where(page_requests(req))
+    req = requests_of(access_log, tz, cols=("url",), pages_only=True)
     return window_counts(req, "t_ms", ["url"], size).select("url", "window_end", "cnt")
 
 
@@ -174,7 +184,7 @@ def page_request_counts(access_log: DataFrame, size: str = PAGE_SIZE, slide: str
     ending at ``end`` takes a row while ``wm < end - 1 ms + lateness``.
     """
     size_ms, slide_ms, _ = window_geometry(size, slide)
-    req = requests_of(access_log, tz)
+    req = requests_of(access_log, tz, cols=("method", "url"))
     kwargs = {"chunk": chunk} if chunk else {}
     req = arrival_watermark(req, "t_ms", **kwargs)
     wm = F.col("wm_prev") - F.lit(parse_duration_ms(delay))
