@@ -287,3 +287,17 @@ def test_empty_inputs_keep_their_schema(spark):
         out = job(empty)
         assert out.columns == cols and out.count() == 0
     assert logins.login_fail_bursts(frame(spark, "login_events", [])).count() == 0
+
+
+def test_write_results_batch_and_stream(spark, scratch_dir):
+    from eventlens.sources.sinks import write_results
+    from eventlens.sources.tables import read_feed_stream
+    rows = behavior_rows([(1, 1, 1, 1, "pv", 0), (2, 1, 2, 1, "pv", 10)])
+    frame(spark, "user_behavior", rows).write.parquet(f"{scratch_dir}/feed")
+    write_results(traffic.page_views(frame(spark, "user_behavior", rows)), f"{scratch_dir}/batch")
+    assert spark.read.parquet(f"{scratch_dir}/batch").count() == 1
+    stream = read_feed_stream(spark, f"{scratch_dir}/feed", "user_behavior").select("seq", "item_id")
+    q = write_results(stream, f"{scratch_dir}/stream", name="copied_rows", checkpoint=f"{scratch_dir}/ckpt",
+                      trigger={"availableNow": True})
+    q.awaitTermination()
+    assert spark.read.parquet(f"{scratch_dir}/stream").count() == 2
