@@ -77,23 +77,30 @@ def window_end_ts(idx: Column, slide_ms: int) -> Column:
 
 def interval_counts(df: DataFrame, keys: Sequence[str], lo: str = "lo", hi: str = "hi",
                     weight: str | None = None, method: str = "auto",
-                    chunk: int | None = None, may_be_empty: bool = True) -> DataFrame:
+                    chunk: int | None = None, may_be_empty: bool = True,
+                    extra_weights: dict[str, str] | None = None) -> DataFrame:
     """Per key and index, the total weight of intervals ``[lo, hi]`` covering it.
 
     Returns ``keys + [idx, cnt]`` for indices with a positive total only.
     ``method`` is ``'explode'``, ``'sweep'`` or ``'auto'`` (by interval length).
+    ``extra_weights`` (output name to column) adds further totals over the
+    same intervals; it needs the ``'explode'`` method.
     """
     keys = list(keys)
     w = F.sum(F.col(weight)) if weight else F.count(F.lit(1))
     if may_be_empty:
         df = df.where(F.col(lo) <= F.col(hi))
-    spans = df.groupBy(*keys, lo, hi).agg(w.alias("_w"))
+    extra = dict(extra_weights or {})
+    spans = df.groupBy(*keys, lo, hi).agg(w.alias("_w"), *[F.sum(c).alias(f"_x_{k}") for k, c in extra.items()])
     if method == "auto":
         method = "explode"
+    if extra and method != "explode":
+        raise ValueError("further totals need the explode method")
     if method == "explode":
         return (spans
-                .select(*keys, F.explode(F.sequence(F.col(lo), F.col(hi))).alias("idx"), "_w")
-                .groupBy(*keys, "idx").agg(F.sum("_w").alias("cnt")))
+                .select(*keys, F.explode(F.sequence(F.col(lo), F.col(hi))).alias("idx"), "_w",
+                        *[f"_x_{k}" for k in extra])
+                .groupBy(*keys, "idx").agg(F.sum("_w").alias("cnt"), *[F.sum(f"_x_{k}").alias(k) for k in extra]))
     if not chunk:
         raise ValueError("the sweep needs a chunk length no shorter than the longest interval")
     return _sweep(spans, keys, lo, hi, chunk)
@@ -127,25 +134,31 @@ def _sweep(spans: DataFrame, keys: list[str], lo: str, hi: str, chunk: int) -> D
 
 def window_counts(df: DataFrame, t_ms: str | Column, keys: Sequence[str] = (), size: str | int = "1 hour",
                   slide: str | int | None = None, wm_ms: Column | None = None,
-                  lateness_ms: int = 0, method: str = "auto") -> DataFrame:
+                  lateness_ms: int = 0, method: str = "auto",
+                  extra_weights: dict[str, str] | None = None) -> DataFrame:
     """Rows per key and window, labelled by ``window_end`` (timestamp).
 
     ``df`` must already hold one row per event (see ``distinct_events``).
     Output: ``keys + [window_end, cnt]``, only windows with counted rows.
+    ``extra_weights`` (output name to a numeric column) adds the column's
+    total over the same rows and windows, computed in the same pass.
     """
     keys = list(keys)
     size_ms, slide_ms, m = window_geometry(size, slide)
     t = F.col(t_ms) if isinstance(t_ms, str) else t_ms
     lo, hi = window_index_range(t, size_ms, slide_ms, wm_ms, lateness_ms)
+    extra = dict(extra_weights or {})
     if m == 1 and wm_ms is None:
-        counts = (df.select(*keys, floor_div(t, slide_ms).alias("idx"))
-                  .groupBy(*keys, "idx").agg(F.count(F.lit(1)).alias("cnt")))
+        counts = (df.select(*keys, floor_div(t, slide_ms).alias("idx"), *extra.values())
+                  .groupBy(*keys, "idx").agg(F.count(F.lit(1)).alias("cnt"),
+                                             *[F.sum(c).alias(k) for k, c in extra.items()]))
     else:
-        rows = df.select(*keys, lo.alias("lo"), hi.alias("hi"))
+        rows = df.select(*keys, lo.alias("lo"), hi.alias("hi"), *extra.values())
         if method == "auto":
-            method = "explode" if m <= EXPLODE_MAX_WINDOWS else "sweep"
-        counts = interval_counts(rows, keys, method=method, chunk=max(4 * m, 256), may_be_empty=wm_ms is not None)
-    return counts.select(*keys, window_end_ts(F.col("idx"), slide_ms).alias("window_end"), "cnt")
+            method = "explode" if m <= EXPLODE_MAX_WINDOWS or extra else "sweep"
+        counts = interval_counts(rows, keys, method=method, chunk=max(4 * m, 256), may_be_empty=wm_ms is not None,
+                                 extra_weights=extra)
+    return counts.select(*keys, window_end_ts(F.col("idx"), slide_ms).alias("window_end"), "cnt", *extra)
 
 
 def tumbling_index(t_ms: Column, size_ms: int) -> Column:

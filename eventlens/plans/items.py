@@ -105,10 +105,18 @@ def category_views_hourly(behavior: DataFrame, size: str = SIZE) -> DataFrame:
 
 def hot_items_changelog(behavior: DataFrame, cut: int, size: str = SIZE, slide: str = SLIDE,
                         n: int = TOP_N) -> DataFrame:
-    """Add and retract rows from the ranking over rows ``seq <= cut`` to the ranking over all rows."""
-    before = hot_items(behavior.where(F.col("seq") <= cut), size, slide, n)
-    after = hot_items(behavior, size, slide, n)
-    return changelog(before, after).select("window_end", "rank", "item_id", "cnt", "is_add")
+    """Add and retract rows from the ranking over rows ``seq <= cut`` to the ranking over all rows.
+
+    Both rankings come from one pass over the feed: each pane carries its
+    count over all rows and over the rows up to the cut.
+    """
+    pv = page_views_of(behavior, "item_id").withColumn("_early", (F.col("seq") <= cut).cast("long"))
+    counts = window_counts(pv, "t_ms", ["item_id"], size, slide, extra_weights={"cnt_before": "_early"})
+    after = counts.select("window_end", "item_id", "cnt")
+    before = counts.where(F.col("cnt_before") > 0).select("window_end", "item_id", F.col("cnt_before").alias("cnt"))
+    ranked_after = top_n(after, ["window_end"], "item_id", n).select("window_end", "rank", "item_id", "cnt")
+    ranked_before = top_n(before, ["window_end"], "item_id", n).select("window_end", "rank", "item_id", "cnt")
+    return changelog(ranked_before, ranked_after).select("window_end", "rank", "item_id", "cnt", "is_add")
 
 
 def hot_items_leaderboard(behavior: DataFrame, size: str = SIZE, slide: str = SLIDE,
