@@ -58,13 +58,15 @@ def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], schema=N
 
 
 def upsert_latest(batch: DataFrame, batch_id: int, keys: Sequence[str], path: str,
-                  version: str | None = None) -> None:
+                  version: str | None = None, keep=None) -> None:
     """Merge ``batch`` into the keyed table at ``path``: a newer row replaces the older one.
 
     The table is kept as snapshots ``path/v=<batch_id>``; each batch writes
     the previous snapshot merged with its rows. Rerunning a batch rewrites the
     same snapshot from the same inputs, so replays and restarts leave the
     same table. ``version`` orders rows of one batch (largest wins).
+    ``keep``, a function of the merged table giving a boolean column, drops
+    rows that can no longer change from the snapshot.
     """
     spark = batch.sparkSession
     previous = _latest_snapshot(spark, path, batch_id)
@@ -79,6 +81,8 @@ def upsert_latest(batch: DataFrame, batch_id: int, keys: Sequence[str], path: st
         merged = old.unionByName(incoming.select(*old.columns))
     order = Window.partitionBy(*keys).orderBy(F.col("_v").desc(), F.col("_o").desc())
     table = merged.withColumn("_r", F.row_number().over(order)).where("_r = 1").drop("_r", "_v", "_o")
+    if keep is not None:
+        table = table.where(keep(table))
     table.write.mode("overwrite").parquet(f"{path.rstrip('/')}/v={batch_id}")
 
 

@@ -140,6 +140,33 @@ def _bitset_cells(behavior: DataFrame, size: str, delay: str, bits: int, seed: i
     return cells.select(F.col("window.end").alias("window_end"), "bucket", F.bitmap_count("_bm").alias("bits"))
 
 
+def _merged_cells(batch: DataFrame, batch_id: int, cell_table: str, touched: DataFrame, open_for_ms: int) -> DataFrame:
+    """Merge a batch of changed cells into the cell table; return the touched hours' current cells.
+
+    An hour the watermark has closed can no longer change, so its cells leave
+    the snapshot once the newest hour is twice ``open_for_ms`` past it.
+    """
+    from eventlens.streaming.sinks import snapshot_versions
+    spark = batch.sparkSession
+    cells = batch.select("window_end", "bucket", "bits")
+    earlier = [v for v in snapshot_versions(spark, cell_table) if v < batch_id]
+    current = cells
+    if earlier:
+        previous = spark.read.parquet(f"{cell_table.rstrip('/')}/v={max(earlier)}").select(*cells.columns)
+        unchanged = (previous.join(touched, "window_end")
+                     .join(cells.select("window_end", "bucket"), ["window_end", "bucket"], "left_anti"))
+        current = unchanged.unionByName(cells)
+    newest = batch.agg(F.max("window_end")).first()[0]
+    keep = None
+    if newest is not None:
+        horizon = F.lit(newest) - F.expr(f"INTERVAL {2 * open_for_ms // 1000} SECONDS")
+
+        def keep(table: DataFrame):
+            return table["window_end"] > horizon
+    upsert_latest(cells, batch_id, ["window_end", "bucket"], cell_table, keep=keep)
+    return current
+
+
 def unique_visitors_bloom_stream(behavior: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",
                                  bits: int = DEFAULT_BITS, seed: int = DEFAULT_SEED, delay: str = "0 seconds",
                                  trigger: dict | None = None) -> StreamingQuery:
@@ -155,11 +182,11 @@ def unique_visitors_bloom_stream(behavior: DataFrame, sink: str, checkpoint: str
     cell_table = f"{sink.rstrip('/')}/cells"
     counts_out = f"{sink.rstrip('/')}/counts"
 
+    open_for = parse_duration_ms(size) + parse_duration_ms(delay)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        from eventlens.streaming.sinks import read_upserted
-        upsert_latest(batch, batch_id, ["window_end", "bucket"], cell_table)
         touched = batch.select("window_end").distinct()
-        table = read_upserted(batch.sparkSession, cell_table)
+        table = _merged_cells(batch, batch_id, cell_table, touched, open_for)
         totals = (table.join(touched, "window_end").groupBy("window_end")
                   .agg(F.sum("bits").cast("long").alias("uv")))
         write_batch(totals, counts_out, batch_id)
@@ -184,11 +211,11 @@ def unique_visitors_upsert(behavior: DataFrame, table: str, checkpoint: str, siz
     cell_table = f"{table.rstrip('/')}/_cells"
     hour_table = f"{table.rstrip('/')}/hours"
 
+    open_for = parse_duration_ms(size) + parse_duration_ms(delay)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        from eventlens.streaming.sinks import read_upserted
-        upsert_latest(batch, batch_id, ["window_end", "bucket"], cell_table)
         touched = batch.select("window_end").distinct()
-        cells_now = read_upserted(batch.sparkSession, cell_table)
+        cells_now = _merged_cells(batch, batch_id, cell_table, touched, open_for)
         totals = (cells_now.join(touched, "window_end").groupBy("window_end")
                   .agg(F.sum("bits").cast("long").alias("uv")))
         upsert_latest(totals, batch_id, ["window_end"], hour_table)

@@ -15,7 +15,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
-from eventlens.session import build_session  # noqa: E402
+from eventlens.session import build_session
 
 
 @pytest.fixture(scope="session")

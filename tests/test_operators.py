@@ -110,6 +110,14 @@ def test_bucketed_patterns_equal_unbucketed(spark):
         assert sorted(map(tuple, small.collect())) == sorted(map(tuple, whole.collect()))
 
 
+def _seq_pairs(df):
+    return sorted((r.first_seq, r.last_seq) for r in df.collect())
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()))
+
+
 def test_arrival_pairs_across_seq_ranges(spark):
     df = login_like(spark, seed=13)
     small = adjacent_pairs(df, ["user_id"], F.col("f"), 2, order="seq", seq_range=5)
@@ -121,8 +129,7 @@ def test_arrival_pairs_across_seq_ranges(spark):
         for a, b in zip(rows, rows[1:]):
             if a.f and b.f and b.t - a.t <= 2:
                 expected.append((a.seq, b.seq))
-    pick = lambda d: sorted((r.first_seq, r.last_seq) for r in d.collect())
-    assert pick(small) == pick(whole) == sorted(expected)
+    assert _seq_pairs(small) == _seq_pairs(whole) == sorted(expected)
 
 
 def test_bitset_count_equals_distinct_offsets(spark):
@@ -156,7 +163,7 @@ def test_salted_page_views_equal_plain(spark, data_root):
 def test_bursts_do_not_depend_on_bucket_width(spark):
     from eventlens.operators.sequences import anchored_bursts
     df = login_like(spark, n=800, seed=19)
-    pick = lambda d: sorted(map(tuple, d.collect()))
+    pick = _rows
     whole = pick(anchored_bursts(df, ["user_id"], F.col("f"), 2, 2, bucket_width=100_000))
     assert whole
     assert pick(anchored_bursts(df, ["user_id"], F.col("f"), 2, 2, bucket_width=7)) == whole
