@@ -1,7 +1,7 @@
 """Sequence patterns within a key: pairs, runs, stage sequences, bursts, follow-ups.
 
 Rows of a key are taken in event-time order ``(t, seq)`` or in arrival order
-(``seq``). A pattern is judged on a row and the rows just before it, so the
+(``seq``). A pattern is evaluated on a row and the rows just before it, so the
 work is a window function, never a self-join.
 
 To keep a busy key (a robot, an attacker address) from landing in one task,
@@ -71,10 +71,10 @@ def match_sequence(df: DataFrame, keys: Sequence[str], conds: Sequence[Column],
     ok = ok & ((span <= within) if inclusive else (span < within))
     carried = [F.array(*[F.lag(c, k - 1 - i).over(w) if i < k - 1 else F.col(c) for i in range(k)]).alias(c)
                for c in carry]
-    judged = rows.select(*keys, first_t.alias("first_t"), first_seq.alias("first_seq"),
+    evaluated = rows.select(*keys, first_t.alias("first_t"), first_seq.alias("first_seq"),
                          F.col(t).alias("last_t"), F.col(seq).alias("last_seq"), *carried,
                          ok.alias("_ok"), "_home")
-    return judged.where(F.col("_home") & F.col("_ok")).drop("_ok", "_home")
+    return evaluated.where(F.col("_home") & F.col("_ok")).drop("_ok", "_home")
 
 
 def consecutive(df: DataFrame, keys: Sequence[str], cond: Column, times: int, within: int,
@@ -106,12 +106,12 @@ def adjacent_pairs(df: DataFrame, keys: Sequence[str], cond: Column, within: int
     carried = last.select(*keys, "_r", F.lag("_last").over(by_range).alias("_carry"))
     w = Window.partitionBy(*keys, "_r").orderBy(seq)
     prev = F.coalesce(F.lag(F.struct(seq, t, "_c")).over(w), F.col("_carry"))
-    judged = (rows.join(carried, [*keys, "_r"])
+    evaluated = (rows.join(carried, [*keys, "_r"])
               .select(*keys, F.col(t).alias("last_t"), F.col(seq).alias("last_seq"), "_c",
                       prev.alias("_p")))
     hit = (F.col("_c") & F.coalesce(F.col(f"_p._c"), F.lit(False))
            & ((F.col("last_t") - F.col(f"_p.{t}")) <= within))
-    return (judged.where(hit)
+    return (evaluated.where(hit)
             .select(*keys, F.col(f"_p.{t}").alias("first_t"), F.col(f"_p.{seq}").alias("first_seq"),
                     "last_t", "last_seq"))
 
@@ -156,7 +156,7 @@ BURST_SCHEMA = T.StructType([
 def anchored_bursts(df: DataFrame, keys: Sequence[str], cond: Column, within: int, min_count: int,
                     t: str = "t", seq: str = "seq", bucket_width: int | None = None) -> DataFrame:
     """Bursts opened by a row meeting ``cond``: a deadline ``within`` later,
-    cancelled by a non-matching row, judged at the deadline (or at the end).
+    cancelled by a non-matching row, closed at the deadline (or at the end).
 
     Each burst depends on where the previous one ended, so the rows are
     folded in order. A gap longer than ``within`` between two rows of a key

@@ -46,8 +46,8 @@ def _alert(matches: DataFrame, key: str, warning: str | None, extra=()) -> DataF
 def login_fail_pairs(events: DataFrame, within: str | int = PAIR_WITHIN, order: str = "event") -> DataFrame:
     """A failure directly after another failure of the user, at most ``within`` apart.
 
-    ``order='seq'`` judges in arrival order with a signed gap, as the original
-    detector did. Columns ``user_id, first_fail_ts, last_fail_ts, first_seq, last_seq, warning``.
+    ``order='seq'`` pairs rows in arrival order with a signed gap, so an older
+    failure arriving later always pairs. Columns ``user_id, first_fail_ts, last_fail_ts, first_seq, last_seq, warning``.
     """
     secs = _seconds(within)
     pairs = adjacent_pairs(_logins(events), ["user_id"], _is_fail(), secs, order=order)

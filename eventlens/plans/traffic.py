@@ -164,7 +164,7 @@ def unique_ips_approx(access_log: DataFrame, size: str = HOUR, tz: str = "UTC",
     return counts.select(window_end_ts(F.col("idx"), size_ms).alias("window_end"), "uv")
 
 
-def _judged_requests(access_log: DataFrame, size: str, slide: str, delay: str, lateness: str,
+def _watermarked_requests(access_log: DataFrame, size: str, slide: str, delay: str, lateness: str,
                      tz: str, chunk: int | None) -> tuple[DataFrame, Column, Column]:
     size_ms, slide_ms, _ = window_geometry(size, slide)
     req = requests_of(access_log, tz)
@@ -205,7 +205,7 @@ def hot_pages_late_rows(access_log: DataFrame, size: str = PAGE_SIZE, slide: str
                         delay: str = PAGE_DELAY, lateness: str = PAGE_LATENESS, tz: str = "UTC",
                         chunk: int | None = None) -> DataFrame:
     """Page requests refused by every window they belong to: ``seq, ip, ident, ts, method, url``."""
-    req, lo, hi = _judged_requests(access_log, size, slide, delay, lateness, tz, chunk)
+    req, lo, hi = _watermarked_requests(access_log, size, slide, delay, lateness, tz, chunk)
     return (req.where(page_requests(req) & (lo > hi))
             .select("seq", "ip", "ident", "ts", "method", "url"))
 

@@ -158,7 +158,7 @@ def line_outcome(feed_lines: DataFrame, feed_col: str = "feed", line_col: str =
     """The outcome of parsing each line by the layout its feed names.
 
     ``'ok'``, ``'short_line'``, ``'bad_number'``, or ``'unknown_feed'`` for
-    a feed with no layout. Evaluated per row, so all feeds are judged in one
+    a feed with no layout. Evaluated per row, so all feeds are checked in one
     pass over the lines.
     """
     tokens = F.split(F.col(line_col), ",", -1)
@@ -170,11 +170,11 @@ def line_outcome(feed_lines: DataFrame, feed_col: str = "feed", line_col: str =
         for i, (_, kind) in enumerate(layout):
             if kind in NUMBER_TYPES:
                 bad = bad | _number(F.get(tokens, i), kind)[1]
-        judged = F.when(short, F.lit(SHORT_LINE)).when(bad, F.lit(BAD_NUMBER)).otherwise(F.lit("ok"))
-        branches.append((F.col(feed_col) == feed, judged))
+        outcome_of = F.when(short, F.lit(SHORT_LINE)).when(bad, F.lit(BAD_NUMBER)).otherwise(F.lit("ok"))
+        branches.append((F.col(feed_col) == feed, outcome_of))
     expr = None
-    for cond, judged in branches:
-        expr = F.when(cond, judged) if expr is None else expr.when(cond, judged)
+    for cond, outcome_of in branches:
+        expr = F.when(cond, outcome_of) if expr is None else expr.when(cond, outcome_of)
     return expr.otherwise(outcome)
 
 

@@ -11,15 +11,15 @@ def write_results(df: DataFrame, path: str | None = None, fmt: str = "parquet",
                   trigger: dict | None = None) -> StreamingQuery | None:
     """Emit a result or a labelled intermediate output.
 
-    A batch DataFrame is written to ``path`` in ``fmt`` (``mode`` defaults to
-    ``overwrite``). A streaming DataFrame starts a query named ``name``,
+    A batch DataFrame is written to ``path`` in ``fmt``; an existing path is
+    an error unless ``mode`` says otherwise. A streaming DataFrame starts a query named ``name``,
     writing to ``path`` (file formats, which need ``checkpoint``) or to the
     ``console`` sink, and the query is returned.
     """
     if not df.isStreaming:
         if path is None:
             raise ValueError("a batch result needs a path")
-        df.write.mode(mode or "overwrite").format(fmt).save(path)
+        df.write.mode(mode or "errorifexists").format(fmt).save(path)
         return None
     writer = df.writeStream.outputMode(mode or "append").format(fmt)
     if name:

@@ -54,16 +54,16 @@ def late_rows_stream(lines: DataFrame, sink: str, checkpoint: str, size: str = P
     delay_ms, lateness_ms = parse_duration_ms(delay), parse_duration_ms(lateness)
     root = sink.rstrip("/")
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def mark_late(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         earlier = [v for v in snapshot_versions(spark, f"{root}/_max") if v < batch_id]
         carried = spark.read.parquet(f"{root}/_max/v={max(earlier)}").first()["t_max"] if earlier else None
         req = _requests(batch, tz).dropDuplicates(["seq"]).withColumn("t_ms", F.unix_millis("ts")).persist()
         try:
-            judged = arrival_watermark(req, "t_ms")
+            marked = arrival_watermark(req, "t_ms")
             prev = F.col("wm_prev") if carried is None else F.greatest(F.col("wm_prev"), F.lit(carried))
             lo, hi = window_index_range(F.col("t_ms"), size_ms, slide_ms, prev - F.lit(delay_ms), lateness_ms)
-            late = judged.where(page_requests(judged) & (lo > hi)).select("seq", "ip", "ident", "ts", "method", "url")
+            late = marked.where(page_requests(marked) & (lo > hi)).select("seq", "ip", "ident", "ts", "method", "url")
             write_batch(late, f"{root}/late", batch_id)
             top = req.agg(F.max("t_ms")).first()[0]
             t_max = carried if top is None else (top if carried is None else max(top, carried))
@@ -71,4 +71,4 @@ def late_rows_stream(lines: DataFrame, sink: str, checkpoint: str, size: str = P
         finally:
             req.unpersist()
 
-    return start(lines.select("seq", "line"), checkpoint, "append", foreach_batch=judge, trigger=trigger)
+    return start(lines.select("seq", "line"), checkpoint, "append", foreach_batch=mark_late, trigger=trigger)

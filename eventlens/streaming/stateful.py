@@ -25,7 +25,7 @@ TAG_SCHEMA = ("seq long, user_id long, ad_id long, province string, city string,
 
 def login_fail_pairs_arrival_stream(logins: DataFrame, sink: str, checkpoint: str, within_s: int = 2,
                                     trigger: dict | None = None) -> StreamingQuery:
-    """Failure pairs judged in arrival order: alerts ``user_id, first_fail_ts, last_fail_ts, first_seq, last_seq, warning``.
+    """Failure pairs evaluated in arrival order: alerts ``user_id, first_fail_ts, last_fail_ts, first_seq, last_seq, warning``.
 
     The state per user is only the last row when it was a failure (its
     ``seq`` and time); any other row clears it. No row is dropped for

@@ -96,7 +96,7 @@ def test_row_too_late_for_every_window_goes_to_late_output(spark):
 
 
 def test_late_behaviour_rows_follow_every_behaviour(spark):
-    # The cart row advances the watermark although only page views are judged.
+    # The cart row advances the watermark although only page views are checked for lateness.
     rows = behavior_rows([(1, 1, 1, 1, "cart", 3600), (2, 1, 2, 1, "pv", 0), (3, 1, 3, 1, "pv", 3599)])
     late = items.hot_items_late_rows(frame(spark, "user_behavior", rows)).collect()
     assert [r.seq for r in late] == [2]
@@ -186,6 +186,7 @@ def test_runs_of_three(spark):
 
 
 def test_runs_by_address_count_distinct_users(spark):
+    # Made-up logins from one documentation-range address.
     rows = [(1, "203.0.113.5", "fail", T0, 1), (2, "203.0.113.5", "fail", T0 + 1, 2),
             (1, "203.0.113.5", "fail", T0 + 2, 3), (3, None, "fail", T0 + 2, 4)]
     got = logins.login_fail_runs_by_ip(frame(spark, "login_events", rows)).collect()
@@ -260,6 +261,7 @@ def test_empty_transaction_id_stays_empty(spark):
 
 
 def test_access_log_errors(spark):
+    # Made-up log lines: one good, one cut short, one with an impossible day.
     df = lines(spark, ["192.0.2.1 - - 01/01/2024:00:00:05 +0000 GET /home HTTP/1.1 200",
                        "192.0.2.1 - - 01/01/2024:00:00:05 +0000 GET",
                        "192.0.2.1 - - 32/01/2024:00:00:05 +0000 GET /home"])
