@@ -15,6 +15,7 @@ BATCH_JOBS = {
     "hot_items_changelog": items.run_hot_items_changelog,
     "hot_items_leaderboard_text": items.run_hot_items_leaderboard,
     "hot_items_late_rows": items.run_hot_items_late_rows,
+    "behavior_funnel_daily": items.run_behavior_funnel_daily,
     "page_views": traffic.run_page_views,
     "unique_visitors": traffic.run_unique_visitors,
     "unique_visitors_approx": traffic.run_unique_visitors_approx,

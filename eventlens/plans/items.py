@@ -145,6 +145,28 @@ def hot_items_late_rows(behavior: DataFrame, size: str = SIZE, slide: str = SLID
                     F.timestamp_seconds("epoch_s").alias("ts")))
 
 
+FUNNEL_STEPS = ("pv", "cart", "fav", "buy")
+
+
+def behavior_funnel_daily(behavior: DataFrame) -> DataFrame:
+    """Distinct users per UTC day at each behaviour step, and the share of viewers who bought.
+
+    Columns ``day, users_pv, users_cart, users_fav, users_buy, viewers_who_bought, buy_rate``;
+    behaviours compare exactly. Users are first reduced to one row per day
+    with a flag per step (combined on the map side, so a busy user never
+    gathers in one task), then the flags are summed per day.
+    """
+    flags = [F.max((F.col("behavior") == step).cast("int")).alias(step) for step in FUNNEL_STEPS]
+    per_user = (behavior.where(F.col("behavior").isin(*FUNNEL_STEPS))
+                .select(F.to_date(F.timestamp_seconds("epoch_s")).alias("day"), "user_id", "behavior")
+                .groupBy("day", "user_id").agg(*flags))
+    daily = per_user.groupBy("day").agg(
+        *[F.sum(step).cast("long").alias(f"users_{step}") for step in FUNNEL_STEPS],
+        F.sum(F.col("pv") * F.col("buy")).cast("long").alias("viewers_who_bought"))
+    return daily.withColumn("buy_rate", F.when(F.col("users_pv") > 0,
+                                               F.col("viewers_who_bought") / F.col("users_pv")))
+
+
 # ---------------------------------------------------------------- entry points
 
 def _behavior(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,3 +224,7 @@ def run_hot_items_leaderboard(spark: SparkSession, data_dir: str, output: str |
 
 def run_hot_items_late_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     return write_table(hot_items_late_rows(_behavior(spark, data_dir)), output)
+
+
+def run_behavior_funnel_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    return write_table(behavior_funnel_daily(_behavior(spark, data_dir)), output)

@@ -303,3 +303,16 @@ def test_write_results_batch_and_stream(spark, scratch_dir):
                       trigger={"availableNow": True})
     q.awaitTermination()
     assert spark.read.parquet(f"{scratch_dir}/stream").count() == 2
+
+
+def test_daily_funnel_counts_users_once_per_step(spark):
+    rows = behavior_rows([(1, 1, 1, 1, "pv", 0), (2, 1, 1, 1, "pv", 5), (3, 1, 1, 1, "buy", 9),
+                          (4, 2, 1, 1, "pv", 10), (5, 2, 1, 1, "PV", 11), (6, 3, 1, 1, "buy", 12),
+                          (7, 3, 1, 1, "cart", 86400)])
+    got = {r.day: r for r in items.behavior_funnel_daily(frame(spark, "user_behavior", rows)).collect()}
+    first = got[ts(0).date()]
+    assert (first.users_pv, first.users_cart, first.users_fav, first.users_buy, first.viewers_who_bought) == (
+        2, 0, 0, 2, 1)
+    assert first.buy_rate == 0.5
+    second = got[ts(86400).date()]
+    assert (second.users_cart, second.users_pv, second.buy_rate) == (1, 0, None)
