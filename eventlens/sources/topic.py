@@ -37,13 +37,19 @@ def write_topic(df: DataFrame, servers: str, topic: str, checkpoint: str | None
     return None
 
 
-def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
-    """A stream of the topic's messages as ``line`` text, with ``seq`` from the partition offset.
+def topic_lines(raw: DataFrame, partitions_bits: int = 10) -> DataFrame:
+    """Kafka source rows to ``seq, line, published_at``.
 
-    ``seq`` is the offset scaled by the partition count plus the partition,
-    which keeps arrival order within each partition.
+    ``seq`` is the offset shifted left by ``partitions_bits`` plus the
+    partition, which keeps arrival order within each partition and is unique
+    for up to ``2**partitions_bits`` partitions.
     """
+    return raw.select((F.col("offset") * F.lit(1 << partitions_bits) + F.col("partition")).alias("seq"),
+                      F.col("value").cast("string").alias("line"), F.col("timestamp").alias("published_at"))
+
+
+def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
+    """A stream of the topic's messages as ``line`` text with an arrival ``seq`` (see ``topic_lines``)."""
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic).option("startingOffsets", starting).load())
-    return raw.select((F.col("offset") * F.lit(1 << 10) + F.col("partition")).alias("seq"),
-                      F.col("value").cast("string").alias("line"), F.col("timestamp").alias("published_at"))
+    return topic_lines(raw)

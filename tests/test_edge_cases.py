@@ -316,3 +316,18 @@ def test_daily_funnel_counts_users_once_per_step(spark):
     assert first.buy_rate == 0.5
     second = got[ts(86400).date()]
     assert (second.users_cart, second.users_pv, second.buy_rate) == (1, 0, None)
+
+
+def test_topic_rows_decode_to_ordered_lines(spark):
+    from eventlens.sources.topic import topic_lines
+    # Rows shaped like the Kafka source's: binary value, partition, offset, publish time (made up for the test).
+    raw = spark.createDataFrame(
+        [(bytearray(b"7,42,3,pv,1704067200"), 0, 5, dt.datetime(2024, 1, 1)),
+         (bytearray(b"8,43,3,cart,1704067201"), 1, 5, dt.datetime(2024, 1, 1)),
+         (bytearray(b"9,44,3,pv,1704067202"), 0, 6, dt.datetime(2024, 1, 1))],
+        "value binary, partition int, offset long, timestamp timestamp")
+    got = sorted((r.seq, r.line) for r in topic_lines(raw).collect())
+    assert got == [(5 * 1024, "7,42,3,pv,1704067200"), (5 * 1024 + 1, "8,43,3,cart,1704067201"),
+                   (6 * 1024, "9,44,3,pv,1704067202")]
+    parsed = parse_behavior_lines(topic_lines(raw)).where("seq = 6144").first()
+    assert (parsed.user_id, parsed.behavior) == (9, "pv")
