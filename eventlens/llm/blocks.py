@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from eventlens.session import scratch_path
 
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 10_000_000
 
 
 def bucket_count(spark: SparkSession) -> int:

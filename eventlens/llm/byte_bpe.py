@@ -118,32 +118,35 @@ def decode(encoded: DataFrame, lines: list[str], ids: str = "ids") -> DataFrame:
     """All columns of ``encoded`` and ``decoded binary``: the bytes of its ids (null ids: no bytes)."""
     lines = tuple(lines)
 
-    def join_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, table = _encoding(lines)
-        for batch in batches:
-            for part in (batch.slice(k, 256) for k in range(0, batch.num_rows, 256)):
-                out = [b"".join(map(table.__getitem__, x or ())) for x in part.column(ids).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(out, pa.binary())],
-                                                 [*part.schema.names, "decoded"])
-
     plain = encoded.drop("decoded")
-    return plain.mapInArrow(join_bytes, f"{kinds(plain)}, decoded binary")
+    return plain.mapInArrow(lambda batches: join_bytes(batches, lines, ids), f"{kinds(plain)}, decoded binary")
+
+
+def join_bytes(batches: Iterator[pa.RecordBatch], lines: tuple[str, ...], ids: str) -> Iterator[pa.RecordBatch]:
+    """The batches, in smaller ones, with the bytes of their ids."""
+    _, table = _encoding(lines)
+    for batch in batches:
+        for part in (batch.slice(k, 256) for k in range(0, batch.num_rows, 256)):
+            out = [b"".join(map(table.__getitem__, x.as_py() or ())) for x in part.column(ids)]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(out, pa.binary())], [*part.schema.names, "decoded"])
 
 
-def id_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """SHA-256 of the ids as little-endian 32-bit integers, beside the document's id and its decoded bytes."""
+def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each document's ids, as little-endian 32-bit integers, and of its decoded bytes."""
     for batch in batches:
         ids = batch.column("ids")
-        digests = [hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in ids]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids.value_lengths().cast(pa.int64()),
-                                          pa.array(digests), batch.column("decoded")],
-                                         ["doc_id", "n_tokens", "ids_sha256", "decoded"])
+        yield pa.RecordBatch.from_arrays([
+            batch.column("doc_id"), ids.value_lengths().cast(pa.int64()),
+            pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in ids]),
+            pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in batch.column("decoded")])],
+            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
 
 def run_byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     lines = rank_lines(spark)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    out = decode(encode(docs, lines), lines).mapInArrow(
-        id_digest, "doc_id long, n_tokens long, ids_sha256 string, decoded binary")
-    return out.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    # Decoding and both digests share one pass, so the decoded texts stay where they are made.
+    return encode(docs, lines).mapInArrow(
+        lambda batches: digests(join_bytes(batches, tuple(lines), "ids")),
+        "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
