@@ -114,13 +114,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     hits = saved(found.withColumn("new", new).groupBy("doc").agg(
         F.sum("new").alias("n_hit"), F.count_if(~F.col("exact")).alias("n_near"), F.sort_array(ids).alias("ids")),
         "benchmark-hits")
-    words = split_words(F.col(text))
-    out = keyed.withColumns({"__doc": key, "n_words": count_words(words)}).join(
-        hits.withColumnRenamed("doc", "__doc"), "__doc", "left")
-    n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    ids = F.coalesce("ids", F.array().cast("array<string>"))
-    return out.select(*[f"`{c}`" for c in keyed.columns], "n_words", n_hit.alias("n_hit"),
-                      F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.size(ids).cast("long").alias("n_items"),
+    out = keyed.withColumns({"__doc": key, "__words": count_words(split_words(F.col(text)))}).join(
+        hits.select(F.col("doc").alias("__doc"), F.struct("n_hit", "n_near", "ids").alias("__hits")), "__doc", "left")
+    n_hit = F.coalesce("__hits.n_hit", F.lit(0)).cast("long")
+    ids = F.coalesce("__hits.ids", F.array().cast("array<string>"))
+    return out.select(*[f"`{c}`" for c in keyed.columns], F.col("__words").alias("n_words"), n_hit.alias("n_hit"),
+                      F.coalesce("__hits.n_near", F.lit(0)).cast("long").alias("n_near"),
+                      F.size(ids).cast("long").alias("n_items"),
                       F.sha2(F.concat_ws(",", ids).cast("binary"), 256).alias("items_sha256"),
                       (n_hit > 0).alias("contaminated"))
 

@@ -212,12 +212,13 @@ def _classes(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     sizes = named.select(F.col(doc_id).alias("id"), "__print").groupBy("id", "__print").count().join(
         labels, "__print", "left").groupBy("id", label).agg(F.sum("count").alias("n"))
     found = saved(sizes.groupBy("__class").agg(
-        F.min(F.struct(F.col("id").isNull().alias("none"), "id", "n")).alias("first"),
-        F.sum("n").alias("class_size")), "classes")
+        F.min(F.struct(F.col("id").isNull().alias("none"), "id", "n")).alias("__first"),
+        F.sum("n").alias("__size")), "classes")
     out = named.join(labels, "__print", "left").withColumn("__class", label).join(found, "__class")
-    return out.select(*[f"`{c}`" for c in docs.columns], F.col("first.id").alias("class_id"), "class_size",
-                      F.col(doc_id).eqNullSafe(F.col("first.id")).alias("first_of_class"), "__class",
-                      F.col("first.n").alias("__firsts"))
+    return out.select(*[f"`{c}`" for c in docs.columns], F.col("__first.id").alias("class_id"),
+                      F.col("__size").alias("class_size"),
+                      F.col(doc_id).eqNullSafe(F.col("__first.id")).alias("first_of_class"), "__class",
+                      F.col("__first.n").alias("__firsts"))
 
 
 def first_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
