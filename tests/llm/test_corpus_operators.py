@@ -146,7 +146,7 @@ def test_benchmark_passages_equal_brute_force(spark, docs, empty):
     item = "The Quick brown fox, jumps over a lazy dog; while Élan waits for rain"
     bench = spark.createDataFrame([(1, item), (2, "short one"), (3, None), (4, "..."), (1, item)], "item_id long, text string")
     made = [(1, f"x y {item.upper().replace('É', chr(201))} z", 0, ""), (2, "a SHORT-one b", 0, ""), (3, "one short", 0, ""),
-            (4, item.replace("fox", "cat").replace("dog", "cow"), 0, ""), (5, f"{item} {item}", 0, "")]
+            (4, " ".join(reversed(item.split())), 0, ""), (5, f"{item} {item}", 0, "")]
     found = {r.doc_id: r for r in decontamination.contamination(spark.createDataFrame(made, SCHEMA), bench).collect()}
 
     def words(text: str) -> list[str]:
