@@ -37,7 +37,7 @@ EXPLODE_MAX_WINDOWS = 48
 
 def floor_div(x: Column, d: int) -> Column:
     """Exact floor division of a long column by a positive constant."""
-    return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("long")
+    return F.call_function("div", x - F.pmod(x, F.lit(d)), F.lit(d))
 
 
 def window_geometry(size: str | int, slide: str | int | None) -> tuple[int, int, int]:
@@ -167,19 +167,16 @@ def tumbling_index(t_ms: Column, size_ms: int) -> Column:
 
 
 def window_sums(df: DataFrame, t_ms: str | Column, value: str, keys: Sequence[str] = (), size: str | int = "1 hour",
-                slide: str | int | None = None, method: str = "auto") -> DataFrame:
+                slide: str | int | None = None) -> DataFrame:
     """Sum of ``value`` per key and window: ``keys + [window_end, total]``.
 
-    The same pane-then-window plan as ``window_counts``, with the field's
-    per-pane sums as weights. Windows whose rows sum to zero or less are left
-    out by the sweep, so use it for non-negative fields.
+    Sums per pane of one slide are spread over their windows. Every window
+    that holds a row appears, also with a total of zero or less.
     """
     keys = list(keys)
     size_ms, slide_ms, m = window_geometry(size, slide)
     t = F.col(t_ms) if isinstance(t_ms, str) else t_ms
     lo, hi = window_index_range(t, size_ms, slide_ms)
     rows = df.select(*keys, lo.alias("lo"), hi.alias("hi"), F.col(value).alias("_v"))
-    if method == "auto":
-        method = "explode" if m <= EXPLODE_MAX_WINDOWS else "sweep"
-    sums = interval_counts(rows, keys, weight="_v", method=method, chunk=max(4 * m, 256), may_be_empty=False)
+    sums = interval_counts(rows, keys, weight="_v", method="explode", chunk=max(4 * m, 256), may_be_empty=False)
     return sums.select(*keys, window_end_ts(F.col("idx"), slide_ms).alias("window_end"), F.col("cnt").alias("total"))

@@ -37,14 +37,16 @@ def parse_feed(feed_lines: DataFrame, feed: str, on_error: str = "keep") -> Data
 def ingest_feed(feed_lines: DataFrame, feed: str, output: str | None = None,
                 quarantine: str | None = None, on_error: str = "keep") -> DataFrame:
     """Parse one feed; write good rows to ``output`` and bad lines (raw text) to ``quarantine``."""
-    parsed = PARSERS[feed](feed_of(feed_lines, feed), keep_cols=("seq", "feed", "line"), on_error=on_error)
+    # Rejected lines are left out only after the quarantine has them.
+    parsed = PARSERS[feed](feed_of(feed_lines, feed), keep_cols=("seq", "feed", "line"),
+                           on_error="keep" if on_error == "drop" else on_error)
     if output or quarantine:
         good, bad = split_quarantine(parsed, raw_cols=("seq", "feed", "line"))
         if output:
             write_table(good.drop("feed", "line"), output)
         if quarantine:
             write_table(bad, quarantine)
-    return parsed.select(*OUTPUT_COLUMNS[feed])
+    return (parsed.where("error is null") if on_error == "drop" else parsed).select(*OUTPUT_COLUMNS[feed])
 
 
 def feed_lines_quality(feed_lines: DataFrame) -> DataFrame:
@@ -117,7 +119,8 @@ def run_parse_access_log(spark: SparkSession, data_dir: str, tz: str = "UTC", ou
     """Parse the web log; good rows to ``output``, unreadable lines with their text to ``quarantine``."""
     log = read_feed(spark, data_dir, "access_log")
     if output or quarantine:
-        parsed = parse_access_log(distinct_events(log.select("seq", "line")), tz=tz, keep_cols=("seq", "line"))
+        parsed = parse_access_log(distinct_events(log.select("seq", "line")), tz=tz, keep_cols=("seq", "line"),
+                                  on_error="keep" if on_error == "drop" else on_error)
         good, bad = split_quarantine(parsed, raw_cols=("seq", "line"))
         if output:
             write_table(good.drop("line"), output)

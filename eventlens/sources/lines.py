@@ -56,11 +56,9 @@ def _apply_on_error(df: DataFrame, on_error: str, keep_cols: Sequence[str]) -> D
         return df.where(F.col("error").isNull())
     if on_error == "fail":
         where = F.concat_ws(" ", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in keep_cols])
-        return df.withColumn(
-            "error",
-            F.when(F.col("error").isNotNull(),
-                   F.raise_error(F.concat(F.lit("unreadable line ("), where, F.lit("): "), F.col("error"))))
-            .otherwise(F.col("error")))
+        stop = F.raise_error(F.concat(F.lit("unreadable line ("), where, F.lit("): "), F.col("error"))).cast("boolean")
+        # As a condition it is checked for every row, whichever columns are read.
+        return df.where(F.when(F.col("error").isNotNull(), stop).otherwise(F.lit(True)))
     raise ValueError("on_error must be 'keep', 'drop' or 'fail'")
 
 

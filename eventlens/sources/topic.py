@@ -37,7 +37,7 @@ def write_topic(df: DataFrame, servers: str, topic: str, checkpoint: str | None
     return None
 
 
-def topic_lines(raw: DataFrame, partitions_bits: int = 10) -> DataFrame:
+def topic_lines(raw: DataFrame, partitions_bits: int = 20) -> DataFrame:
     """Kafka source rows to ``seq, line, published_at``.
 
     ``seq`` is the offset shifted left by ``partitions_bits`` plus the

@@ -22,11 +22,12 @@ def feed_lines_ingest_stream(lines: DataFrame, root: str, checkpoint: str,
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         batch = batch.dropDuplicates(["seq"]).persist()
+        held = [batch]
         try:
             bad = []
             for feed, parser in PARSERS.items():
                 parsed = parser(batch.where(F.col("feed") == feed), keep_cols=("seq", "feed", "line"))
-                parsed.persist()
+                held.append(parsed.persist())
                 write_batch(parsed.where(F.col("error").isNull()).drop("feed", "line", "error"), f"{base}/{feed}",
                             batch_id)
                 bad.append(parsed.where(F.col("error").isNotNull()).select("seq", "feed", "line", "error"))
@@ -37,7 +38,8 @@ def feed_lines_ingest_stream(lines: DataFrame, root: str, checkpoint: str,
                 quarantine = quarantine.unionByName(b)
             write_batch(quarantine, f"{base}/quarantine", batch_id)
         finally:
-            batch.unpersist()
+            for table in held:
+                table.unpersist()
 
     return start(lines.select("seq", "feed", "line"), checkpoint, "append", foreach_batch=ingest, trigger=trigger)
 

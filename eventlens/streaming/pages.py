@@ -20,6 +20,7 @@ from eventlens.operators.windows import window_geometry, window_index_range
 from eventlens.plans.traffic import PAGE_DELAY, PAGE_LATENESS, PAGE_SIZE, PAGE_SLIDE, PAGE_TOP_N, page_requests
 from eventlens.sources.lines import parse_access_log
 from eventlens.streaming.rankings import ranking_updates
+from eventlens.streaming.windows import once_per_window
 from eventlens.streaming.sinks import snapshot_versions, start, write_batch
 
 
@@ -33,11 +34,12 @@ def hot_pages_stream(lines: DataFrame, sink: str, checkpoint: str, size: str = P
     """Top-``n`` page rankings per window, revised as late rows arrive (``sink/rankings``)."""
     hold = parse_duration_ms(delay) + parse_duration_ms(lateness)
     req = _requests(lines, tz)
-    pages = (req.where(page_requests(req)).withWatermark("ts", f"{hold} milliseconds")
-             .dropDuplicatesWithinWatermark(["seq"]))
-    counts = (pages.groupBy(F.window("ts", size, slide), "url").agg(F.count(F.lit(1)).alias("cnt"))
-              .select(F.col("window.end").alias("window_end"), "url", "cnt"))
-    retain = parse_duration_ms(size) + hold
+    pages = once_per_window(req.where(page_requests(req)).select("seq", "url", "ts"), F.col("ts"), size, slide,
+                            f"{hold} milliseconds")
+    counts = (pages.groupBy("window", "url").agg(F.count(F.lit(1)).alias("cnt"))
+              .select(F.col("window.start").alias("window_end"), "url", "cnt"))
+    # A window can still change until the watermark is one size past its end.
+    retain = 2 * parse_duration_ms(size) + hold
     return ranking_updates(counts, "url", n, sink, checkpoint, 2 * retain, trigger)
 
 

@@ -39,8 +39,9 @@ def sliding_counts_from_panes(df: DataFrame, t_ms: F.Column, keys: Sequence[str]
     size_ms, slide_ms, _ = window_geometry(size, slide)
     hold_ms = parse_duration_ms(delay) + size_ms - slide_ms
     timed = (df.withColumn("ts", F.timestamp_millis(t_ms)).withWatermark("ts", f"{hold_ms} milliseconds")
-             .dropDuplicatesWithinWatermark(["seq"]))
-    panes = (timed.groupBy(F.window("ts", f"{slide_ms} milliseconds"), *keys).agg(F.count(F.lit(1)).alias("c"))
+             .select("seq", *keys, F.window("ts", f"{slide_ms} milliseconds").alias("window"))
+             .dropDuplicates(["seq", "window"]))
+    panes = (timed.groupBy("window", *keys).agg(F.count(F.lit(1)).alias("c"))
              .select(*keys, F.unix_millis(F.col("window.end")).alias("pane_end"), "c"))
     store = f"{sink.rstrip('/')}/_panes"
     out = f"{sink.rstrip('/')}/windows"

@@ -173,12 +173,13 @@ ORDER_STATE = "pend_t array<long>, pend_seq array<long>, pend_pay array<boolean>
 
 
 def order_pay_status_stream(orders: DataFrame, sink: str, checkpoint: str, within_s: int = 900,
-                            delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
+                            delay: str = "2 hours", trigger: dict | None = None) -> StreamingQuery:
     """``paid`` when a create's first later payment comes within ``within_s``, ``timeout`` when the clock passes it.
 
     Per order, rows wait until the watermark passes them and are then taken in
     ``(time, seq)`` order; open creates are the only other state, each
     resolved by the next payment or by the event-time timer at its deadline.
+    Rows later than ``delay`` are refused, so it covers the feed's usual disorder.
     """
     rows = (orders.select("order_id", "seq", "epoch_s", "tx_id", (F.col("event_type") == "pay").alias("is_pay"),
                           (F.col("event_type") == "create").alias("is_create"))

@@ -47,7 +47,8 @@ def ranking_updates(counts: DataFrame, key: str, n: int, sink: str, checkpoint:
             moved = new_top.exceptAll(old_top.select(*cols)).select("window_end").distinct()
             write_batch(new_top.join(moved, "window_end").select(*cols), out, batch_id)
             kept = new_top if prev is None else prev.join(touched, "window_end", "left_anti").unionByName(new_top)
-            newest = kept.agg(F.max("window_end")).first()[0]
+            # The next batch admits rows by the watermark from before this one.
+            newest = None if prev is None else prev.agg(F.max("window_end")).first()[0]
             if newest is not None:
                 kept = kept.where(F.col("window_end") > F.lit(newest) - F.expr(f"INTERVAL {retain_ms // 1000} SECONDS"))
             kept.write.mode("overwrite").parquet(f"{store}/v={batch_id}")

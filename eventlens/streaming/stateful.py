@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from eventlens.streaming.windows import once_per_window
 from eventlens.streaming.sinks import start, write_batch
 
 PAIR_ALERT_SCHEMA = ("user_id long, first_fail_ts timestamp, last_fail_ts timestamp, first_seq long, "
@@ -22,6 +23,8 @@ PAIR_ALERT_SCHEMA = ("user_id long, first_fail_ts timestamp, last_fail_ts timest
 TAG_SCHEMA = ("seq long, user_id long, ad_id long, province string, city string, epoch_s long, day date, "
               "click_no long, tag string")
 
+DAY_MS = 86_400_000
+
 
 def login_fail_pairs_arrival_stream(logins: DataFrame, sink: str, checkpoint: str, within_s: int = 2,
                                     trigger: dict | None = None) -> StreamingQuery:
@@ -70,11 +73,12 @@ def ad_click_cap_stream(clicks: DataFrame, sink: str, checkpoint: str, limit: in
     warnings to ``sink/warnings``.
     """
     day = F.to_date(F.from_utc_timestamp(F.timestamp_seconds("epoch_s"), tz))
+    grace_ms = int(pd.Timedelta(grace).total_seconds() * 1000)
     rows = (clicks.select("seq", "user_id", "ad_id", "province", "city", "epoch_s")
             .withColumn("day", day)
             .withColumn("day_start", F.to_utc_timestamp(F.col("day").cast("timestamp"), tz))
-            .withWatermark("day_start", grace))
-    grace_ms = int(pd.Timedelta(grace).total_seconds() * 1000)
+            # One day more than the grace: a click is timed by the start of its day.
+            .withWatermark("day_start", f"{grace_ms + DAY_MS} milliseconds"))
 
     def cap(key, chunks, state):
         if state.hasTimedOut:
@@ -88,7 +92,7 @@ def ad_click_cap_stream(clicks: DataFrame, sink: str, checkpoint: str, limit: in
         numbers = pd.Series(range(count + 1, count + 1 + len(pdf)), index=pdf.index, dtype="int64")
         tags = numbers.map(lambda n: "keep" if n <= limit else ("warn" if n == limit + 1 else "drop"))
         state.update((int(numbers.iloc[-1]), int(pdf["seq"].iloc[-1])))
-        day_end = pd.Timestamp(pdf["day_start"].iloc[0]).value // 1_000_000 + 86_400_000
+        day_end = pd.Timestamp(pdf["day_start"].iloc[0]).value // 1_000_000 + DAY_MS
         state.setTimeoutTimestamp(day_end + grace_ms)
         yield pd.DataFrame({"seq": pdf["seq"], "user_id": pdf["user_id"], "ad_id": pdf["ad_id"],
                             "province": pdf["province"], "city": pdf["city"], "epoch_s": pdf["epoch_s"],
@@ -117,8 +121,7 @@ def kept_clicks_by_province_stream(kept: DataFrame, sink: str, checkpoint: str,
                                    slide: str = "5 minutes", delay: str = "0 seconds",
                                    trigger: dict | None = None) -> StreamingQuery:
     """Kept clicks per province and sliding window, from the cap stream's kept clicks."""
-    timed = (kept.withColumn("ts", F.timestamp_seconds("epoch_s")).withWatermark("ts", delay)
-             .dropDuplicatesWithinWatermark(["seq"]))
-    counts = (timed.groupBy(F.window("ts", size, slide), "province").agg(F.count(F.lit(1)).alias("cnt"))
-              .select("province", F.col("window.end").alias("window_end"), "cnt"))
+    timed = once_per_window(kept, F.timestamp_seconds("epoch_s"), size, slide, delay)
+    counts = (timed.groupBy("window", "province").agg(F.count(F.lit(1)).alias("cnt"))
+              .select("province", F.col("window.start").alias("window_end"), "cnt"))
     return start(counts, checkpoint, "append", sink=sink, trigger=trigger)

@@ -3,12 +3,12 @@
 Event time gets a watermark ``delay`` behind the newest row; Spark keeps a
 window's state until the watermark passes its end, then emits it (append
 mode) and frees the state. Rows too late for a window are left out of it.
-Replayed copies of a row (equal ``seq``) are dropped within the watermark.
+Replayed copies of a row (equal ``seq``) are dropped while its windows are open.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,29 +22,43 @@ from eventlens.streaming.rankings import ranking_updates
 from eventlens.streaming.sinks import batch_writer, start, upsert_latest, write_batch
 
 
-def with_event_time(df: DataFrame, ts: F.Column, delay: str = "0 seconds", dedup: bool = True) -> DataFrame:
-    """Add ``ts``, set the watermark and drop replayed copies within it."""
-    timed = df.withColumn("ts", ts).withWatermark("ts", delay)
-    return timed.dropDuplicatesWithinWatermark(["seq"]) if dedup else timed
+def once_per_window(df: DataFrame, ts: Column, size: str, slide: str | None = None,
+                    delay: str = "0 seconds") -> DataFrame:
+    """``df`` without replayed copies (equal ``seq``) and with ``window`` and ``window_end`` to group by.
 
+    A copy is known for as long as any window that holds the row is open, and no row is dropped before all its
+    windows have closed. Sliding windows are keyed by the end of the last window that holds the row, so Spark keeps
+    them one ``size`` longer than the watermark asks for; rows that arrive in this time still count.
+    """
+    if slide is None:
+        timed = df.withColumn("_ts", ts).withWatermark("_ts", delay).withColumn("window", F.window("_ts", size))
+        return timed.drop("_ts").dropDuplicates(["seq", "window"]).withColumn("window_end", F.col("window.end"))
+    size_ms, slide_ms, _ = window_geometry(size, slide)
+    last_end = F.timestamp_millis((floor_div(F.unix_millis(ts), slide_ms)) * F.lit(slide_ms) + F.lit(size_ms))
+    held = df.withColumn("_last_end", last_end).withWatermark(
+        "_last_end", f"{size_ms + parse_duration_ms(delay)} milliseconds").dropDuplicates(["seq", "_last_end"])
+    # The windows over the last end begin where the row's own windows end.
+    return held.withColumn("window", F.window("_last_end", size, slide)).drop("_last_end").withColumn(
+        "window_end", F.col("window.start"))
 
-def _page_views(behavior: DataFrame, delay: str) -> DataFrame:
+
+def _page_views(behavior: DataFrame, size: str, slide: str | None, delay: str) -> DataFrame:
     pv = behavior.where(F.col("behavior") == "pv").select("seq", "user_id", "item_id", "epoch_s")
-    return with_event_time(pv, F.timestamp_seconds("epoch_s"), delay)
+    return once_per_window(pv, F.timestamp_seconds("epoch_s"), size, slide, delay)
 
 
 def page_views_stream(behavior: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",
                       delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
     """Hourly page views, appended once per hour when the hour closes: ``window_end, pv``."""
-    counts = (_page_views(behavior, delay).groupBy(F.window("ts", size))
+    counts = (_page_views(behavior, size, None, delay).groupBy("window")
               .agg(F.count(F.lit(1)).alias("pv"))
               .select(F.col("window.end").alias("window_end"), "pv"))
     return start(counts, checkpoint, "append", sink=sink, trigger=trigger, name=None)
 
 
 def _item_counts(behavior: DataFrame, size: str, slide: str, delay: str) -> DataFrame:
-    return (_page_views(behavior, delay).groupBy(F.window("ts", size, slide), "item_id")
-            .agg(F.count(F.lit(1)).alias("cnt")))
+    return (_page_views(behavior, size, slide, delay).groupBy("window", "item_id")
+            .agg(F.count(F.lit(1)).alias("cnt")).withColumn("window_end", F.col("window.start")))
 
 
 def item_view_counts_stream(behavior: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",
@@ -55,8 +69,7 @@ def item_view_counts_stream(behavior: DataFrame, sink: str, checkpoint: str, siz
     Each micro-batch's changed counts go to their own folder; the newest row
     per ``(window_end, item_id)`` is the current count (``latest_per_key``).
     """
-    counts = _item_counts(behavior, size, slide, delay).select("item_id", F.col("window.end").alias("window_end"),
-                                                               "cnt")
+    counts = _item_counts(behavior, size, slide, delay).select("item_id", "window_end", "cnt")
     return start(counts, checkpoint, "update", foreach_batch=batch_writer(sink), trigger=trigger)
 
 
@@ -68,8 +81,7 @@ def hot_items_stream(behavior: DataFrame, sink: str, checkpoint: str, size: str
     In append mode a window's counts all arrive in the micro-batch that closes
     it, so each batch is ranked on its own.
     """
-    counts = _item_counts(behavior, size, slide, delay).select(F.col("window.end").alias("window_end"), "item_id",
-                                                               "cnt")
+    counts = _item_counts(behavior, size, slide, delay).select("window_end", "item_id", "cnt")
 
     def rank(batch: DataFrame, batch_id: int) -> None:
         ranked = top_n(batch, ["window_end"], "item_id", n).select("window_end", "rank", "item_id", "cnt")
@@ -81,31 +93,12 @@ def hot_items_stream(behavior: DataFrame, sink: str, checkpoint: str, size: str
 def unique_visitors_stream(behavior: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",
                            delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
     """Exact distinct page-view users per hour: users per hour first, then their number."""
-    users = _page_views(behavior, delay).groupBy(F.window("ts", size), "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    users = _page_views(behavior, size, None, delay).groupBy("window", "user_id").agg(F.count(F.lit(1)).alias("_n"))
     counts = (users.groupBy("window").agg(F.count(F.lit(1)).alias("uv"))
               .select(F.col("window.end").alias("window_end"), "uv"))
     return start(counts, checkpoint, "append", sink=sink, trigger=trigger)
 
 
-def with_window_ends(df: DataFrame, t_ms: F.Column, size: str, slide: str, delay: str = "0 seconds") -> DataFrame:
-    """One row per sliding window holding each row, with a watermarked ``window_end``.
-
-    Equivalent to grouping by ``window(ts, size, slide)``, but the window ends
-    are generated as a sequence per row instead of one projection per window,
-    which keeps wide fan-outs (720 windows of an hour by five seconds) cheap.
-    The watermark on ``window_end`` runs ``size`` ahead of the event-time one,
-    so a window closes, and a late row is refused by it, exactly when the
-    event-time watermark passes its end.
-    """
-    size_ms, slide_ms, _ = window_geometry(size, slide)
-    first_end = (floor_div(t_ms, slide_ms) + F.lit(1)) * F.lit(slide_ms)
-    ends = F.sequence(first_end, first_end + F.lit(size_ms - slide_ms), F.lit(slide_ms))
-    expanded = (df.withColumn("_end_ms", F.explode(ends))
-                .withColumn("window_end", F.timestamp_millis("_end_ms")).drop("_end_ms"))
-    lag_ms = size_ms + parse_duration_ms(delay)
-    return expanded.withWatermark("window_end", f"{lag_ms} milliseconds")
-
-
 def _counted_marketing(events: DataFrame) -> DataFrame:
     return events.where(~F.col("behavior").eqNullSafe("UNINSTALL")).select("seq", "channel", "behavior", "epoch_ms")
 
@@ -132,7 +125,7 @@ def marketing_total_stream(events: DataFrame, sink: str, checkpoint: str, size:
 def _bitset_cells(behavior: DataFrame, size: str, delay: str, bits: int, seed: int) -> DataFrame:
     """Per window and bucket of offsets, the number of bits set, kept as a bounded bitmap state."""
     pv = behavior.where(F.col("behavior") == "pv").select("user_id", "epoch_s")
-    timed = with_event_time(pv, F.timestamp_seconds("epoch_s"), delay, dedup=False)
+    timed = pv.withColumn("ts", F.timestamp_seconds("epoch_s")).withWatermark("ts", delay)
     offset = bloom_offset("user_id", bits, seed)
     cells = (timed.select("ts", offset.alias("_o"))
              .groupBy(F.window("ts", size), floor_div(F.col("_o"), BITMAP_BITS).alias("bucket"))
@@ -143,20 +136,21 @@ def _bitset_cells(behavior: DataFrame, size: str, delay: str, bits: int, seed: i
 def _merged_cells(batch: DataFrame, batch_id: int, cell_table: str, touched: DataFrame, open_for_ms: int) -> DataFrame:
     """Merge a batch of changed cells into the cell table; return the touched hours' current cells.
 
-    An hour the watermark has closed can no longer change, so its cells leave
-    the snapshot once the newest hour is twice ``open_for_ms`` past it.
+    A batch admits rows by the watermark of the batch before the last, so an
+    hour's cells leave the snapshot once the newest hour of the *previous*
+    snapshot is twice ``open_for_ms`` past it.
     """
     from eventlens.streaming.sinks import snapshot_versions
     spark = batch.sparkSession
     cells = batch.select("window_end", "bucket", "bits")
     earlier = [v for v in snapshot_versions(spark, cell_table) if v < batch_id]
-    current = cells
+    current, newest = cells, None
     if earlier:
         previous = spark.read.parquet(f"{cell_table.rstrip('/')}/v={max(earlier)}").select(*cells.columns)
+        newest = previous.agg(F.max("window_end")).first()[0]
         unchanged = (previous.join(touched, "window_end")
                      .join(cells.select("window_end", "bucket"), ["window_end", "bucket"], "left_anti"))
         current = unchanged.unionByName(cells)
-    newest = batch.agg(F.max("window_end")).first()[0]
     keep = None
     if newest is not None:
         horizon = F.lit(newest) - F.expr(f"INTERVAL {2 * open_for_ms // 1000} SECONDS")
@@ -227,7 +221,6 @@ def hot_items_ranking_updates(behavior: DataFrame, sink: str, checkpoint: str, s
                               slide: str = "5 minutes", n: int = 5, delay: str = "0 seconds",
                               trigger: dict | None = None) -> StreamingQuery:
     """Hot-items rankings re-emitted whenever revised counts change a window's top ``n``."""
-    counts = _item_counts(behavior, size, slide, delay).select(F.col("window.end").alias("window_end"), "item_id",
-                                                               "cnt")
+    counts = _item_counts(behavior, size, slide, delay).select("window_end", "item_id", "cnt")
     retain = 2 * (parse_duration_ms(size) + parse_duration_ms(delay))
     return ranking_updates(counts, "item_id", n, sink, checkpoint, retain, trigger)

@@ -327,7 +327,7 @@ def test_topic_rows_decode_to_ordered_lines(spark):
          (bytearray(b"9,44,3,pv,1704067202"), 0, 6, dt.datetime(2024, 1, 1))],
         "value binary, partition int, offset long, timestamp timestamp")
     got = sorted((r.seq, r.line) for r in topic_lines(raw).collect())
-    assert got == [(5 * 1024, "7,42,3,pv,1704067200"), (5 * 1024 + 1, "8,43,3,cart,1704067201"),
-                   (6 * 1024, "9,44,3,pv,1704067202")]
-    parsed = parse_behavior_lines(topic_lines(raw)).where("seq = 6144").first()
+    assert got == [(5 << 20, "7,42,3,pv,1704067200"), ((5 << 20) + 1, "8,43,3,cart,1704067201"),
+                   (6 << 20, "9,44,3,pv,1704067202")]
+    parsed = parse_behavior_lines(topic_lines(raw)).where(f"seq = {6 << 20}").first()
     assert (parsed.user_id, parsed.behavior) == (9, "pv")

@@ -170,15 +170,15 @@ def test_bursts_do_not_depend_on_bucket_width(spark):
     assert pick(anchored_bursts(df, ["user_id"], F.col("f"), 2, 2, bucket_width=2)) == whole
 
 
-def test_window_sums_equal_native_sums(spark):
-    df = random_events(spark, n=300, seed=23).withColumn("v", (F.col("seq") % 7).cast("long"))
+@pytest.mark.parametrize("slide", ["5 minutes", "1 minute"])
+def test_window_sums_equal_native_sums(spark, slide):
+    df = random_events(spark, n=300, seed=23).withColumn("v", (F.col("seq") % 7 - 3).cast("long"))
     from eventlens.operators.windows import window_sums
-    w = F.window(F.timestamp_millis("t_ms"), "1 hour", "5 minutes")
-    native = df.groupBy(w.alias("w"), "k").agg(F.sum("v").alias("total")).where("total > 0")
+    w = F.window(F.timestamp_millis("t_ms"), "1 hour", slide)
+    native = df.groupBy(w.alias("w"), "k").agg(F.sum("v").alias("total"))
     expected = sorted(((-1 if r.k is None else r.k), r.w.end, r.total) for r in native.collect())
-    for method in ("explode", "sweep"):
-        got = window_sums(df, "t_ms", "v", ["k"], "1 hour", "5 minutes", method=method).where("total > 0")
-        assert sorted(((-1 if r.k is None else r.k), r.window_end, r.total) for r in got.collect()) == expected
+    got = window_sums(df, "t_ms", "v", ["k"], "1 hour", slide)
+    assert sorted(((-1 if r.k is None else r.k), r.window_end, r.total) for r in got.collect()) == expected
 
 
 def test_bounded_follow_up_equals_unbounded(spark):
