@@ -22,7 +22,6 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlens.llm.blocks import (answered, applied, bucket_count, by_bucket, doc_columns, kinds, numbered,
                                    packed, parts, unpack, unpacked, vocabulary, with_doc)
