@@ -145,6 +145,28 @@ def followed_by(df: DataFrame, keys: Sequence[str], first: Column, then: Column,
                         *[F.col(f"_next.{c}").alias(f"next_{c}") for c in carry])
 
 
+def latest_before(df: DataFrame, keys: Sequence[str], cond: Column, value: str, t: str = "t", seq: str = "seq",
+                  bucket_width: int = 3600) -> DataFrame:
+    """All rows, with the latest row of their key meeting ``cond`` at or before their time.
+
+    Adds ``last_t`` and ``last_<value>`` (null when there is none). Rows of
+    equal time that meet ``cond`` come before those that don't, then larger
+    ``seq`` is later. Rows are searched per key and time bucket; what earlier
+    buckets leave over comes from a small table of one row per bucket.
+    """
+    keys = list(keys)
+    part = [*keys, "_bucket"]
+    hit = F.when(cond, F.struct(F.col(t).alias("t"), F.col(seq).alias("s"), F.col(value).alias("v")))
+    rows = df.withColumn("_hit", hit).withColumn("_bucket", floor_div(F.col(t), bucket_width))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy(*part).agg(F.max("_hit").alias("_last"))
+               .select(*part, F.max("_last").over(earlier).alias("_carry")))
+    # Ordered by time alone, a frame up to the current row holds all rows of its time.
+    so_far = F.max("_hit").over(Window.partitionBy(*part).orderBy(t))
+    found = rows.withColumn("_so_far", so_far).join(carried, part).withColumn("_at", F.coalesce("_so_far", "_carry"))
+    return found.select(*df.columns, F.col("_at.t").alias("last_t"), F.col("_at.v").alias(f"last_{value}"))
+
+
 BURST_SCHEMA = T.StructType([
     T.StructField("first_t", T.LongType()),
     T.StructField("first_seq", T.LongType()),

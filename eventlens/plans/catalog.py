@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eventlens.plans import ads, ingest, items, logins, marketing, orders, traffic
+from eventlens.plans import ads, ingest, items, logins, marketing, orders, traffic, visits
 
 BATCH_JOBS = {
     "hot_items": items.run_hot_items,
@@ -16,6 +16,10 @@ BATCH_JOBS = {
     "hot_items_leaderboard_text": items.run_hot_items_leaderboard,
     "hot_items_late_rows": items.run_hot_items_late_rows,
     "behavior_funnel_daily": items.run_behavior_funnel_daily,
+    "hot_items_from_lines": ingest.run_hot_items_from_lines,
+    "user_sessions": visits.run_user_sessions,
+    "ad_conversions": visits.run_ad_conversions,
+    "purchase_value_hourly": visits.run_purchase_value,
     "page_views": traffic.run_page_views,
     "unique_visitors": traffic.run_unique_visitors,
     "unique_visitors_approx": traffic.run_unique_visitors_approx,

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import parse_duration_ms
 from eventlens.plans.common import write_table
-from eventlens.sources.lines import PARSERS, line_outcome, parse_access_log, split_quarantine
+from eventlens.plans.items import SIZE, SLIDE, TOP_N, hot_items
+from eventlens.sources.lines import MAX_EPOCH_S, PARSERS, line_outcome, parse_access_log, split_quarantine
 from eventlens.sources.tables import distinct_events, read_feed
 from eventlens.sources.topic import render_csv
 
@@ -49,6 +51,24 @@ def ingest_feed(feed_lines: DataFrame, feed: str, output: str | None = None,
     return (parsed.where("error is null") if on_error == "drop" else parsed).select(*OUTPUT_COLUMNS[feed])
 
 
+def hot_items_from_lines(lines: DataFrame, size: str = SIZE, slide: str = SLIDE, n: int = TOP_N,
+                         quarantine: str | None = None) -> DataFrame:
+    """The most viewed items per sliding window, from raw behaviour lines ``seq, line``.
+
+    The lines may come from text files (``number_lines(read_lines(...))``) or
+    from topic messages (``topic_lines``). Unreadable ones don't count; with
+    ``quarantine`` they are written there as ``seq, line, error``. Times that a
+    timestamp can't hold have no window.
+    """
+    once = distinct_events(lines.select("seq", "line"))
+    good, bad = split_quarantine(PARSERS["behavior"](once, keep_cols=("seq", "line"), epoch_field=None),
+                                 raw_cols=("seq", "line"))
+    if quarantine:
+        write_table(bad, quarantine)
+    reach = MAX_EPOCH_S - parse_duration_ms(size) // 1000
+    return hot_items(good.where(F.col("epoch_s").between(-reach, reach)), size, slide, n)
+
+
 def feed_lines_quality(feed_lines: DataFrame) -> DataFrame:
     """Lines per feed and outcome (``ok`` or the rejection reason): ``feed, outcome, lines``."""
     lines = distinct_events(feed_lines.select("seq", "feed", "line"))
@@ -95,6 +115,14 @@ def run_parse_order_lines(spark: SparkSession, data_dir: str, **kwargs) -> DataF
     return run_parse_feed(spark, data_dir, "order", **kwargs)
 
 
+def run_hot_items_from_lines(spark: SparkSession, data_dir: str, output: str | None = None,
+                             quarantine: str | None = None, size: str = SIZE, slide: str = SLIDE,
+                             n: int = TOP_N) -> DataFrame:
+    """From raw lines to a results table of rankings, with a quarantine beside it."""
+    lines = feed_of(read_feed(spark, data_dir, "feed_lines"), "behavior")
+    return write_table(hot_items_from_lines(lines, size, slide, n, quarantine), output)
+
+
 def run_feed_lines_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     return write_table(feed_lines_quality(read_feed(spark, data_dir, "feed_lines")), output)
 
@@ -127,5 +155,3 @@ def run_parse_access_log(spark: SparkSession, data_dir: str, tz: str = "UTC", ou
         if quarantine:
             write_table(bad, quarantine)
     return parsed_access_log(log, tz, on_error)
-
-

@@ -55,6 +55,15 @@ FEED_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+EVENTS = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("props", T.StringType()),
+])
+
 TABLES = {
     "user_behavior": USER_BEHAVIOR,
     "access_log": ACCESS_LOG,
@@ -63,6 +72,7 @@ TABLES = {
     "login_events": LOGIN_EVENTS,
     "order_events": ORDER_EVENTS,
     "feed_lines": FEED_LINES,
+    "events": EVENTS,
 }
 
 # Typed records produced by the line parsers (field name, type), in line order.

@@ -39,6 +39,11 @@ def read_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFram
     return reader.text(path).withColumnRenamed("value", "line")
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Lines of a batch read with ``seq``, a number of their own, as the parsers and jobs expect."""
+    return lines.withColumn("seq", F.monotonically_increasing_id())
+
+
 def _number(token: Column, kind: str) -> tuple[Column, Column]:
     value = F.when(token.rlike(NUMBER_PATTERN), token.try_cast(NUMBER_TYPES[kind]))
     return value, value.isNull()

@@ -24,6 +24,9 @@ def _norm_value(v):
         return "None"
     if isinstance(v, float) and v.is_integer():
         return str(int(v))
+    if isinstance(v, float):
+        # The last digits of a sum depend on the order in which an engine adds.
+        return f"{v:.12g}"
     return str(v)
 
 
