@@ -110,6 +110,25 @@ def snapshot_versions(spark: SparkSession, path: str, marker: str = "_SUCCESS")
     return found
 
 
+def snapshot_trimmer(path: str, keep: int = 10) -> Callable[[SparkSession, int], None]:
+    """A function to call with each batch id once its snapshot ``path/v=<id>`` is complete.
+
+    It deletes the oldest of the snapshots it was told of, so that a running
+    query leaves ``keep`` of them: a replayed batch needs the one before it,
+    and readers of an earlier one may still be at work. Snapshots of earlier
+    runs of the query stay.
+    """
+    made: list[int] = []
+
+    def trim(spark: SparkSession, batch_id: int) -> None:
+        made.append(batch_id)
+        while len(made) > keep:
+            old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/v={made.pop(0)}")
+            old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+
+    return trim
+
+
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete snapshot of a table kept by ``upsert_latest``."""
     versions = snapshot_versions(spark, path)

@@ -19,7 +19,7 @@ from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import floor_div, window_geometry
 from eventlens.streaming.panes import sliding_counts_from_panes
 from eventlens.streaming.rankings import ranking_updates
-from eventlens.streaming.sinks import batch_writer, start, upsert_latest, write_batch
+from eventlens.streaming.sinks import batch_writer, snapshot_trimmer, start, stream_sql, upsert_latest, write_batch
 
 
 def once_per_window(df: DataFrame, ts: Column, size: str, slide: str | None = None,
@@ -178,12 +178,15 @@ def unique_visitors_bloom_stream(behavior: DataFrame, sink: str, checkpoint: str
 
     open_for = parse_duration_ms(size) + parse_duration_ms(delay)
 
+    trim = snapshot_trimmer(cell_table)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("window_end").distinct()
         table = _merged_cells(batch, batch_id, cell_table, touched, open_for)
         totals = (table.join(touched, "window_end").groupBy("window_end")
                   .agg(F.sum("bits").cast("long").alias("uv")))
         write_batch(totals, counts_out, batch_id)
+        trim(batch.sparkSession, batch_id)
 
     return start(cells, checkpoint, "update", foreach_batch=merge, trigger=trigger)
 
@@ -207,12 +210,16 @@ def unique_visitors_upsert(behavior: DataFrame, table: str, checkpoint: str, siz
 
     open_for = parse_duration_ms(size) + parse_duration_ms(delay)
 
+    trims = [snapshot_trimmer(cell_table), snapshot_trimmer(hour_table)]
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("window_end").distinct()
         cells_now = _merged_cells(batch, batch_id, cell_table, touched, open_for)
         totals = (cells_now.join(touched, "window_end").groupBy("window_end")
                   .agg(F.sum("bits").cast("long").alias("uv")))
         upsert_latest(totals, batch_id, ["window_end"], hour_table)
+        for trim in trims:
+            trim(batch.sparkSession, batch_id)
 
     return start(cells, checkpoint, "update", foreach_batch=merge, trigger=trigger)
 
@@ -224,3 +231,24 @@ def hot_items_ranking_updates(behavior: DataFrame, sink: str, checkpoint: str, s
     counts = _item_counts(behavior, size, slide, delay).select("window_end", "item_id", "cnt")
     retain = 2 * (parse_duration_ms(size) + parse_duration_ms(delay))
     return ranking_updates(counts, "item_id", n, sink, checkpoint, retain, trigger)
+
+
+ITEM_COUNTS_SQL = """
+SELECT window.start AS window_end, item_id, count(*) AS cnt FROM {view} WHERE behavior = 'pv' GROUP BY window, item_id
+"""
+
+
+def hot_items_sql_stream(behavior: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",
+                         slide: str = "5 minutes", n: int = 5, delay: str = "0 seconds", view: str = "live_behavior",
+                         trigger: dict | None = None) -> StreamingQuery:
+    """The hot-items ranking from SQL over the live feed, as add and retract rows while it changes.
+
+    The feed, without replayed rows and with its windows, is registered as
+    ``view``. Rows ``window_end, row_num, item_id, cnt, is_add`` go to
+    ``sink/changes``; ``rankings.ranking_now`` applies them.
+    """
+    rows = once_per_window(behavior.select("seq", "item_id", "behavior", "epoch_s"), F.timestamp_seconds("epoch_s"),
+                           size, slide, delay)
+    counts = stream_sql(behavior.sparkSession, rows.drop("window_end"), view, ITEM_COUNTS_SQL.format(view=view))
+    retain = 2 * (parse_duration_ms(size) + parse_duration_ms(delay))
+    return ranking_updates(counts, "item_id", n, sink, checkpoint, retain, trigger, rank_col="row_num", changes=True)

@@ -6,8 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.plans.ingest import ingest_feed
+from eventlens.plans.items import hot_items_sql
+from eventlens.schemas import TABLES
 from eventlens.sources.tables import read_feed_stream
 from eventlens.streaming import stateful, windows
+from eventlens.streaming.rankings import ranking_now
+from eventlens.streaming.sinks import read_upserted, snapshot_trimmer, snapshot_versions, upsert_latest
 
 NOW = {"availableNow": True}
 T = 1_772_409_600  # a full hour
@@ -35,6 +39,24 @@ def test_late_views_count_in_their_hour(spark, scratch_dir, views):
     assert sorted(found.values())[-1] == 6
 
 
+def test_sql_over_the_live_feed_applies_to_the_full_ranking(spark, scratch_dir, views):
+    windows.hot_items_sql_stream(views, f"{scratch_dir}/out", f"{scratch_dir}/c", trigger=NOW).awaitTermination()
+    rows = sorted({row for batch in BATCHES for row in batch})
+    behavior = spark.createDataFrame([(1, item, 1, "pv", t, seq) for seq, item, t in rows], TABLES["user_behavior"])
+    want = hot_items_sql(spark, behavior)
+    assert sorted(map(tuple, ranking_now(spark, f"{scratch_dir}/out").select(*want.columns).collect())) == sorted(
+        map(tuple, want.collect()))
+
+
+def test_a_running_query_keeps_few_snapshots(spark, scratch_dir):
+    trim = snapshot_trimmer(f"{scratch_dir}/t", keep=2)
+    for batch_id in range(5):
+        upsert_latest(spark.createDataFrame([(batch_id % 3, batch_id)], "k int, v int"), batch_id, ["k"], f"{scratch_dir}/t")
+        trim(spark, batch_id)
+    assert sorted(snapshot_versions(spark, f"{scratch_dir}/t")) == [3, 4]
+    assert sorted(map(tuple, read_upserted(spark, f"{scratch_dir}/t").collect())) == [(0, 3), (1, 4), (2, 2)]
+
+
 def test_late_views_count_in_sliding_windows(spark, scratch_dir, views):
     windows.hot_items_stream(views, f"{scratch_dir}/out", f"{scratch_dir}/c", trigger=NOW).awaitTermination()
     got = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/out").where("item_id < 9")
