@@ -135,7 +135,9 @@ def followed_by(df: DataFrame, keys: Sequence[str], first: Column, then: Column,
     if within is not None:
         marked = time_buckets(marked, t, within, bucket_width, forward=True)
         part = [*keys, "_bucket"]
-    later = Window.partitionBy(*part).orderBy(t, seq).rowsBetween(1, Window.unboundedFollowing)
+    # In reverse order, so that Spark keeps a running minimum instead of reading the rest of the key for each row.
+    later = (Window.partitionBy(*part).orderBy(F.col(t).desc(), F.col(seq).desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
     nxt = F.min(F.when(F.col("_then"), F.struct(F.col(t).alias("t"), F.col(seq).alias("s"), *carry))).over(later)
     found = marked.withColumn("_next", nxt).where(F.col("_first"))
     if within is not None:

@@ -161,11 +161,6 @@ def window_counts(df: DataFrame, t_ms: str | Column, keys: Sequence[str] = (), s
     return counts.select(*keys, window_end_ts(F.col("idx"), slide_ms).alias("window_end"), "cnt", *extra)
 
 
-def tumbling_index(t_ms: Column, size_ms: int) -> Column:
-    """Index of the tumbling window holding ``t_ms``."""
-    return floor_div(t_ms, size_ms)
-
-
 def window_sums(df: DataFrame, t_ms: str | Column, value: str, keys: Sequence[str] = (), size: str | int = "1 hour",
                 slide: str | int | None = None) -> DataFrame:
     """Sum of ``value`` per key and window: ``keys + [window_end, total]``.
