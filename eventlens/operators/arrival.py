@@ -33,9 +33,11 @@ def arrival_watermark(df: DataFrame, t_ms: str, seq: str = "seq", out: str = "wm
 
     ``df`` must hold one row per ``seq``.
     """
-    rows = df.withColumn("_chunk", floor_div(F.col(seq), chunk))
-    per_chunk = rows.groupBy("_chunk").agg(F.max(t_ms).alias("_cmax"))
-    per_chunk = per_chunk.withColumn("_block", floor_div(F.col("_chunk"), block))
+    # The joins below would add these filters to some of their inputs only, and Spark shares one read of ``df``
+    # among inputs that are planned alike.
+    rows = (df.withColumn("_chunk", floor_div(F.col(seq), chunk)).withColumn("_block", floor_div(F.col("_chunk"), block))
+            .where(F.col("_chunk").isNotNull() & F.col("_block").isNotNull()))
+    per_chunk = rows.groupBy("_block", "_chunk").agg(F.max(t_ms).alias("_cmax"))
     in_block = Window.partitionBy("_block").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     per_chunk = per_chunk.withColumn("_pin", F.max("_cmax").over(in_block))
     blocks = per_chunk.groupBy("_block").agg(F.max("_cmax").alias("_bmax"))
@@ -47,4 +49,4 @@ def arrival_watermark(df: DataFrame, t_ms: str, seq: str = "seq", out: str = "wm
     in_chunk = Window.partitionBy("_chunk").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
     return (rows.join(prefix, "_chunk")
             .withColumn(out, F.greatest(F.col("_before"), F.max(t_ms).over(in_chunk)))
-            .drop("_chunk", "_before"))
+            .drop("_chunk", "_block", "_before"))

@@ -17,10 +17,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlens.operators.windows import floor_div
 
@@ -169,89 +167,65 @@ def latest_before(df: DataFrame, keys: Sequence[str], cond: Column, value: str,
     return found.select(*df.columns, F.col("_at.t").alias("last_t"), F.col("_at.v").alias(f"last_{value}"))
 
 
-BURST_SCHEMA = T.StructType([
-    T.StructField("first_t", T.LongType()),
-    T.StructField("first_seq", T.LongType()),
-    T.StructField("last_t", T.LongType()),
-    T.StructField("fails", T.LongType()),
-])
-
-
 def anchored_bursts(df: DataFrame, keys: Sequence[str], cond: Column, within: int, min_count: int,
                     t: str = "t", seq: str = "seq", bucket_width: int | None = None) -> DataFrame:
     """Bursts opened by a row meeting ``cond``: a deadline ``within`` later,
     cancelled by a non-matching row, closed at the deadline (or at the end).
 
-    Each burst depends on where the previous one ended, so the rows are
-    folded in order. A gap longer than ``within`` between two rows of a key
-    always finds nothing open, so keys are cut into independent segments at
-    such gaps and each segment is folded on its own. Segment starts are found
-    per key and time bucket (with the ``within`` seconds before the bucket
-    copied in); each row's segment is the latest start before it, carried
-    across buckets through a small per-bucket table. Only segments with at
-    least ``min_count`` matching rows are folded.
+    Whatever is open when a second holds a non-matching row ends there, so a
+    second is summed up by its matching rows after the last such row. What
+    remains of a key is one row per second at most, however busy it is. Each
+    burst depends on where the one before it ended. That is a single number,
+    the time from which a new burst may open, which is folded along the seconds
+    of a time bucket. A bucket whose last burst reaches into the next one also
+    tells where it ends for every way it may have begun, so buckets are folded
+    apart from one another.
     Returns ``keys, first_t, first_seq, last_t, fails``.
     """
     keys = list(keys)
-    rows = df.select(*keys, F.col(t).alias("t"), F.col(seq).alias("seq"), cond.alias("_c"))
-    spread = time_buckets(rows, "t", within, bucket_width)
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("t", "seq")
-    prev_t = F.lag("t").over(in_bucket)
-    flagged = (spread.withColumn("_start", prev_t.isNull() | ((F.col("t") - prev_t) > within))
-               .where(F.col("_home")).drop("_home"))
-    start_key = F.when(F.col("_start"), F.struct("t", "seq"))
-    last_start = flagged.groupBy(*keys, "_bucket").agg(F.max(start_key).alias("_last"))
+    width = bucket_width or max(3600, 4 * within)
+    rows = df.select(*keys, F.col(t).cast("long").alias("t"), F.col(seq).alias("seq"), cond.alias("_c"))
+    last_break = F.max(F.when(~F.col("_c"), F.col("seq"))).over(Window.partitionBy(*keys, "t"))
+    counted = F.col("_c") & (F.col("_break").isNull() | (F.col("seq") > F.col("_break")))
+    seconds = (rows.withColumn("_break", last_break).groupBy(*keys, "t")
+               .agg(F.count_if(counted).alias("n"), F.min(F.when(counted, F.col("seq"))).alias("s"),
+                    F.max("_break").isNotNull().alias("breaks")))
+
+    # What a burst opened in a second would hold, and whether it would alert.
+    ahead = Window.partitionBy(*keys, "_bucket").orderBy("t").rangeBetween(0, within)
+    second = F.struct("t", "s", (F.col("n") > 0).alias("opens"), "breaks", F.sum("n").over(ahead).alias("fails"),
+                      F.max(F.when(F.col("n") > 0, F.col("t"))).over(ahead).alias("last_t"),
+                      F.coalesce(F.max(F.when(F.col("breaks"), F.col("t"))).over(ahead) > F.col("t"),
+                                 F.lit(False)).alias("cancelled"))
+    buckets = (time_buckets(seconds, "t", within, width, forward=True)
+               .select(*keys, "_bucket", F.when(F.col("_home"), second).alias("_second"))
+               .groupBy(*keys, "_bucket").agg(F.sort_array(F.collect_list("_second")).alias("_seconds")))
+
+    def opened(free: Column, x: Column) -> Column:
+        return x["opens"] & (x["breaks"] | (x["t"] >= free))
+
+    def free_after(free: Column, x: Column) -> Column:
+        return F.when(opened(free, x), x["t"] + F.lit(within + 1)).when(x["breaks"], x["t"]).otherwise(free)
+
+    def alerts(x: Column) -> Column:
+        return x["opens"] & ~x["cancelled"] & (x["fails"] >= min_count)
+
+    start = F.col("_bucket") * F.lit(width)
+    ends = F.transform(F.sequence(F.lit(0), F.lit(within)),
+                       lambda taken: F.aggregate("_seconds", start + taken, free_after))
+    reaches_on = F.element_at("_seconds", -1)["t"] + F.lit(within) >= start + F.lit(width)
+    buckets = (buckets.where(F.size("_seconds") > 0)
+               .withColumn("_on", F.when(reaches_on, F.struct(start.alias("start"), ends.alias("ends"))))
+               .where(F.exists("_seconds", alerts) | F.col("_on").isNotNull()))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = last_start.select(*keys, "_bucket", F.max("_last").over(earlier).alias("_carry"))
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
-    segmented = (flagged.join(carried, [*keys, "_bucket"])
-                 .withColumn("_seg", F.coalesce(F.max(start_key).over(running), F.col("_carry")))
-                 .select(*keys, "t", "seq", "_c", F.col("_seg.t").alias("_seg_t"), F.col("_seg.seq").alias("_seg_s")))
-    # Each segment goes whole to one partition; a segment with fewer than
-    # ``min_count`` matching rows cannot hold a burst and never reaches Python.
-    seg_cols = [*keys, "_seg_t", "_seg_s"]
-    segmented = segmented.repartition(*seg_cols)
-    matches = F.sum(F.col("_c").cast("int")).over(Window.partitionBy(*seg_cols))
-    segmented = (segmented.withColumn("_m", matches).where(F.col("_m") >= min_count).drop("_m")
-                 .sortWithinPartitions(*seg_cols, "t", "seq"))
-    schema = T.StructType([*[f for f in df.select(*keys).schema.fields], *BURST_SCHEMA.fields])
-    width = len(keys)
-
-    # Defined here so that it travels to the Python workers by value. Rows come
-    # sorted by segment and time, possibly spread over several Arrow batches,
-    # so the fold carries its state from one batch to the next.
-    def fold(batches):
-        current = None
-        is_open = False
-        first_t = first_seq = last_t = deadline = count = 0
-        found = []
-
-        def close():
-            if is_open and count >= min_count:
-                found.append((*current[:width], first_t, first_seq, last_t, count))
-
-        for pdf in batches:
-            seg = list(zip(*[pdf[c].to_numpy() for c in seg_cols]))
-            for segment, t_, s_, hit in zip(seg, pdf["t"].to_numpy(), pdf["seq"].to_numpy(), pdf["_c"].to_numpy()):
-                if segment != current:
-                    close()
-                    current, is_open = segment, False
-                if is_open and t_ > deadline:
-                    close()
-                    is_open = False
-                if is_open:
-                    if hit:
-                        count += 1
-                        last_t = t_
-                    else:
-                        is_open = False
-                elif hit:
-                    is_open, first_t, first_seq, last_t, deadline, count = True, t_, s_, t_, t_ + within, 1
-            if found:
-                yield pd.DataFrame(found, columns=[*keys, "first_t", "first_seq", "last_t", "fails"])
-                found = []
-        close()
-        if found:
-            yield pd.DataFrame(found, columns=[*keys, "first_t", "first_seq", "last_t", "fails"])
-
-    return segmented.select(*seg_cols, "t", "seq", "_c").mapInPandas(fold, schema)
+    free = F.aggregate(F.collect_list("_on").over(earlier), F.lit(-(1 << 62)), lambda free, bucket: F.get(
+        bucket["ends"], F.greatest(F.lit(0), free - bucket["start"]).cast("int")))
+    bursts = F.aggregate(
+        "_seconds", F.struct(F.col("_free").alias("free"), F.slice("_seconds", 1, 0).alias("found")),
+        lambda so_far, x: F.struct(
+            free_after(so_far["free"], x).alias("free"),
+            F.when(opened(so_far["free"], x) & alerts(x), F.concat(so_far["found"], F.array(x)))
+            .otherwise(so_far["found"]).alias("found")),
+        lambda so_far: so_far["found"])
+    return (buckets.withColumn("_free", free).select(*keys, F.explode(bursts).alias("_b"))
+            .select(*keys, F.col("_b.t").alias("first_t"), F.col("_b.s").alias("first_seq"), "_b.last_t", "_b.fails"))

@@ -184,11 +184,13 @@ def page_request_counts(access_log: DataFrame, size: str = PAGE_SIZE, slide: str
     ending at ``end`` takes a row while ``wm < end - 1 ms + lateness``.
     """
     size_ms, slide_ms, _ = window_geometry(size, slide)
-    req = requests_of(access_log, tz, cols=("method", "url"))
+    parsed = parse_access_log(access_log.select("seq", "line"), tz=tz, on_error="drop")
+    # Other requests only move the watermark, so their urls stay behind.
+    page = F.when(page_requests(parsed), F.col("url")).alias("url")
+    req = distinct_events(parsed.select("seq", "ts", page)).withColumn("t_ms", F.unix_millis("ts"))
     kwargs = {"chunk": chunk} if chunk else {}
-    req = arrival_watermark(req, "t_ms", **kwargs)
+    req = arrival_watermark(req, "t_ms", **kwargs).where(F.col("url").isNotNull())
     wm = F.col("wm_prev") - F.lit(parse_duration_ms(delay))
-    req = req.where(page_requests(req))
     counts = window_counts(req, "t_ms", ["url"], size, slide, wm_ms=wm,
                            lateness_ms=parse_duration_ms(lateness))
     return counts.select("url", "window_end", "cnt")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.arrival import arrival_watermark
 from eventlens.operators.distinct import bitset_count_per_window
 from eventlens.operators.positions import positions
-from eventlens.operators.sequences import adjacent_pairs, consecutive
+from eventlens.operators.sequences import adjacent_pairs, anchored_bursts, consecutive
 from eventlens.operators.windows import floor_div, window_counts
 from eventlens.plans import traffic
 
@@ -195,3 +197,34 @@ def test_bounded_follow_up_equals_unbounded(spark):
     for width in (None, 130, 500):
         got = followed_by(df, ["k"], ~F.col("pay"), F.col("pay"), within=within, bucket_width=width)
         assert sorted((r.seq, r.next_t) for r in got.collect()) == expected, width
+
+
+def bursts_one_by_one(rows, within, min_count):
+    """The definition of a burst, followed row by row."""
+    found = []
+    for key in {r[0] for r in rows}:
+        burst = None
+        for _, t, seq, fail in sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2])):
+            if burst and t > burst[0] + within:
+                found.append((key, *burst))
+                burst = None
+            if not fail:
+                burst = None
+            elif burst:
+                burst = (burst[0], burst[1], t, burst[3] + 1)
+            else:
+                burst = (t, seq, t, 1)
+        if burst:
+            found.append((key, *burst))
+    return sorted(f for f in found if f[-1] >= min_count)
+
+
+@pytest.mark.parametrize("within", [0, 2, 7])
+def test_bursts_across_buckets(spark, within):
+    rng = random.Random(within)
+    rows = [(1, t, t + 1000, True) for t in range(-50, 400)]  # fails every second
+    rows += [(2, 2 * t, 5000 + t, True) for t in range(200)]  # and every other second
+    rows += [(3 + i % 3, rng.randrange(300), 9000 + i, rng.random() < (0.5, 0.9, 0.97)[i % 3]) for i in range(900)]
+    df = spark.createDataFrame(rows, "k long, t long, seq long, fail boolean")
+    got = anchored_bursts(df, ["k"], F.col("fail"), within, 2, bucket_width=30)
+    assert sorted(map(tuple, got.collect())) == bursts_one_by_one(rows, within, 2)
