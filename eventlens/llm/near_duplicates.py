@@ -7,7 +7,7 @@ makes equal sketches likely for texts that few edits turn into one another.
 Within a group of equal sketches each text is compared with one hub only, and
 the same again within the finer groups that also share their next sketch; so
 pairs grow in proportion to texts. An alignment in a band around the diagonal
-confirms each pair. Classes are the connected components.
+confirms each pair, however long. Classes are the connected components.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.blocks import packed, pieces_of, saved, unpacked
 
 SHINGLE, SKETCHES, SIMILAR = 5, 12, 0.8
-MOST_CELLS = 8_000_000
+ROWS = 4096
 ODD = np.uint64(0x9E3779B97F4A7C15)
 TOP = np.uint64(2**64 - 1)
 MADE = ("class_id", "class_size", "first_of_class")
@@ -85,37 +85,41 @@ def sketch(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
 def edits(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
     """Words to insert, delete or replace to turn ``a`` into ``b``, if at most ``most``.
 
-    Only ``most`` diagonals on both sides of the main one are looked at. For each number of edits the furthest row
-    reached on each diagonal is kept.
+    The table of distances is filled column by column for ``ROWS`` words of ``a`` at a time, whose steps up and down
+    are the bits of two numbers. Of the table only the steps along the last row are kept, so memory grows with the
+    texts and not with their product. Columns more than ``most`` away from the diagonal are left out.
     """
     n, m = len(a), len(b)
     if abs(n - m) > most:
         return None
-    padded = np.concatenate([np.full(most, -1), b, np.full(most + max(n - m, 0) + 1, -1)]).astype(np.int32)
-    beside = np.lib.stride_tricks.sliding_window_view(padded, 2 * most + 1)[:n]
-    unlike = np.vstack([np.where(beside != a[:, None], np.arange(n, dtype=np.int32)[:, None], n),
-                        np.full((1, 2 * most + 1), n)])
-    stop = np.minimum.accumulate(unlike[::-1])[::-1]
-    diagonal = np.arange(2 * most + 1)
-    bound = np.minimum(n, m - (diagonal - most))
-    reached = np.full(2 * most + 3, -2)
-    reached[most + 1] = min(stop[0, most], m)
-    goal = m - n + most
-    for done in range(most + 1):
-        if reached[goal + 1] >= n:
-            return done
-        step = np.maximum(np.maximum(reached[1:-1] + 1, reached[2:] + 1), reached[:-2])
-        step = np.minimum(step, bound)
-        ahead = np.minimum(stop[np.maximum(step, 0), diagonal], bound)
-        reached[1:-1] = np.where(step >= 0, ahead, -2)
-    return None
+    columns, along = b.tolist(), [1] * m
+    begin = corner = 0
+    for top in range(0, n, ROWS):
+        rows = a[top:top + ROWS].tolist()
+        places: dict[int, int] = {}
+        for i, word in enumerate(rows):
+            places[word] = places.get(word, 0) | 1 << i
+        left = max(0, top - most)
+        corner += sum(along[begin:left]) + len(rows)  # the distance at the foot of the first column
+        begin = left
+        every, last = (1 << len(rows)) - 1, len(rows) - 1
+        up, down = every, 0
+        for j in range(begin, min(m, top + len(rows) + most)):
+            same, step = places.get(columns[j], 0), along[j]
+            straight = same | down
+            if step < 0:
+                same |= 1
+            level = (((same & up) + up) ^ up) | same | down
+            more, less = down | every & ~(level | up), up & level
+            along[j] = (more >> last & 1) - (less >> last & 1)
+            more, less = more << 1 | (step > 0), less << 1 | (step < 0)
+            up, down = (less | ~(straight | more)) & every, more & straight & every
+    found = corner + sum(along[begin:])
+    return found if found <= most else None
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILAR) -> float:
-    """One less the edits per word of the longer text; 0 if that is under ``least``.
-
-    For pairs whose band would not fit in memory, it is the share of common five-word shingles instead.
-    """
+    """One less the edits per word of the longer text; 0 if that is under ``least``."""
     n = max(len(a), len(b), 1)
     most = int((1 - least) * n + 1e-9)
     if abs(len(a) - len(b)) > most:
@@ -123,20 +127,12 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILAR) -> float:
     counts = np.bincount(a, minlength=2**16) - np.bincount(b, minlength=2**16)
     if max(counts[counts > 0].sum(), -counts[counts < 0].sum()) > most:  # no alignment has fewer edits than this
         return 0.0
-    same = a[:min(len(a), len(b))] == b[:min(len(a), len(b))]
-    head = len(same) if same.all() else int(np.argmin(same))
-    a, b = a[head:], b[head:]
-    band = min(8, most)
-    while (len(a) + 1) * (2 * band + 1) <= MOST_CELLS:
-        if (found := edits(a, b, band)) is not None:
-            return 1 - found / n
-        if band == most:
-            return 0.0
-        band = min(4 * band, most)
-    grams = [{x.tobytes() for x in np.lib.stride_tricks.sliding_window_view(s, SHINGLE)} for s in (a, b)]
-    shared = len(grams[0] & grams[1]) + head
-    value = shared / max(len(grams[0] | grams[1]) + head, 1)
-    return value if value >= least else 0.0
+    for _ in range(2):  # leave out the common beginning, then the common end
+        same = a[:min(len(a), len(b))] == b[:min(len(a), len(b))]
+        head = len(same) if same.all() else int(np.argmin(same))
+        a, b = a[head:][::-1], b[head:][::-1]
+    found = edits(a, b, most)
+    return 0.0 if found is None else 1 - found / n
 
 
 def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:

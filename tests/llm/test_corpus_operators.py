@@ -128,6 +128,16 @@ def test_banded_alignment_equals_edit_distance():
         assert got == (want if want <= 6 else None)
 
 
+def test_long_texts_are_aligned_like_short_ones():
+    pick = np.random.default_rng(5)
+    text = pick.integers(0, 2**16, 12_000).astype(np.uint16)
+    assert near_duplicates.similarity(text[:10_000], text) == pytest.approx(10 / 12)
+    assert near_duplicates.similarity(text, text[2_000:]) == pytest.approx(10 / 12)
+    every_eighth = text.copy()
+    every_eighth[::8] += 1
+    assert near_duplicates.similarity(text, every_eighth) == pytest.approx(7 / 8)
+
+
 def test_near_duplicates_share_a_class(spark, docs, empty):
     words = prose(50, 200).split()
     changed = [" ".join("new" if j == 7 * i + 3 else w for j, w in enumerate(words)) for i in range(12)]
