@@ -4,9 +4,11 @@ Equal texts are joined first, so a text takes part once, however often it is
 copied. The five-word shingles of a text, numbered by their occurrence, are
 hashed several times. Each time the lowest two are kept *in text order*, which
 makes equal sketches likely for texts that few edits turn into one another.
-Within a group of equal sketches each text is compared with one hub only, and
-the same again within the finer groups that also share their next sketch; so
-pairs grow in proportion to texts. An alignment in a band around the diagonal
+Within a group of equal sketches each text is compared with one hub, and the
+same within the finer groups that also share their next sketch. Texts unlike
+their hub, which may share just a passage with it, are compared with new hubs
+from among themselves, twice as many each time, until none is left. So pairs
+grow in proportion to texts, but for groups of texts that are all unlike. An alignment in a band around the diagonal
 confirms each pair, however long. Classes are the connected components.
 """
 
@@ -142,29 +144,46 @@ def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
             codes, sketches, has_words = sketch(batch.column("text").to_pylist())
             ends = np.arange(len(codes) + 1, dtype=np.int32) * SKETCHES
             yield pa.RecordBatch.from_arrays(
-                [batch.column("print"), packed(codes), pa.ListArray.from_arrays(ends, sketches.view(np.int64).ravel())],
-                ["print", "codes", "sketches"]).filter(pa.array(has_words))
+                [batch.column("print"), packed(codes), pa.ListArray.from_arrays(ends, sketches.view(np.int64).ravel()),
+                 pa.array(list(map(len, codes)), pa.int32())],
+                ["print", "codes", "sketches", "words"]).filter(pa.array(has_words))
 
     prints = docs.select(fingerprint(text).alias("print"), F.coalesce(text, F.lit("")).alias("text"))
-    texts = saved(prints.mapInArrow(read, "print long, codes binary, sketches array<long>").dropDuplicates(["print"]),
-                  "sketches")
-    at = texts.select("print", "sketches", F.posexplode("sketches").alias("k", "sketch"))
+    texts = saved(prints.mapInArrow(read, "print long, codes binary, sketches array<long>, words int").dropDuplicates(
+        ["print"]), "sketches")
+    at = texts.select("print", "words", "sketches", F.posexplode("sketches").alias("k", "sketch"))
     following = F.element_at("sketches", F.pmod(F.col("k") + 1, F.lit(SKETCHES)) + 1)
-    groups = at.select("print", F.explode(F.array(F.col("sketch"), F.xxhash64("sketch", following))).alias("group"))
-    hubs = saved(groups.groupBy("group").agg(F.min("print").alias("hub"), F.max("print").alias("last")).where(
-        "hub < last").select("group", "hub"), "hubs")
-    pairs = groups.join(hubs, "group").where("print != hub").select("print", "hub").distinct()
+    members = at.select("print", "words", F.explode(F.array(F.col("sketch"), F.xxhash64("sketch", following))).alias("group"))
+    codes = texts.select("print", "codes")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = unpacked(batch.column("codes"), np.uint16), unpacked(batch.column("hub_codes"), np.uint16)
             alike = pa.array([similarity(x, y) >= SIMILAR for x, y in zip(a, b)], pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column("print"), batch.column("hub")], ["a", "b"]).filter(alike)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), alike], ["a", "b", "alike"])
 
-    codes = texts.select("print", "codes")
-    both = saved(pairs, "pairs").join(codes, "print").join(
-        codes.select(F.col("print").alias("hub"), F.col("codes").alias("hub_codes")), "hub")
-    return both.select("print", "hub", "codes", "hub_codes").mapInArrow(compare, "a long, b long")
+    known, hubs_each = docs.sparkSession.createDataFrame([], "a long, b long, alike boolean"), 1
+    while True:
+        shared = members.groupBy("group").agg(F.min("print").alias("low"), F.max("print").alias("high")).where("low < high")
+        members = saved(members.join(shared.select("group"), "group"), "members")
+        if members.isEmpty():
+            return known.where("alike").select("a", "b")
+        # Another choice of hubs each time; a group has at most ``hubs_each``.
+        slot = F.pmod(F.xxhash64("print", F.lit(hubs_each)), F.lit(hubs_each))
+        hubs = saved(members.groupBy("group", slot.alias("slot")).agg(F.min(F.struct("print", "words")).alias("hub")).select(
+            "group", F.col("hub.print").alias("hub"), F.col("hub.words").alias("hub_words")), "hubs")
+        # Texts whose lengths differ by more than the edits allowed can't be similar.
+        near = F.abs(F.col("words") - F.col("hub_words")) <= (1 - SIMILAR) * F.greatest("words", "hub_words") + 1e-9
+        met = members.join(hubs, "group").where(near & (F.col("print") != F.col("hub"))).select(
+            "group", "print", F.least("print", "hub").alias("a"), F.greatest("print", "hub").alias("b"))
+        pairs = met.select("a", "b").distinct().join(known, ["a", "b"], "left_anti")
+        both = saved(pairs, "pairs").join(codes.toDF("a", "codes"), "a").join(codes.toDF("b", "hub_codes"), "b")
+        compared = saved(both.select("a", "b", "codes", "hub_codes").mapInArrow(compare, "a long, b long, alike boolean"),
+                         "compared")
+        known = known.union(compared)
+        done = met.join(known.where("alike"), ["a", "b"]).select("group", "print").union(hubs.select("group", "hub"))
+        members = members.join(done, ["group", "print"], "left_anti")
+        hubs_each *= 2
 
 
 def fingerprint(text: str) -> Column:

@@ -152,6 +152,19 @@ def test_near_duplicates_share_a_class(spark, docs, empty):
     assert near_duplicates.classes(docs).count() == len(ROWS) and near_duplicates.classes(empty).count() == 0
 
 
+def test_near_duplicates_are_found_among_strangers_with_a_common_passage(spark):
+    passage, texts = prose(500, 225), []
+    for i in range(60):
+        words = f"{passage} {prose(600 + i, 75)}".split()
+        texts += [" ".join(words), " ".join("new" if k % 10 == 0 else word for k, word in enumerate(words))]
+    codes, sketches, _ = near_duplicates.sketch(texts)
+    meet = [i for i in range(0, 120, 2) if (sketches[i] == sketches[i + 1]).any()]
+    assert len(meet) > 50 and near_duplicates.similarity(codes[0], codes[1]) and not near_duplicates.similarity(codes[0], codes[2])
+    frame = spark.createDataFrame([(i, text, 0, "") for i, text in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.class_id for r in near_duplicates.classes(frame).collect()}
+    assert [i for i in meet if found[i] != found[i + 1]] == []
+
+
 def test_benchmark_passages_equal_brute_force(spark, docs, empty):
     item = "The Quick brown fox, jumps over a lazy dog; while Élan waits for rain"
     bench = spark.createDataFrame([(1, item), (2, "short one"), (3, None), (4, "..."), (1, item)], "item_id long, text string")
