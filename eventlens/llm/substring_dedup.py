@@ -2,7 +2,7 @@
 
 Every run of ``run`` consecutive sentences is hashed. The run's first
 occurrence, by document id and then position, stays; each sentence that any
-later occurrence covers is removed. Blocks of documents ask once for each
+later occurrence covers is removed, unless the whole passage is short. Blocks of documents ask once for each
 distinct run whether they hold its first occurrence (see
 :mod:`eventlens.llm.blocks`), so a passage that a third of all documents share
 costs one question per block.
@@ -24,41 +24,45 @@ from eventlens.llm.blocks import (answered, applied, bucket_count, by_bucket, ki
                                    packed, parts, unpacked, with_doc)
 
 # A sentence with the white space after it; a new line also ends one.
-SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
-WORD = re.compile(r"\S+\s*|\s+")
-# A longer sentence is cut after words chosen by their hash, at the same words wherever it is repeated.
-LONG_WORDS, CUT_ONE_IN = 16, 6
+SENTENCE = re.compile(r"[^.!?\n。！？]*[.!?\n。！？]+\s*|[^.!?\n。！？]+")
+# Letters of scripts that put no space between words; each counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff"
+# In cutting, a string of over 32 characters is taken letter by letter; in counting, it is a word for each 32.
+WORD = re.compile(rf"(?:[{UNSPACED}]|(?=\S{{33}})\S|[^\s{UNSPACED}]+)\s*|\s+")
+COUNTED = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]{{1,32}}")
+# A sentence of more words is cut after the word with the lowest hash of every ``WINDOW`` words in a row. So parts have
+# at most that many words, and a passage is cut at the same words wherever it is repeated.
+LONG_WORDS, WINDOW = 16, 11
 
 
 def sentences(text: str) -> list[str]:
     """The text in sentences; joined, they give it back."""
     out = []
     for sentence in SENTENCE.findall(text):
-        if sentence.count(" ") < LONG_WORDS:
+        if sentence.count(" ") < LONG_WORDS and len(sentence) <= 8 * LONG_WORDS:
             out.append(sentence)
             continue
-        part = []
-        for word in WORD.findall(sentence):
-            part.append(word)
-            if zlib.crc32(word.strip().lower().encode("utf-8", "replace")) % CUT_ONE_IN == 0:
-                out.append("".join(part))
-                part = []
-        if part:
-            out.append("".join(part))
+        words = WORD.findall(sentence)
+        if len(words) <= LONG_WORDS:
+            out.append(sentence)
+            continue
+        hashes = np.fromiter((zlib.crc32(w.strip().lower().encode("utf-8", "replace")) for w in words), np.uint32, len(words))
+        lowest = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)[:, ::-1].argmin(axis=1)  # the last, if equal
+        cuts = np.unique(np.arange(len(lowest)) + WINDOW - lowest).tolist()
+        out += ["".join(words[x:y]) for x, y in zip([0, *cuts], [*cuts, len(words)]) if x < y]
     return out
 
 
-def _runs(texts: list[list[str]], ids: np.ndarray, run: int, min_words: int, buckets: int) -> tuple[np.ndarray, ...]:
+def _runs(texts: list[list[str]], ids: np.ndarray, run: int, buckets: int) -> tuple[np.ndarray, ...]:
     """The block's distinct runs in bucket order, each one's bucket, lowest document id and first occurrence,
     then every occurrence's run and sentence position."""
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     flat = [s for text in texts for s in text]
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(s.strip().lower().encode("utf-8", "replace")) for s in flat),
                          np.uint64, len(flat))
-    words = np.cumsum([0, *(s.strip().count(" ") + 1 for s in flat)])
     row = np.repeat(np.arange(len(texts)), sizes)
     at = np.arange(max(0, len(flat) - run + 1))
-    at = at[(row[at] == row[at + run - 1]) & (words[at + run] - words[at] >= min_words)]
+    at = at[row[at] == row[at + run - 1]]
     keys = np.zeros(len(at), np.uint64)
     for k in range(run):
         keys = (keys ^ hashes[at + k]) * np.uint64(0x9E3779B97F4A7C15)
@@ -89,7 +93,9 @@ def _first_owner(asked: pa.Table) -> pa.Table:
 
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", run: int = 3,
                    min_words: int = 12) -> DataFrame:
-    """``docs`` without sentences covered by a repeated run of ``run`` sentences and ``min_words`` words or more.
+    """``docs`` without sentences covered by repeated runs of ``run`` sentences.
+
+    Runs that touch or overlap are one passage, which stays if it has fewer than ``min_words`` words.
 
     Adds ``n_sentences`` and ``n_removed`` (int) and ``removed``, the character spans taken out of the old text;
     columns of these names are replaced. Case and outer white space don't count in comparing sentences. Ids are
@@ -102,7 +108,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                     id=F.coalesce(F.col(doc_id).cast("long"), F.lit(np.iinfo(np.int64).max)))
 
     def runs(batch: pa.RecordBatch | pa.Table, texts: list[list[str]]) -> tuple[np.ndarray, ...]:
-        return _runs(texts, batch.column("id").to_numpy(), run, min_words, buckets)
+        return _runs(texts, batch.column("id").to_numpy(), run, buckets)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, batch in numbered(batches):
@@ -128,10 +134,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         kept, spans = [], []
         for a, sentence in zip(begin, texts):
             out = gone[a:a + len(sentence)]
+            edges = np.flatnonzero(np.diff(out, prepend=False, append=False)).reshape(-1, 2).tolist()
+            for x, y in edges:
+                if len(COUNTED.findall("".join(sentence[x:y]))) < min_words:
+                    out[x:y] = False
             if out.any():
                 ends = np.cumsum([0, *map(len, sentence)])
-                edge = np.flatnonzero(np.diff(out, prepend=False, append=False))
-                spans.append([{"begin": ends[x], "end": ends[y]} for x, y in edge.reshape(-1, 2)])
+                spans.append([{"begin": ends[x], "end": ends[y]} for x, y in edges if out[x]])
                 kept.append("".join(s for s, x in zip(sentence, out) if not x))
             else:
                 spans.append([])

@@ -66,8 +66,26 @@ def test_repeated_passages_go_but_first_ones_stay(spark, docs, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_menus_and_unspaced_passages_count_as_repeated(spark):
+    menu = "\n".join(prose(70, 60).replace(".", "").split()) + "\n"
+    han = "".join(chr(0x4e00 + x) for x in np.random.default_rng(3).integers(0, 5000, 90))  # letters at random
+    made = [(i, f"{prose(80 + i)}\n{part}{prose(90 + i)}", 0, "") for i, part in enumerate([menu, menu, han, han, "a\nb\nc\n", "a\nb\nc\n"])]
+    found = {r.doc_id: r for r in substring_dedup.remove_repeats(spark.createDataFrame(made, SCHEMA)).collect()}
+    assert [found[i].text == made[i][1] for i in range(6)] == [True, False, True, False, True, True]
+    assert menu not in found[1].text and len(found[1].text) <= len(made[1][1]) - len(menu)
+    assert han[30:60] not in found[3].text
+
+
+def test_every_passage_of_fifty_words_holds_a_whole_run():
+    for seed in range(300):
+        passage = prose(seed, 50).replace(".", "")
+        one, two = (substring_dedup.sentences(f"{prose(seed + k, 30).replace('.', '')} {passage} {prose(seed + k + 1, 30).replace('.', '')}")
+                    for k in (1000, 2000))
+        assert {tuple(one[i:i + 3]) for i in range(len(one))} & {tuple(two[i:i + 3]) for i in range(len(two) - 2)}
+
+
 def test_sentences_give_the_text_back():
-    for text in ("", "a", "a. b\n\n c!? d", LONG, "word " * 100):
+    for text in ("", "a", "a. b\n\n c!? d", LONG, "word " * 100, "漢字。" * 50, "x" * 500):
         assert "".join(substring_dedup.sentences(text)) == text
 
 
