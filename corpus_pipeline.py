@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 from eventlens.llm import byte_bpe, decontamination, near_duplicates, substring_dedup, toxicity
 from eventlens.llm.blocks import saved
 
-# Documents at least this likely to be toxic are rejected.
-TOXIC = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out toxic documents, as learnt from the labelled ones among them."""
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model).where(F.col("score") < TOXIC).select(*docs.columns)
+    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

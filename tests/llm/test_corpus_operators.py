@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from eventlens.llm import (byte_bpe, decontamination, hidden_markov, language_id, licences, near_duplicates, quality,
                            substring_dedup, toxicity, vector_search)
 
@@ -237,6 +238,14 @@ def test_licence_scan(spark, docs, empty):
     assert licences.scan(empty).count() == 0
 
 
+def test_pipeline_drops_what_is_predicted_toxic(spark, data_root, monkeypatch):
+    monkeypatch.setattr(toxicity, "train", lambda *_: None)
+    monkeypatch.setattr(toxicity, "score_toxicity", lambda docs, _: docs.withColumn("score", F.lit(0.4)).withColumn(
+        "predicted", (F.col("doc_id") == 1).cast("int")))
+    made = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_toxic(spark, made, f"{data_root}/sf0.001").collect()] == [2]
+
+
 def test_classifiers_on_held_out_texts(spark, docs, empty):
     # "grumpf" and "zonk" stand in for insults; shouting stands in for poor text.
     def text(i: int) -> str:
