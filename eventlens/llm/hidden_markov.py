@@ -6,7 +6,7 @@ smoothed share among the training words with that symbol. States, which come
 to stand for languages and styles, are trained by Baum-Welch: each partition
 adds up the expected counts of its text segments, the counts are summed over
 partitions, and the driver only sees the sums, whose size is fixed. Each round
-takes another share of the segments, so all training text is used once.
+counts all training text.
 
 Word counts cover the whole corpus. Each block of documents asks for the count
 of each distinct word once (see :mod:`eventlens.llm.blocks`). The likelihood of
@@ -134,20 +134,18 @@ def train(placed: DataFrame, share: np.ndarray, states: int = 8, rounds: int = 8
           sample: int = 400) -> Model:
     """Baum-Welch over the documents of ``placed`` that are not held out.
 
-    ``sample`` documents serve to begin with unlike states. Each of the ``rounds`` takes another share of all
-    segments; older counts weigh half as much with every round.
+    ``sample`` documents serve to begin with unlike states. Each of the ``rounds`` counts all segments.
     """
     learn = placed.where("not held_out")
     begin = learn.select("symbols").orderBy(F.xxhash64("symbols")).limit(sample).toArrow()
     model = _first_model(unpacked(begin["symbols"], np.uint16), share, states)
-    total = np.zeros((states, SYMBOLS + states + 1))
-    for turn in range(rounds):
-        def count(batches: Iterator[pa.RecordBatch], model: Model = model, turn: int = turn) -> Iterator[pa.RecordBatch]:
-            for k, batch in enumerate(batches):
+    for _ in range(rounds):
+        def count(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
                 flat, _, first, size = sequences(unpacked(batch.column("symbols"), np.uint16), segment)
-                mine = (first // segment + k) % rounds == turn
-                if mine.any():
-                    counts = model.expected(flat, first[mine], size[mine])
+                if len(first):
+                    # An eighth of the segments at a time, to bound the memory for their forward values.
+                    counts = sum(model.expected(flat, first[k::8], size[k::8]) for k in range(min(8, len(first))))
                     yield pa.RecordBatch.from_pydict({
                         "state": np.arange(states, dtype=np.int32), "part": np.full(states, int(first[-1]) % 64, np.int32),
                         "counts": packed(counts)})
@@ -158,9 +156,9 @@ def train(placed: DataFrame, share: np.ndarray, states: int = 8, rounds: int = 8
         kind = "state int, part int, counts binary"
         partial = learn.select("symbols").mapInArrow(count, kind).groupBy("state", "part").applyInArrow(add, kind)
         found = partial.groupBy("state").applyInArrow(add, kind).toArrow()
-        total /= 2
+        total = np.zeros((states, SYMBOLS + states + 1))
         for state, counts in zip(found["state"].to_pylist(), unpacked(found["counts"], float)):
-            total[state] += counts
+            total[state] = counts
         model = _maximised(total, share)
     return model
 

@@ -110,6 +110,21 @@ def test_forward_and_expected_counts_equal_enumeration():
     assert np.allclose(model.expected(seen, *one), counts / total)
 
 
+def test_each_training_round_counts_all_segments(spark):
+    pick = np.random.default_rng(2)
+    made = [(hidden_markov.packed([pick.integers(0, 50, 700).astype(np.uint16)])[0].as_py(), False) for _ in range(9)]
+    placed = spark.createDataFrame(made, "symbols binary, held_out boolean")
+    ordered = placed.orderBy(F.xxhash64("symbols")).toArrow()
+    texts = hidden_markov.unpacked(ordered["symbols"], np.uint16)
+    share = np.full(hidden_markov.SYMBOLS, 1 / hidden_markov.SYMBOLS)
+    want = hidden_markov._first_model(texts, share, 3)
+    flat, _, first, size = hidden_markov.sequences(texts, 256)
+    for _ in range(2):
+        want = hidden_markov._maximised(want.expected(flat, first, size), share)
+    got = hidden_markov.train(placed, share, states=3, rounds=2)
+    assert np.allclose(got.emit, want.emit) and np.allclose(got.move, want.move)
+
+
 def test_word_model_beats_frequencies(spark, docs, empty):
     made = [(i, prose(i, 80, "abcde" if i % 2 else "vwxyz"), 0, "") for i in range(80)]
     frame = spark.createDataFrame(made, SCHEMA).withColumn("held_out", F.col("doc_id") % 5 == 0)
