@@ -39,8 +39,8 @@ MORE_PHRASES = {
     "public domain": "public-domain",
 }
 TAG = "spdx license identifier"
-# The expression after a tag: names, operators and parentheses on the same line.
-EXPRESSION = re.compile(r"(?i)spdx-license-identifier:[ \t]*([^\r\n]{1,400})")
+# The expression after a tag: names, operators and parentheses up to the end of the line or the next tag.
+EXPRESSION = re.compile(r"(?i)spdx-license-identifier:[ \t]*([^\r\n]+?)(?=spdx-license-identifier:|[\r\n]|\Z)")
 PART = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*")
 BINDING = {"or": 1, "and": 2, "with": 3}
 MADE = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "expressions", "score")

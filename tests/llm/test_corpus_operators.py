@@ -253,6 +253,13 @@ def test_licence_scan(spark, docs, empty):
     assert licences.scan(empty).count() == 0
 
 
+def test_long_licence_expressions_are_read_to_their_end():
+    names = [f"licence-{i}" for i in range(100)]
+    text = f"SPDX-License-Identifier: ({' OR '.join(names)}) SPDX-License-Identifier: ISC\nMIT"
+    found = dict(zip(licences.MADE, licences.scan_text(text, licences.PHRASES, licences.MORE_PHRASES)))
+    assert found["labels"] == ",".join(sorted([*names, "isc"])) and len(found["expressions"]) == 2
+
+
 def test_pipeline_drops_what_is_predicted_toxic(spark, data_root, monkeypatch):
     monkeypatch.setattr(toxicity, "train", lambda *_: None)
     monkeypatch.setattr(toxicity, "score_toxicity", lambda docs, _: docs.withColumn("score", F.lit(0.4)).withColumn(
