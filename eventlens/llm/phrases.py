@@ -10,12 +10,15 @@ it: all edges and piece ends that begin with it.
 Where all occurrences of a node come in by one edge and go on by one other,
 the path is unary, and its edges are joined into one expression of any length.
 
-Edges are counted per block of documents first, so a phrase that a third of all
-texts repeat is sent once for each block.
+Edges are counted per block of documents first and then go, packed, to a bucket
+that their first two words choose, so the flow through a phrase is complete there
+and rare phrases end there. Where two words have very many different successors,
+their edges are spread over all buckets and the parts added up at the end.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -25,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.blocks import pieces_of, saved
+from eventlens.llm.blocks import BLOCK_BYTES, pack, pieces_of, saved, unpack
 
 LONGEST, MIN_COUNT, INSIDE_PERCENT, REPORTED = 3, 10, 50, 2000
 NO_LANG = "und"
@@ -34,44 +37,125 @@ END = b"."
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + ENDS, b"abcdefghijklmnopqrstuvwxyz" + END * len(ENDS))
 
 
-def edges(texts: list[bytes], longest: int = LONGEST) -> tuple[pa.Array, np.ndarray]:
-    """What begins at each word: the next ``longest`` words, or fewer at the end of a piece; with their counts."""
+BUCKET_BYTES = 16_000_000  # Of text, for each bucket.
+
+
+def edges(texts: list[bytes], longest: int = LONGEST) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """What begins at each word: the next ``longest`` words, or fewer at the end of a piece.
+
+    Returns the distinct words, each different edge as a column of places in them (0: no word), and their counts.
+    """
     known: defaultdict = defaultdict()
     known.default_factory = known.__len__
     words = [END, *b" . ".join(texts).translate(LOWER).replace(END, b" . ").split()]
     codes = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+    del words
     codes = np.concatenate([codes, np.zeros(longest, np.int64)])
     at = np.flatnonzero(codes)
-    grams = np.zeros((longest, len(at)), np.int64)
-    inside = np.ones(len(at), bool)
-    key = np.zeros(len(at), np.int64)
+    inside, key = np.ones(len(at), bool), np.zeros(len(at), np.int64)
     for k in range(longest):
         inside &= codes[at + k] > 0
-        grams[k] = np.where(inside, codes[at + k], 0)
         if key.max(initial=0) > (1 << 62) // (len(known) + 1):
             key = np.unique(key, return_inverse=True)[1]
-        key = key * len(known) + grams[k]
+        key = key * len(known) + codes[at + k] * inside
     _, first, counts = np.unique(key, return_index=True, return_counts=True)
-    grams = grams[:, first]
-    names, found, order = pa.array(list(known), pa.binary()), [], []
-    for size in range(1, longest + 1):
-        rows = np.flatnonzero((grams > 0).sum(axis=0) == size)
-        found.append(pc.binary_join_element_wise(*[names.take(pa.array(g[rows])) for g in grams[:size]], b" "))
-        order.append(rows)
-    return pa.concat_arrays(found).cast(pa.string()), counts[np.concatenate(order)]
+    grams = codes[at[first] + np.arange(longest)[:, None]]
+    grams *= np.logical_and.accumulate(grams > 0)
+    return pa.array([b"", *list(known)[1:]], pa.binary()), grams, counts
+
 
+def place_edges(words: pa.Array, grams: np.ndarray, counts: np.ndarray, buckets: int, wide: int) -> tuple:
+    """Edges with their counts, marks and buckets, in the order of the buckets.
+
+    A pair of first words with more than ``wide`` different edges is marked: its edges are dealt by all their words, and
+    its own bucket gets an empty edge that says so.
+    """
+    hashes = np.fromiter(map(zlib.crc32, words.to_pylist()), np.uint64, len(words))
+    # Edges come sorted by their first words, so those of a pair stand together.
+    begin = np.flatnonzero(np.any(np.diff(grams[:2], axis=1, prepend=-1) != 0, axis=0))
+    spread = np.repeat(np.diff(np.append(begin, grams.shape[1])) > wide, np.diff(np.append(begin, grams.shape[1])))
+    pairs = begin[spread[begin]]
+    told = np.where(np.arange(len(grams))[:, None] < 2, grams[:, pairs], 0)
+    grams = np.concatenate([grams, told], axis=1)
+    counts = np.concatenate([counts, np.zeros(len(pairs), np.int64)])
+    marked = np.concatenate([spread, np.ones(len(pairs), bool)])
+    mixed = np.zeros(grams.shape[1], np.uint64)
+    for k, row in enumerate(grams):
+        mixed = np.where((k < 2) | np.append(spread, np.zeros(len(pairs), bool)), mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[row], mixed)
+    bucket = ((mixed ^ (mixed >> np.uint64(32))) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    return grams[:, order], counts[order], marked[order], bucket[order]
+
+
+def _packed_edges(words: pa.Array, grams: np.ndarray, counts: np.ndarray, marked: np.ndarray) -> tuple[bytes, bytes]:
+    columns = [words.take(pa.array(row)) for row in grams]
+    sizes = [pc.binary_length(c).to_numpy(zero_copy_only=False) for c in columns]
+    data = [np.frombuffer(c.buffers()[2] or b"", np.uint8, size.sum()) for c, size in zip(columns, sizes, strict=True)]
+    return pack(np.concatenate(data)), pack(np.concatenate([*sizes, counts, marked]).astype(np.int32))
+
+
+def _unpacked_edges(text: bytes, numbers: bytes, longest: int) -> pa.Table:
+    values = unpack(numbers, np.int32).reshape(longest + 2, -1)
+    ends = np.concatenate([[0], np.cumsum(values[:longest])]).astype(np.int32)
+    data, n, columns = pa.py_buffer(unpack(text, np.uint8)), values.shape[1], {}
+    for k in range(longest):
+        offsets = pa.py_buffer(np.ascontiguousarray(ends[k * n:(k + 1) * n + 1]))
+        columns[f"w{k}"] = pa.BinaryArray.from_buffers(pa.binary(), n, [None, offsets, data])
+    return pa.table(columns | {"n": values[-2].astype(np.int64), "marked": values[-1]})
+
+
+def merge_edges(edges: pa.Table, longest: int, min_count: int) -> pa.Table:
+    """``phrase, words, n`` of a bucket: phrases found ``min_count`` times, and all that other buckets may add to."""
+    names, found = [f"w{k}" for k in range(longest)], []
+    split = None
+    for k in range(longest, 0, -1):
+        edges = edges.group_by(names[:k], use_threads=False).aggregate([("n", "sum"), ("marked", "max")])
+        edges = edges.rename_columns([*names[:k], "n", "marked"])
+        keep = pc.greater_equal(edges["n"], min_count)
+        if k > 1:
+            if split is None:
+                pairs = edges.filter(pc.equal(edges["marked"], 1))
+                split = pc.unique(pc.binary_join_element_wise(pairs["w0"], pairs["w1"], b" ")) if pairs.num_rows else ()
+            if len(split):
+                keep = pc.or_(keep, pc.is_in(pc.binary_join_element_wise(edges["w0"], edges["w1"], b" "), value_set=split))
+        else:
+            keep = pc.greater(edges["n"], 0)
+        rows = edges.filter(pc.and_(keep, pc.and_(pc.not_equal(edges[names[k - 1]], b""), pc.greater(edges["n"], 0))))
+        phrase = pc.binary_join_element_wise(*[rows[c] for c in names[:k]], b" ")
+        found.append(pa.table({"phrase": phrase.cast(pa.string()),
+                               "words": np.full(rows.num_rows, k, np.int32), "n": rows["n"]}))
+    return pa.concat_tables(found)
+
+
+def _count_edges(docs: DataFrame, longest: int, min_count: int) -> DataFrame:
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = size // BUCKET_BYTES + 1
+    # No pair may bring more edges to its bucket than the bucket's usual load of about one for 10 bytes.
+    wide = max(1, BUCKET_BYTES // 10 // (size // BLOCK_BYTES + 1))
 
-def _count_edges(docs: DataFrame, longest: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in pieces_of(batch):
                 langs = rows.column("lang").dictionary_encode()
                 for i, lang in enumerate(langs.dictionary.to_pylist()):
-                    texts = rows.column("text").filter(pc.equal(langs.indices, i)).to_pylist()
-                    phrase, n = edges([t.encode() for t in texts], longest)
-                    yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(n), pa.string()), "phrase": phrase, "n": n})
-
-    return docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+                    texts = rows.column("text").filter(pc.equal(langs.indices, i)).cast(pa.binary()).to_pylist()
+                    words, grams, counts = edges(texts, longest)
+                    if not len(counts):
+                        continue
+                    grams, counts, marked, bucket = place_edges(words, grams, counts, buckets, wide)
+                    found, begin = np.unique(bucket, return_index=True)
+                    parts = [slice(a, b) for a, b in zip(begin, [*begin[1:], len(bucket)], strict=True)]
+                    text, numbers = zip(*[_packed_edges(words, grams[:, p], counts[p], marked[p]) for p in parts], strict=True)
+                    yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(found), pa.string()), "bucket": found,
+                                                      "text": pa.array(text, pa.binary()), "numbers": pa.array(numbers, pa.binary())})
+
+    def merge(key: tuple, rows: pa.Table) -> pa.Table:
+        packed = zip(rows["text"].to_pylist(), rows["numbers"].to_pylist(), strict=True)
+        found = merge_edges(pa.concat_tables([_unpacked_edges(t, n, longest) for t, n in packed]), longest, min_count)
+        return found.add_column(0, "lang", pa.array([key[0].as_py()] * found.num_rows, pa.string()))
+
+    packed = docs.mapInArrow(count, "lang string, bucket long, text binary, numbers binary")
+    return packed.groupBy("lang", "bucket").applyInArrow(merge, "lang string, phrase string, words int, n long")
 
 
 def _words(phrase: str | Column, count: Column) -> Column:
@@ -88,15 +172,7 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
     """
     rows = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"),
                        F.coalesce(F.col(lang).cast("string"), F.lit(NO_LANG)).alias("lang"))
-    words = F.size(F.split("phrase", " "))
-
-    def beginning(k: Column) -> Column:
-        return F.struct(_words("phrase", k).alias("phrase"), k.alias("words"))
-
-    # A full edge is counted in whole here; it goes on only if it is frequent.
-    most = F.when((words == longest) & (F.col("n") < min_count), longest - 1).otherwise(words)
-    flow = (_count_edges(rows, longest).select("lang", "n", F.explode(F.transform(F.sequence(F.lit(1), most), beginning)).alias("b"))
-            .groupBy("lang", "b.phrase", "b.words").agg(F.sum("n").alias("n")))
+    flow = _count_edges(rows, longest, min_count).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
     return flow.where((F.col("n") >= min_count) | (F.col("words") == 1))
 
 
