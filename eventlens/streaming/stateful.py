@@ -1,30 +1,29 @@
 """Per-key stateful detectors over live feeds.
 
-Each uses ``applyInPandasWithState``: Spark groups a micro-batch's rows by
-key, hands each key's rows and its stored state to a pandas function, and
-keeps the state in the state store between batches, checkpointed with the
-query. The functions are defined inside the builders so that they travel to
-the Python workers by value.
+Spark groups a micro-batch's rows by key, hands each key's rows to a pandas
+function, and keeps the function's state in the state store between batches,
+checkpointed with the query. The functions are defined inside the builders so
+that they travel to the Python workers by value.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from eventlens.streaming.windows import once_per_window
-from eventlens.streaming.sinks import start, write_batch
+from eventlens.functions.time import parse_duration_ms
+from eventlens.operators.windows import floor_div, window_geometry
+from eventlens.streaming.sinks import keyed_state, start, write_batch
 
 PAIR_ALERT_SCHEMA = ("user_id long, first_fail_ts timestamp, last_fail_ts timestamp, first_seq long, "
                      "last_seq long, warning string")
 TAG_SCHEMA = ("seq long, user_id long, ad_id long, province string, city string, epoch_s long, day date, "
               "click_no long, tag string")
 
-DAY_MS = 86_400_000
-
 
 def login_fail_pairs_arrival_stream(logins: DataFrame, sink: str, checkpoint: str, within_s: int = 2,
                                     trigger: dict | None = None) -> StreamingQuery:
@@ -62,44 +61,79 @@ def login_fail_pairs_arrival_stream(logins: DataFrame, sink: str, checkpoint: st
     return start(alerts, checkpoint, "append", sink=sink, trigger=trigger)
 
 
+def _number_clicks(limit: int, remember_ms: int, passed_on: bool) -> StatefulProcessor:
+    """Numbers the clicks of one user, ad and day in arrival order and tags them.
+
+    The state is the last number and ``seq``, cleared by a timer ``remember_ms`` after the end of the day. With
+    ``passed_on``, rows go to a window count in the same query: only kept clicks whose last window is still open and
+    the warnings, none of them timed before the watermark.
+    """
+    class ClickCap(StatefulProcessor):
+        def init(self, handle):
+            self.handle = handle
+            self.counter = handle.getValueState("counter", "n long, last_seq long")
+
+        def handleInputRows(self, key, rows, timerValues):
+            pdf = pd.concat(list(rows), ignore_index=True).drop_duplicates("seq").sort_values("seq", ignore_index=True)
+            known = self.counter.get()
+            n, last_seq = (0, None) if known is None else known
+            if last_seq is not None:
+                pdf = pdf[pdf["seq"] > last_seq]
+            if pdf.empty:
+                return
+            if known is None:
+                self.handle.registerTimer(pd.Timestamp(pdf["day_end"].iloc[0]).value // 1_000_000 + remember_ms)
+            pdf["click_no"] = np.arange(n + 1, n + 1 + len(pdf))
+            pdf["tag"] = np.select([pdf["click_no"] <= limit, pdf["click_no"] == limit + 1], ["keep", "warn"], "drop")
+            self.counter.update((n + len(pdf), int(pdf["seq"].iloc[-1])))
+            if passed_on:
+                # Timed rows may not lie before the watermark. A late warning is sent on at once instead.
+                now = pd.Timestamp(timerValues.getCurrentWatermarkInMs() + 1, unit="ms")
+                open_until = pdf["last_end"].dt.tz_localize(None)
+                pdf["last_end"] = open_until.clip(lower=now)
+                pdf = pdf[((pdf["tag"] == "keep") & (open_until >= now)) | (pdf["tag"] == "warn")]
+            yield pdf.drop(columns="day_end")
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+            self.counter.clear()
+            return iter([])
+
+        def close(self):
+            pass
+
+    return ClickCap()
+
+
+def _tagged_clicks(clicks: DataFrame, limit: int, tz: str, remember: str, delay: str = "0 seconds",
+                   last_end: Column | None = None) -> DataFrame:
+    """Live clicks with ``day, click_no, tag``; with ``last_end``, those a window count can use, timed by it."""
+    ts = F.timestamp_seconds("epoch_s")
+    day = F.to_date(F.from_utc_timestamp(ts, tz))
+    # The watermark moves with the clicks, but without its column no click is refused for being late.
+    rows = clicks.withColumn("ts", ts).withWatermark("ts", delay).drop("ts").select(
+        "seq", "user_id", "ad_id", "province", "city", "epoch_s", day.alias("day"),
+        F.to_utc_timestamp(F.date_add(day, 1).cast("timestamp"), tz).alias("day_end"),
+        *([last_end.alias("last_end")] if last_end is not None else []))
+    schema = TAG_SCHEMA if last_end is None else TAG_SCHEMA.replace("click_no", "last_end timestamp, click_no")
+    return rows.groupBy("user_id", "ad_id", "day").transformWithStateInPandas(
+        _number_clicks(limit, parse_duration_ms(remember), last_end is not None), schema, "Append", "EventTime",
+        **({} if last_end is None else {"eventTimeColumnName": "last_end"}))
+
+
+def _warnings(rows: DataFrame, limit: int) -> DataFrame:
+    return rows.select("user_id", "ad_id", "day", F.timestamp_seconds("epoch_s").alias("ts"),
+                       F.lit(f"click over{limit}times").alias("warning"))
+
+
 def ad_click_cap_stream(clicks: DataFrame, sink: str, checkpoint: str, limit: int = 100, tz: str = "+08:00",
-                        grace: str = "1 day", trigger: dict | None = None) -> StreamingQuery:
+                        remember: str = "30 days", trigger: dict | None = None) -> StreamingQuery:
     """Tag live clicks keep, warn or drop under the daily per-user, per-ad cap.
 
-    Clicks of a ``(user_id, ad_id, day)`` are numbered in arrival order; the
-    counter is the only state and is cleared once the event-time clock has
-    passed the end of its day by ``grace``. Each micro-batch writes every
-    tagged click to ``sink/tags``, kept clicks to ``sink/kept`` and
-    warnings to ``sink/warnings``.
+    Clicks of a ``(user_id, ad_id, day)`` are numbered in arrival order, however late they are. The counter is the
+    only state and is cleared once the event-time clock is ``remember`` past the end of its day; a click that comes
+    later still is numbered from 1. Each micro-batch writes every tagged click to ``sink/tags``, kept clicks to
+    ``sink/kept`` and warnings to ``sink/warnings``.
     """
-    day = F.to_date(F.from_utc_timestamp(F.timestamp_seconds("epoch_s"), tz))
-    grace_ms = int(pd.Timedelta(grace).total_seconds() * 1000)
-    rows = (clicks.select("seq", "user_id", "ad_id", "province", "city", "epoch_s")
-            .withColumn("day", day)
-            .withColumn("day_start", F.to_utc_timestamp(F.col("day").cast("timestamp"), tz))
-            # One day more than the grace: a click is timed by the start of its day.
-            .withWatermark("day_start", f"{grace_ms + DAY_MS} milliseconds"))
-
-    def cap(key, chunks, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(chunks), ignore_index=True).drop_duplicates("seq").sort_values("seq")
-        count, last_seq = state.get if state.exists else (0, -(1 << 62))
-        pdf = pdf[pdf["seq"] > last_seq]
-        if pdf.empty:
-            return
-        numbers = pd.Series(range(count + 1, count + 1 + len(pdf)), index=pdf.index, dtype="int64")
-        tags = numbers.map(lambda n: "keep" if n <= limit else ("warn" if n == limit + 1 else "drop"))
-        state.update((int(numbers.iloc[-1]), int(pdf["seq"].iloc[-1])))
-        day_end = pd.Timestamp(pdf["day_start"].iloc[0]).value // 1_000_000 + DAY_MS
-        state.setTimeoutTimestamp(day_end + grace_ms)
-        yield pd.DataFrame({"seq": pdf["seq"], "user_id": pdf["user_id"], "ad_id": pdf["ad_id"],
-                            "province": pdf["province"], "city": pdf["city"], "epoch_s": pdf["epoch_s"],
-                            "day": pdf["day"], "click_no": numbers, "tag": tags})
-
-    tagged = rows.groupBy("user_id", "ad_id", "day").applyInPandasWithState(
-        cap, TAG_SCHEMA, "count long, last_seq long", "append", GroupStateTimeout.EventTimeTimeout)
     root = sink.rstrip("/")
 
     def split(batch: DataFrame, batch_id: int) -> None:
@@ -107,21 +141,45 @@ def ad_click_cap_stream(clicks: DataFrame, sink: str, checkpoint: str, limit: in
         try:
             write_batch(batch.select("seq", "user_id", "ad_id", "day", "click_no", "tag"), f"{root}/tags", batch_id)
             write_batch(batch.where(F.col("tag") == "keep").drop("tag"), f"{root}/kept", batch_id)
-            warnings = batch.where(F.col("tag") == "warn").select(
-                "user_id", "ad_id", "day", F.timestamp_seconds("epoch_s").alias("ts"),
-                F.lit(f"click over{limit}times").alias("warning"))
-            write_batch(warnings, f"{root}/warnings", batch_id)
+            write_batch(_warnings(batch.where(F.col("tag") == "warn"), limit), f"{root}/warnings", batch_id)
         finally:
             batch.unpersist()
 
-    return start(tagged, checkpoint, "append", foreach_batch=split, trigger=trigger)
+    with keyed_state(clicks.sparkSession):
+        return start(_tagged_clicks(clicks, limit, tz, remember), checkpoint, "append", foreach_batch=split, trigger=trigger)
+
+
+def ad_clicks_by_province_stream(clicks: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",
+                                 slide: str = "5 minutes", limit: int = 100, tz: str = "+08:00", delay: str = "0 seconds",
+                                 remember: str = "30 days", trigger: dict | None = None) -> StreamingQuery:
+    """Clicks per province and sliding window after the daily cap, and the cap's warnings, from one query.
 
+    The cap's counters are a first stateful step, whose rows carry their time on to a second one, the window count.
+    Counts ``province, window_end, cnt`` go to ``sink/counts`` once a window has closed; warnings go to
+    ``sink/warnings`` when the clock has moved on by a ``slide`` at most. The cap refuses no click for lateness. A window stays open for one
+    ``size`` after its end, so that every click on time for it counts, whichever of its windows closes first.
+    """
+    size_ms, slide_ms, _ = window_geometry(size, slide)
+    last_end = F.timestamp_millis(floor_div(F.col("epoch_s") * 1000, slide_ms) * F.lit(slide_ms) + F.lit(size_ms))
+    passed = _tagged_clicks(clicks, limit, tz, remember, delay, last_end)
+    warned = F.when(F.col("tag") == "warn", F.struct("user_id", "ad_id", "day", "epoch_s"))
+    # A warning needs no count; the first of its windows to close brings it out.
+    first = F.col("window.end") <= F.col("last_end") + F.expr(f"INTERVAL {slide_ms / 1000} SECONDS")
+    counts = (passed.withColumn("warned", warned).withColumn("window", F.window("last_end", size, slide))
+              .where(F.col("warned").isNull() | first)
+              .withColumn("province", F.when(F.col("warned").isNull(), F.col("province")))
+              .groupBy("window", "province", "warned").agg(F.count(F.lit(1)).alias("cnt")))
+    root = sink.rstrip("/")
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            closed = batch.where(F.col("warned").isNull())
+            # The windows over the last end begin where the click's own windows end.
+            write_batch(closed.select("province", F.col("window.start").alias("window_end"), "cnt"), f"{root}/counts", batch_id)
+            write_batch(_warnings(batch.where(F.col("warned").isNotNull()).select("warned.*"), limit), f"{root}/warnings", batch_id)
+        finally:
+            batch.unpersist()
 
-def kept_clicks_by_province_stream(kept: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",
-                                   slide: str = "5 minutes", delay: str = "0 seconds",
-                                   trigger: dict | None = None) -> StreamingQuery:
-    """Kept clicks per province and sliding window, from the cap stream's kept clicks."""
-    timed = once_per_window(kept, F.timestamp_seconds("epoch_s"), size, slide, delay)
-    counts = (timed.groupBy("window", "province").agg(F.count(F.lit(1)).alias("cnt"))
-              .select("province", F.col("window.start").alias("window_end"), "cnt"))
-    return start(counts, checkpoint, "append", sink=sink, trigger=trigger)
+    with keyed_state(clicks.sparkSession):
+        return start(counts, checkpoint, "append", foreach_batch=split, trigger=trigger)
