@@ -1,239 +1,218 @@
 """Event-time sequence detectors over live feeds.
 
-Rows of a key are buffered in the state until the watermark passes them;
-then no earlier row can still arrive, so they are released in
-``(time, seq)`` order to the detector, which keeps only what a later match
-can need (the last few rows, an open burst, creates awaiting payment). An
-event-time timer brings the key back when the watermark moves even if no row
-of the key arrives. Rows later than the watermark are dropped by Spark.
+Rows may arrive out of order, so they wait in the state until the watermark has
+passed their time. They are appended to it in parts, one for each slice of time
+and micro-batch, and a timer at the end of the slice brings them back in
+``(time, seq)`` order. A part is written once, read once and removed, however
+many rows of its key are waiting. Detectors keep only what a later match can
+need: the last few rows, an open burst, or orders awaiting payment. Copies of a
+row fall into the same slice and count once. Rows later than the watermark are
+dropped by Spark.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
-from eventlens.streaming.sinks import start
+from eventlens.streaming.sinks import keyed_state, start
 
-ROW_STATE = ("pend_t array<long>, pend_seq array<long>, pend_f array<boolean>, "
-             "hist_t array<long>, hist_seq array<long>, hist_f array<boolean>, extra array<long>")
+PART = "t array<long>, seq array<long>, kind array<int>, note array<string>"
 MATCH_SCHEMA = ("user_id long, first_fail_ts timestamp, last_fail_ts timestamp, first_seq long, last_seq long, "
                 "warning string")
 BURST_SCHEMA = ("user_id long, first_fail_ts timestamp, first_seq long, last_fail_ts timestamp, fails long, "
                 "warning string")
+ORDER_SCHEMA = ("order_id long, create_seq long, create_ts timestamp, result string, pay_ts timestamp, "
+                "tx_id string")
+CREATE, PAY = 1, 2
+
+# Takes what was kept, the rows of the next slice as columns t, seq, kind and note, and the time up to which all rows
+# are known. Returns matches, what to keep, and until when (None: forget it, and wake no more).
+Detector = Callable[[list[int], pd.DataFrame, int], tuple[list[tuple], list[int], int | None]]
+
+
+def in_time_order(detect: Detector, schema: str, slice_s: int) -> StatefulProcessor:
+    """Hands each key's rows to ``detect`` slice by slice, once no earlier row can come."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    nothing = pd.DataFrame({"t": [], "seq": [], "kind": [], "note": []})
+
+    class InTimeOrder(StatefulProcessor):
+        def init(self, handle):
+            self.handle = handle
+            self.parts = handle.getMapState("parts", "slice long, no int", PART)
+            self.counts = handle.getMapState("counts", "slice long", "n int")
+            self.kept = handle.getValueState("kept", "numbers array<long>, until long")
+
+        def handleInputRows(self, key, rows, timerValues):
+            pdf = pd.concat(list(rows), ignore_index=True)
+            pdf["note"] = pdf["note"].astype(object).where(pdf["note"].notna(), None)
+            for number, part in pdf.groupby(pdf["t"] // slice_s):
+                at = (int(number),)
+                n = self.counts.getValue(at)[0] if self.counts.containsKey(at) else 0
+                if not n:
+                    self.handle.registerTimer((at[0] + 1) * slice_s * 1000)
+                self.parts.updateValue((at[0], n), tuple(part[c].tolist() for c in ("t", "seq", "kind", "note")))
+                self.counts.updateValue(at, (n + 1,))
+            return iter([])
+
+        def take(self, number: int) -> pd.DataFrame:
+            """The rows of a slice, which leave the state."""
+            parts = [(number, i) for i in range(self.counts.getValue((number,))[0])]
+            held = [dict(zip(("t", "seq", "kind", "note"), self.parts.getValue(part))) for part in parts]
+            for part in parts:
+                self.parts.removeKey(part)
+            self.counts.removeKey((number,))
+            rows = pd.concat([pd.DataFrame(part) for part in held])
+            return rows.drop_duplicates("seq").sort_values(["t", "seq"], ignore_index=True)
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+            # The clock may have jumped over many slices. All that are due are taken at once, and the timers of the
+            # later ones then find nothing to do.
+            now = timerValues.getCurrentWatermarkInMs() // 1000
+            due = sorted(number for number, in self.counts.keys() if (number + 1) * slice_s <= now)
+            kept = self.kept.get()
+            numbers, until = (list(kept[0]), kept[1]) if kept else ([], None)
+            found = []
+            while due or (until is not None and (until // slice_s + 1) * slice_s <= now):
+                wake = due[0] if until is None else min([until // slice_s, *due[:1]])
+                rows = self.take(due.pop(0)) if due[:1] == [wake] else nothing
+                matches, numbers, until = detect(numbers, rows, (wake + 1) * slice_s)
+                found.extend(matches)
+            if until is None:
+                self.kept.clear()
+            elif not kept or kept[1] != until or list(kept[0]) != numbers:
+                self.kept.update((numbers, until))
+                self.handle.registerTimer((until // slice_s + 1) * slice_s * 1000)
+            yield pd.DataFrame([(key[0], *match) for match in found], columns=names)
+
+        def close(self):
+            pass
+
+    return InTimeOrder()
+
+
+def find_runs(times: int, within_s: int, inclusive: bool, warning: str) -> Detector:
+    """``times`` failures in a row, the last less than ``within_s`` after the first (at most, if ``inclusive``)."""
+    def detect(kept, rows, clock):
+        old = np.array(kept, np.int64).reshape(-1, 3)
+        new = np.column_stack([rows["t"], rows["seq"], rows["kind"]]).astype(np.int64)
+        t, seq, fails = np.concatenate([old, new]).T
+        first = np.arange(len(t)) - (times - 1)
+        in_a_row = np.concatenate([[0], np.cumsum(fails)])
+        last = np.flatnonzero((first >= 0) & (np.arange(len(t)) >= len(old)))
+        span = t[last] - t[first[last]]
+        hit = last[(in_a_row[last + 1] - in_a_row[first[last]] == times) & (span < within_s + inclusive)]
+        found = [(pd.Timestamp(t[a], unit="s"), pd.Timestamp(t[b], unit="s"), int(seq[a]), int(seq[b]), warning) for a, b in zip(first[hit], hit, strict=True)]
+        # Only rows after the last success can begin a run, and only for so long.
+        rest = slice(max(len(t) - times + 1, np.flatnonzero(fails == 0)[-1] + 1 if (fails == 0).any() else 0), None)
+        if not len(t[rest]) or t[-1] + within_s < clock:
+            return found, [], None
+        return found, np.column_stack([t, seq, fails])[rest].ravel().tolist(), int(t[-1]) + within_s
+
+    return detect
+
+
+def find_bursts(within_s: int, min_fails: int) -> Detector:
+    """A first failure opens a burst, a success cancels it, and its deadline closes it."""
+    def detect(kept, rows, clock):
+        found, burst = [], kept  # deadline, first_t, first_seq, last_t, fails
+
+        def close():
+            if burst[4] >= min_fails:
+                found.append((pd.Timestamp(burst[1], unit="s"), burst[2], pd.Timestamp(burst[3], unit="s"), burst[4], f"login fail in {within_s}s for{burst[4]}times"))
+
+        for t, seq, fails in zip(rows["t"].tolist(), rows["seq"].tolist(), rows["kind"].tolist(), strict=True):
+            if burst and t > burst[0]:
+                close()
+                burst = []
+            if not fails:
+                burst = []
+            elif burst:
+                burst = [*burst[:3], t, burst[4] + 1]
+            else:
+                burst = [t + within_s, t, seq, t, 1]
+        if burst and burst[0] < clock:
+            close()
+            burst = []
+        return found, burst, burst[0] if burst else None
+
+    return detect
+
+
+def find_payments(within_s: int) -> Detector:
+    """Created orders are paid by the next payment less than ``within_s`` later, or time out."""
+    def detect(kept, rows, clock):
+        found, waiting = [], list(zip(kept[::2], kept[1::2], strict=True))
+
+        def time_out(now):
+            due = [o for o in waiting if o[0] + within_s <= now]
+            found.extend((seq, pd.Timestamp(t, unit="s"), "timeout", None, None) for t, seq in due)
+            return waiting[len(due):]
+
+        for t, seq, kind, tx in zip(*(rows[c].tolist() for c in ("t", "seq", "kind", "note")), strict=True):
+            waiting = time_out(t)
+            if kind == PAY:
+                found.extend((created, pd.Timestamp(at, unit="s"), "paid", pd.Timestamp(t, unit="s"), tx) for at, created in waiting)
+                waiting = []
+            else:
+                waiting.append((t, seq))
+        # Rows before the clock are all known, so a payment can come no earlier than now.
+        waiting = time_out(clock)
+        return found, [x for order in waiting for x in order], waiting[0][0] + within_s - 1 if waiting else None
 
+    return detect
 
-def _timed_logins(logins: DataFrame, delay: str) -> DataFrame:
-    return (logins.select("user_id", "seq", "epoch_s",
-                          F.coalesce(F.col("login_state") == "fail", F.lit(False)).alias("f"))
-            .withColumn("ts", F.timestamp_seconds("epoch_s")).withWatermark("ts", delay))
 
+def _start_detector(feed: DataFrame, key: str, kind: Column, note: Column, detect: Detector, schema: str, delay: str,
+                    slice_s: int, sink: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    rows = (feed.select(key, "seq", F.col("epoch_s").alias("t"), kind.cast("int").alias("kind"), note.cast("string").alias("note"),
+                        F.timestamp_seconds("epoch_s").alias("ts")).where(F.col("kind").isNotNull()).withWatermark("ts", delay))
+    found = rows.groupBy(key).transformWithStateInPandas(in_time_order(detect, schema, slice_s), schema, "Append", "EventTime")
+    with keyed_state(feed.sparkSession):
+        return start(found, checkpoint, "append", sink=sink, trigger=trigger)
 
-def _detector(step, hist_keep: int, within: int, names: list[str]):
-    """A ``applyInPandasWithState`` function around ``step(hist, row, extra) -> (matches, extra)``.
 
-    ``hist`` is the list of released rows ``(t, seq, f)`` kept so far (at
-    most ``hist_keep``), ``extra`` a list of longs the detector keeps, and
-    ``step(..., None, extra)`` is called once the watermark has passed the
-    detector's own deadline (``extra[0]`` when it sets one).
-    """
-    def run(key, chunks, state):
-        if state.exists:
-            pt, ps, pf, ht, hs, hf, extra = state.get
-            pending = list(zip(pt, ps, pf))
-            hist = list(zip(ht, hs, hf))
-            extra = list(extra)
-        else:
-            pending, hist, extra = [], [], []
-        seen = {s for _, s, _ in pending} | {s for _, s, _ in hist}
-        for pdf in chunks:
-            for t, s, f in zip(pdf["epoch_s"].to_numpy(), pdf["seq"].to_numpy(), pdf["f"].to_numpy()):
-                if int(s) not in seen:
-                    seen.add(int(s))
-                    pending.append((int(t), int(s), bool(f)))
-        wm_s = state.getCurrentWatermarkMs() // 1000 if state.getCurrentWatermarkMs() > 0 else None
-        pending.sort()
-        ready = [r for r in pending if wm_s is not None and r[0] <= wm_s]
-        pending = [r for r in pending if not (wm_s is not None and r[0] <= wm_s)]
-        out = []
-        for row in ready:
-            if extra and extra[0] and row[0] > extra[0]:
-                found, extra = step(hist, None, extra)
-                out.extend(found)
-            found, extra = step(hist, row, extra)
-            out.extend(found)
-            hist.append(row)
-            hist = hist[-hist_keep:]
-        if wm_s is not None and extra and extra[0] and wm_s > extra[0]:
-            found, extra = step(hist, None, extra)
-            out.extend(found)
-        if wm_s is not None:
-            hist = [r for r in hist if r[0] >= wm_s - within]
-        if not pending and not hist and not (extra and extra[0]):
-            if state.exists:
-                state.remove()
-        else:
-            state.update(([r[0] for r in pending], [r[1] for r in pending], [r[2] for r in pending],
-                          [r[0] for r in hist], [r[1] for r in hist], [r[2] for r in hist], extra))
-            wake = min([r[0] for r in pending] + ([extra[0] + 1] if extra and extra[0] else []) +
-                       [r[0] + within + 1 for r in hist])
-            floor = (wm_s or 0) + 1
-            state.setTimeoutTimestamp(max(wake, floor) * 1000)
-        yield pd.DataFrame([(key[0], *m) for m in out], columns=names)
-
-    return run
+def _login_detector(logins: DataFrame, detect: Detector, schema: str, delay: str, sink: str, checkpoint: str,
+                    trigger: dict | None) -> StreamingQuery:
+    fails = F.coalesce(F.col("login_state") == "fail", F.lit(False))
+    return _start_detector(logins, "user_id", fails, F.lit(None), detect, schema, delay, 1, sink, checkpoint, trigger)
 
 
 def login_fail_runs_stream(logins: DataFrame, sink: str, checkpoint: str, times: int = 3, within_s: int = 5,
                            delay: str = "3 seconds", warning: str | None = None,
                            trigger: dict | None = None) -> StreamingQuery:
     """Every ``times`` consecutive failures of a user spanning less than ``within_s``, in event-time order."""
-    warning = warning or f"login fail {times} times in {within_s}s"
-
-    def step(hist, row, extra):
-        if row is None:
-            return [], extra
-        last = hist[-(times - 1):] if times > 1 else []
-        if row[2] and len(last) == times - 1 and all(r[2] for r in last):
-            first = last[0] if last else row
-            if row[0] - first[0] < within_s:
-                return [(pd.Timestamp(first[0], unit="s"), pd.Timestamp(row[0], unit="s"), first[1], row[1],
-                         warning)], extra
-        return [], extra
-
-    return _start_detector(logins, step, times - 1, within_s, delay, MATCH_SCHEMA, sink, checkpoint, trigger,
-                           ["user_id", "first_fail_ts", "last_fail_ts", "first_seq", "last_seq", "warning"])
+    detect = find_runs(times, within_s, False, warning or f"login fail {times} times in {within_s}s")
+    return _login_detector(logins, detect, MATCH_SCHEMA, delay, sink, checkpoint, trigger)
 
 
 def login_fail_pairs_stream(logins: DataFrame, sink: str, checkpoint: str, within_s: int = 2,
                             delay: str = "3 seconds", trigger: dict | None = None) -> StreamingQuery:
     """A failure directly after another failure of the user, at most ``within_s`` apart, in event-time order."""
-    warning = f"login fail two times in {within_s}s"
-
-    def step(hist, row, extra):
-        if row is None or not hist:
-            return [], extra
-        prev = hist[-1]
-        if row[2] and prev[2] and row[0] - prev[0] <= within_s:
-            return [(pd.Timestamp(prev[0], unit="s"), pd.Timestamp(row[0], unit="s"), prev[1], row[1],
-                     warning)], extra
-        return [], extra
-
-    return _start_detector(logins, step, 1, within_s, delay, MATCH_SCHEMA, sink, checkpoint, trigger,
-                           ["user_id", "first_fail_ts", "last_fail_ts", "first_seq", "last_seq", "warning"])
+    detect = find_runs(2, within_s, True, f"login fail two times in {within_s}s")
+    return _login_detector(logins, detect, MATCH_SCHEMA, delay, sink, checkpoint, trigger)
 
 
 def login_fail_bursts_stream(logins: DataFrame, sink: str, checkpoint: str, within_s: int = 2, min_fails: int = 2,
                              delay: str = "3 seconds", trigger: dict | None = None) -> StreamingQuery:
     """A first failure opens a deadline ``within_s`` later that fires on the event-time clock.
 
-    A non-failure by the deadline cancels the burst; at the deadline
-    ``min_fails`` or more failures alert. ``extra`` holds the open burst:
-    ``deadline, first_t, first_seq, last_t, count``.
+    A non-failure by the deadline cancels the burst; at the deadline ``min_fails`` or more failures alert.
     """
-    def close(extra):
-        deadline, first_t, first_seq, last_t, count = extra
-        found = []
-        if count >= min_fails:
-            found.append((pd.Timestamp(first_t, unit="s"), first_seq, pd.Timestamp(last_t, unit="s"), count,
-                          f"login fail in {within_s}s for{count}times"))
-        return found, []
-
-    def step(hist, row, extra):
-        if row is None:
-            return close(extra) if extra else ([], [])
-        t, s, f = row
-        if extra:
-            if f:
-                return [], [extra[0], extra[1], extra[2], t, extra[4] + 1]
-            return [], []
-        if f:
-            return [], [t + within_s, t, s, t, 1]
-        return [], []
-
-    return _start_detector(logins, step, 1, within_s, delay, BURST_SCHEMA, sink, checkpoint, trigger,
-                           ["user_id", "first_fail_ts", "first_seq", "last_fail_ts", "fails", "warning"])
-
-
-def _start_detector(logins, step, keep, within_s, delay, schema, sink, checkpoint, trigger, names):
-    rows = _timed_logins(logins, delay)
-    found = rows.groupBy("user_id").applyInPandasWithState(
-        _detector(step, max(keep, 1), within_s, names), schema, ROW_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return start(found, checkpoint, "append", sink=sink, trigger=trigger)
-
-
-ORDER_SCHEMA = ("order_id long, create_seq long, create_ts timestamp, result string, pay_ts timestamp, "
-                "tx_id string")
-ORDER_STATE = "pend_t array<long>, pend_seq array<long>, pend_pay array<boolean>, pend_tx array<string>, " \
-              "open_t array<long>, open_seq array<long>"
+    return _login_detector(logins, find_bursts(within_s, min_fails), BURST_SCHEMA, delay, sink, checkpoint, trigger)
 
 
 def order_pay_status_stream(orders: DataFrame, sink: str, checkpoint: str, within_s: int = 900,
                             delay: str = "2 hours", trigger: dict | None = None) -> StreamingQuery:
     """``paid`` when a create's first later payment comes within ``within_s``, ``timeout`` when the clock passes it.
 
-    Per order, rows wait until the watermark passes them and are then taken in
-    ``(time, seq)`` order; open creates are the only other state, each
-    resolved by the next payment or by the event-time timer at its deadline.
     Rows later than ``delay`` are refused, so it covers the feed's usual disorder.
     """
-    rows = (orders.select("order_id", "seq", "epoch_s", "tx_id", (F.col("event_type") == "pay").alias("is_pay"),
-                          (F.col("event_type") == "create").alias("is_create"))
-            .where(F.col("is_pay") | F.col("is_create"))
-            .withColumn("ts", F.timestamp_seconds("epoch_s")).withWatermark("ts", delay))
-
-    def run(key, chunks, state):
-        if state.exists:
-            pt, ps, pp, ptx, ot, os_ = state.get
-            pending = list(zip(pt, ps, pp, ptx))
-            open_ = list(zip(ot, os_))
-        else:
-            pending, open_ = [], []
-        seen = {p[1] for p in pending}
-        for pdf in chunks:
-            for t, s, pay, tx in zip(pdf["epoch_s"].to_numpy(), pdf["seq"].to_numpy(), pdf["is_pay"].to_numpy(),
-                                     pdf["tx_id"].to_numpy()):
-                if int(s) not in seen:
-                    seen.add(int(s))
-                    pending.append((int(t), int(s), bool(pay), None if tx is None or tx != tx else str(tx)))
-        wm_ms = state.getCurrentWatermarkMs()
-        wm_s = wm_ms // 1000 if wm_ms > 0 else None
-        pending.sort(key=lambda r: (r[0], r[1]))
-        out = []
-        keep = []
-        for row in pending:
-            if wm_s is None or row[0] > wm_s:
-                keep.append(row)
-                continue
-            t, s, pay, tx = row
-            due = [o for o in open_ if o[0] + within_s <= t]
-            for o in due:
-                out.append((key[0], o[1], pd.Timestamp(o[0], unit="s"), "timeout", None, None))
-            open_ = [o for o in open_ if o[0] + within_s > t]
-            if pay:
-                for o in open_:
-                    out.append((key[0], o[1], pd.Timestamp(o[0], unit="s"), "paid", pd.Timestamp(t, unit="s"), tx))
-                open_ = []
-            else:
-                open_.append((t, s))
-        if wm_s is not None:
-            for o in [o for o in open_ if o[0] + within_s <= wm_s]:
-                out.append((key[0], o[1], pd.Timestamp(o[0], unit="s"), "timeout", None, None))
-            open_ = [o for o in open_ if o[0] + within_s > wm_s]
-        if not keep and not open_:
-            if state.exists:
-                state.remove()
-        else:
-            state.update(([r[0] for r in keep], [r[1] for r in keep], [r[2] for r in keep], [r[3] for r in keep],
-                          [o[0] for o in open_], [o[1] for o in open_]))
-            wake = min([r[0] for r in keep] + [o[0] + within_s for o in open_])
-            state.setTimeoutTimestamp(max(wake, (wm_s or 0) + 1) * 1000)
-        yield pd.DataFrame(out, columns=["order_id", "create_seq", "create_ts", "result", "pay_ts", "tx_id"])
-
-    labels = rows.groupBy("order_id").applyInPandasWithState(run, ORDER_SCHEMA, ORDER_STATE, "append",
-                                                             GroupStateTimeout.EventTimeTimeout)
-    return start(labels, checkpoint, "append", sink=sink, trigger=trigger)
+    kind = F.when(F.col("event_type") == "create", CREATE).when(F.col("event_type") == "pay", PAY)
+    return _start_detector(orders, "order_id", kind, F.col("tx_id"), find_payments(within_s), ORDER_SCHEMA, delay, 60,
+                           sink, checkpoint, trigger)

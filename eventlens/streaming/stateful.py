@@ -29,35 +29,27 @@ def login_fail_pairs_arrival_stream(logins: DataFrame, sink: str, checkpoint: st
                                     trigger: dict | None = None) -> StreamingQuery:
     """Failure pairs evaluated in arrival order: alerts ``user_id, first_fail_ts, last_fail_ts, first_seq, last_seq, warning``.
 
-    The state per user is only the last row when it was a failure (its
-    ``seq`` and time); any other row clears it. No row is dropped for
-    lateness, so no watermark is needed.
+    The state per user is the last row. No row is dropped for lateness, so no watermark is needed.
     """
     warning = f"login fail two times in {within_s}s"
     rows = logins.select("user_id", "seq", "epoch_s", F.coalesce(F.col("login_state") == "fail", F.lit(False))
                          .alias("is_fail"))
 
     def detect(key, chunks, state):
-        pdf = pd.concat(list(chunks), ignore_index=True).drop_duplicates("seq").sort_values("seq")
-        last = state.get if state.exists else None
-        out = []
-        for seq, t, fail in zip(pdf["seq"].to_numpy(), pdf["epoch_s"].to_numpy(), pdf["is_fail"].to_numpy()):
-            if last is not None and seq <= last[0]:
-                continue
-            if fail and last is not None and t - last[1] <= within_s:
-                out.append((key[0], pd.Timestamp(int(last[1]), unit="s"), pd.Timestamp(int(t), unit="s"),
-                            int(last[0]), int(seq), warning))
-            last = (int(seq), int(t)) if fail else None
-        if last is None:
-            if state.exists:
-                state.remove()
-        else:
-            state.update(last)
-        yield pd.DataFrame(out, columns=["user_id", "first_fail_ts", "last_fail_ts", "first_seq", "last_seq",
-                                         "warning"])
+        pdf = pd.concat(list(chunks)).drop_duplicates("seq").sort_values("seq")[["seq", "epoch_s", "is_fail"]]
+        if state.exists:
+            last = pd.DataFrame([state.get], columns=pdf.columns)
+            pdf = pd.concat([last, pdf[pdf["seq"] > last["seq"].iloc[0]]])
+        before = pdf.shift(1)
+        hit = pdf["is_fail"] & before["is_fail"].eq(True) & (pdf["epoch_s"] - before["epoch_s"] <= within_s)
+        state.update(tuple(x.item() if hasattr(x, "item") else x for x in pdf.iloc[-1]))
+        yield pd.DataFrame({
+            "user_id": key[0], "first_fail_ts": pd.to_datetime(before["epoch_s"][hit], unit="s"),
+            "last_fail_ts": pd.to_datetime(pdf["epoch_s"][hit], unit="s"), "first_seq": before["seq"][hit].astype("int64"),
+            "last_seq": pdf["seq"][hit], "warning": warning})
 
     alerts = rows.groupBy("user_id").applyInPandasWithState(
-        detect, PAIR_ALERT_SCHEMA, "last_seq long, last_t long", "append", GroupStateTimeout.NoTimeout)
+        detect, PAIR_ALERT_SCHEMA, "last_seq long, last_t long, last_fail boolean", "append", GroupStateTimeout.NoTimeout)
     return start(alerts, checkpoint, "append", sink=sink, trigger=trigger)
 
 
