@@ -2,26 +2,29 @@
 
 Each micro-batch is parsed and written into folders named by its batch id,
 one per output table, so a replayed batch overwrites its own files and a
-restart writes nothing twice. Readers take one row per ``seq``.
+restart writes nothing twice. A line that is delivered again in a later batch is
+known by its ``seq`` and left out, so the tables hold one row per ``seq``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.sources.lines import PARSERS, UNKNOWN_FEED, parse_access_log
 from eventlens.streaming.sinks import read_batches, start, write_batch
+from eventlens.streaming.tables import SeenRows
 
 
 def feed_lines_ingest_stream(lines: DataFrame, root: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Typed tables ``root/<feed>`` for the four feeds and ``root/quarantine`` for bad lines."""
     base = root.rstrip("/")
+    seen = SeenRows(f"{base}/_seen")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["seq"]).persist()
+        batch = seen.unseen(batch, batch_id).persist()
         held = [batch]
         try:
             bad = []
@@ -37,6 +40,7 @@ def feed_lines_ingest_stream(lines: DataFrame, root: str, checkpoint: str,
             for b in bad:
                 quarantine = quarantine.unionByName(b)
             write_batch(quarantine, f"{base}/quarantine", batch_id)
+            seen.add(batch, batch_id)
         finally:
             for table in held:
                 table.unpersist()
@@ -48,13 +52,15 @@ def access_log_ingest_stream(lines: DataFrame, root: str, checkpoint: str, tz: s
                              trigger: dict | None = None) -> StreamingQuery:
     """Typed requests to ``root/requests``, unreadable lines with their text to ``root/quarantine``."""
     base = root.rstrip("/")
+    seen = SeenRows(f"{base}/_seen")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_access_log(batch.dropDuplicates(["seq"]), tz=tz, keep_cols=("seq", "line")).persist()
+        parsed = parse_access_log(seen.unseen(batch, batch_id), tz=tz, keep_cols=("seq", "line")).persist()
         try:
             write_batch(parsed.where(F.col("error").isNull()).drop("line", "error"), f"{base}/requests", batch_id)
             write_batch(parsed.where(F.col("error").isNotNull()).select("seq", "line", "error"),
                         f"{base}/quarantine", batch_id)
+            seen.add(parsed, batch_id)
         finally:
             parsed.unpersist()
 
@@ -62,7 +68,5 @@ def access_log_ingest_stream(lines: DataFrame, root: str, checkpoint: str, tz: s
 
 
 def read_ingested(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """One row per ``seq`` of an ingested table, from its newest batch."""
-    rows = read_batches(spark, path, schema)
-    newest = Window.partitionBy("seq").orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch_id")
+    """The rows of an ingested table."""
+    return read_batches(spark, path, schema).drop("batch_id")

@@ -1,76 +1,90 @@
 """The live hot-pages job: ranking revisions and a late-row sink.
 
-Raw web-server lines are parsed as they arrive. GET requests for pages are
-counted per 10-minute window sliding by 5 seconds with a watermark of the
-delay plus the allowed lateness, so windows that have fired are revised by
-rows up to a minute late; rankings are re-emitted as they change. Rows too
-late for every window are found by a second query that applies the
-arrival-order watermark batch by batch, carrying the largest time seen so far.
+Raw web-server lines are parsed as they arrive. A page request counts in those
+of its 10-minute windows that still accept it: their end, and a minute of
+lateness, must lie after the watermark at its arrival. That watermark is the
+largest time among all readable rows that arrived earlier, less the delay; its
+maximum is carried from batch to batch. So rankings are those of the batch job,
+however the feed is cut into batches, and are written again as late rows revise
+them. Rows that every window refuses go to a sink of their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.time import parse_duration_ms
 from eventlens.operators.arrival import arrival_watermark
-from eventlens.operators.windows import window_geometry, window_index_range
+from eventlens.operators.ranking import top_n
+from eventlens.operators.windows import (EXPLODE_MAX_WINDOWS, floor_div, interval_counts, window_end_ts, window_geometry,
+                                         window_index_range)
 from eventlens.plans.traffic import PAGE_DELAY, PAGE_LATENESS, PAGE_SIZE, PAGE_SLIDE, PAGE_TOP_N, page_requests
 from eventlens.sources.lines import parse_access_log
-from eventlens.streaming.rankings import ranking_updates
-from eventlens.streaming.windows import once_per_window
 from eventlens.streaming.sinks import snapshot_versions, start, write_batch
+from eventlens.streaming.tables import PartTable, SeenRows
 
+RANKED = ["window_end", "rank", "url", "cnt"]
 
-def _requests(lines: DataFrame, tz: str) -> DataFrame:
-    return parse_access_log(lines.select("seq", "line"), tz=tz, on_error="drop").drop("error")
+
+def _newest_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    """The largest request time in all batches before this one."""
+    earlier = [v for v in snapshot_versions(spark, path) if v < batch_id]
+    return spark.read.parquet(f"{path}/v={max(earlier)}").first()["t_max"] if earlier else None
 
 
 def hot_pages_stream(lines: DataFrame, sink: str, checkpoint: str, size: str = PAGE_SIZE, slide: str = PAGE_SLIDE,
                      n: int = PAGE_TOP_N, delay: str = PAGE_DELAY, lateness: str = PAGE_LATENESS, tz: str = "UTC",
                      trigger: dict | None = None) -> StreamingQuery:
-    """Top-``n`` page rankings per window, revised as late rows arrive (``sink/rankings``)."""
-    hold = parse_duration_ms(delay) + parse_duration_ms(lateness)
-    req = _requests(lines, tz)
-    pages = once_per_window(req.where(page_requests(req)).select("seq", "url", "ts"), F.col("ts"), size, slide,
-                            f"{hold} milliseconds")
-    counts = (pages.groupBy("window", "url").agg(F.count(F.lit(1)).alias("cnt"))
-              .select(F.col("window.start").alias("window_end"), "url", "cnt"))
-    # A window can still change until the watermark is one size past its end.
-    retain = 2 * parse_duration_ms(size) + hold
-    return ranking_updates(counts, "url", n, sink, checkpoint, 2 * retain, trigger)
-
+    """Top-``n`` page rankings per window, revised as late rows arrive.
 
-def late_rows_stream(lines: DataFrame, sink: str, checkpoint: str, size: str = PAGE_SIZE, slide: str = PAGE_SLIDE,
-                     delay: str = PAGE_DELAY, lateness: str = PAGE_LATENESS, tz: str = "UTC",
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Page requests refused by every window they belong to, to ``sink/late``.
-
-    The watermark of a row is the largest time among readable rows that
-    arrived before it, less ``delay``: inside a micro-batch from the batch's
-    own rows, across batches from the carried maximum (``sink/_max``).
+    Each micro-batch writes the rankings that changed to ``sink/rankings`` (``rankings.latest_rankings`` gives the
+    current ones) and the requests refused by every window to ``sink/late``. What is kept between batches, per stretch
+    of one ``size``, is the number of requests by page and accepting windows, until the last of these windows refuses
+    all rows.
     """
-    size_ms, slide_ms, _ = window_geometry(size, slide)
+    size_ms, slide_ms, m = window_geometry(size, slide)
     delay_ms, lateness_ms = parse_duration_ms(delay), parse_duration_ms(lateness)
     root = sink.rstrip("/")
+    seen = SeenRows(f"{root}/_seen")
+    spans = PartTable(f"{root}/_spans", "url string, lo long, hi long, n long")
+    tops = PartTable(f"{root}/_top", "window_end timestamp, rank int, url string, cnt long")
+
+    def rank(held: DataFrame) -> DataFrame:
+        counts = interval_counts(held, ["url"], weight="n", method="explode" if m <= EXPLODE_MAX_WINDOWS else "sweep",
+                                 chunk=max(4 * m, 256), may_be_empty=False)
+        ranked = top_n(counts.withColumn("window_end", window_end_ts(F.col("idx"), slide_ms)), ["window_end"], "url", n)
+        return ranked.select(*RANKED, floor_div(F.col("idx"), m).alias("part"))
 
-    def mark_late(batch: DataFrame, batch_id: int) -> None:
+    def revise(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = [v for v in snapshot_versions(spark, f"{root}/_max") if v < batch_id]
-        carried = spark.read.parquet(f"{root}/_max/v={max(earlier)}").first()["t_max"] if earlier else None
-        req = _requests(batch, tz).dropDuplicates(["seq"]).withColumn("t_ms", F.unix_millis("ts")).persist()
+        new = seen.unseen(batch, batch_id).persist()
+        req = parse_access_log(new, tz=tz, on_error="drop").drop("error").withColumn("t_ms", F.unix_millis("ts"))
+        carried = _newest_before(spark, f"{root}/_max", batch_id)
+        before = F.greatest(F.col("wm_prev"), F.lit(carried).cast("long"))
+        lo, hi = window_index_range(F.col("t_ms"), size_ms, slide_ms, before - F.lit(delay_ms), lateness_ms)
+        marked = arrival_watermark(req, "t_ms")
+        pages = marked.where(page_requests(marked)).withColumns({"lo": lo, "hi": hi}).persist()
         try:
-            marked = arrival_watermark(req, "t_ms")
-            prev = F.col("wm_prev") if carried is None else F.greatest(F.col("wm_prev"), F.lit(carried))
-            lo, hi = window_index_range(F.col("t_ms"), size_ms, slide_ms, prev - F.lit(delay_ms), lateness_ms)
-            late = marked.where(page_requests(marked) & (lo > hi)).select("seq", "ip", "ident", "ts", "method", "url")
-            write_batch(late, f"{root}/late", batch_id)
-            top = req.agg(F.max("t_ms")).first()[0]
-            t_max = carried if top is None else (top if carried is None else max(top, carried))
-            spark.createDataFrame([(t_max,)], "t_max long").write.mode("overwrite").parquet(f"{root}/_max/v={batch_id}")
+            write_batch(pages.where("lo > hi").select("seq", "ip", "ident", "ts", "method", "url"), f"{root}/late", batch_id)
+            stretch = F.explode(F.sequence(floor_div(F.col("lo"), m), floor_div(F.col("hi"), m)))
+            cut = pages.where("lo <= hi").select("url", "lo", "hi", stretch.alias("part")).select(
+                "url", "part", F.greatest("lo", F.col("part") * m).alias("lo"), F.least("hi", F.col("part") * m + (m - 1)).alias("hi"))
+            # No row to come is accepted by the windows before this one.
+            first_open = None if carried is None else (carried - delay_ms + 1 - lateness_ms) // slide_ms // m
+            held, parts = spans.merge(cut.withColumn("n", F.lit(1).cast("long")), batch_id, lambda both: both.groupBy(
+                "part", "url", "lo", "hi").agg(F.sum("n").alias("n")), first_open)
+            if parts:
+                tops.replace(rank(held), batch_id, parts, first_open)
+            now = tops.read(spark, parts, batch_id + 1).select(*RANKED)
+            moved = now.exceptAll(tops.read(spark, parts, batch_id).select(*RANKED)).select("window_end").distinct()
+            write_batch(now.join(moved, "window_end").select(*RANKED), f"{root}/rankings", batch_id)
+            newest = max((t for t in (carried, req.agg(F.max("t_ms")).first()[0]) if t is not None), default=None)
+            spark.createDataFrame([(newest,)], "t_max long").write.mode("overwrite").parquet(f"{root}/_max/v={batch_id}")
+            seen.add(new, batch_id)
         finally:
-            req.unpersist()
+            pages.unpersist()
+            new.unpersist()
 
-    return start(lines.select("seq", "line"), checkpoint, "append", foreach_batch=mark_late, trigger=trigger)
+    return start(lines.select("seq", "line"), checkpoint, "append", foreach_batch=revise, trigger=trigger)

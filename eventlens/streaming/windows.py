@@ -16,10 +16,11 @@ from eventlens.functions.hashing import DEFAULT_BITS, DEFAULT_SEED, bloom_offset
 from eventlens.functions.time import parse_duration_ms
 from eventlens.operators.distinct import BITMAP_BITS
 from eventlens.operators.ranking import top_n
-from eventlens.operators.windows import floor_div, window_geometry
+from eventlens.operators.windows import floor_div, window_end_ts, window_geometry
 from eventlens.streaming.panes import sliding_counts_from_panes
 from eventlens.streaming.rankings import ranking_updates
 from eventlens.streaming.sinks import batch_writer, snapshot_trimmer, start, stream_sql, upsert_latest, write_batch
+from eventlens.streaming.tables import PartTable
 
 
 def once_per_window(df: DataFrame, ts: Column, size: str, slide: str | None = None,
@@ -191,37 +192,36 @@ def unique_visitors_bloom_stream(behavior: DataFrame, sink: str, checkpoint: str
     return start(cells, checkpoint, "update", foreach_batch=merge, trigger=trigger)
 
 
+def visitor_table(table: str) -> PartTable:
+    """The counts ``window_end, uv`` kept by :func:`unique_visitors_upsert`."""
+    return PartTable(f"{table.rstrip('/')}/hours", "window_end timestamp, uv long")
+
+
 def unique_visitors_upsert(behavior: DataFrame, table: str, checkpoint: str, size: str = "1 hour",
-                           bits: int = DEFAULT_BITS, seed: int = DEFAULT_SEED, delay: str = "1 day",
+                           bits: int = DEFAULT_BITS, seed: int = DEFAULT_SEED,
                            trigger: dict | None = None) -> StreamingQuery:
     """Keep ``table`` holding the latest bit-set visitor count per hour, merged in place.
 
-    The table is meant to hold the full count, so an hour's bitmaps stay open
-    for ``delay`` after it ends and rows late by less than that still count.
-
-    Each micro-batch upserts its changed (hour, bucket) cells, then upserts
-    the new totals of the touched hours into the table keyed by
-    ``window_end``. Both merges write snapshots named by the batch id, so a
-    replayed batch or a restart rewrites the same snapshot.
+    The bits of an hour's visitors are a part of their own in ``table/cells``. Each micro-batch adds its visitors to the
+    hours it touches and replaces their counts, so a page view counts however late it comes, and hours without news
+    are neither read nor written. See :func:`visitor_table` for reading.
     """
-    cells = _bitset_cells(behavior, size, delay, bits, seed)
-    cell_table = f"{table.rstrip('/')}/_cells"
-    hour_table = f"{table.rstrip('/')}/hours"
-
-    open_for = parse_duration_ms(size) + parse_duration_ms(delay)
-
-    trims = [snapshot_trimmer(cell_table), snapshot_trimmer(hour_table)]
+    size_ms = parse_duration_ms(size)
+    cells = PartTable(f"{table.rstrip('/')}/cells", "bucket long, bits binary")
+    counts = visitor_table(table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("window_end").distinct()
-        cells_now = _merged_cells(batch, batch_id, cell_table, touched, open_for)
-        totals = (cells_now.join(touched, "window_end").groupBy("window_end")
-                  .agg(F.sum("bits").cast("long").alias("uv")))
-        upsert_latest(totals, batch_id, ["window_end"], hour_table)
-        for trim in trims:
-            trim(batch.sparkSession, batch_id)
-
-    return start(cells, checkpoint, "update", foreach_batch=merge, trigger=trigger)
+        seen = batch.select(floor_div(F.col("epoch_s") * 1000, size_ms).alias("part"), bloom_offset("user_id", bits, seed).alias("_o"))
+        new = seen.groupBy("part", floor_div(F.col("_o"), BITMAP_BITS).alias("bucket")).agg(
+            F.bitmap_construct_agg(F.pmod("_o", F.lit(BITMAP_BITS))).alias("bits"))
+        now, _ = cells.merge(new, batch_id, lambda both: both.groupBy("part", "bucket").agg(F.bitmap_or_agg("bits").alias("bits")))
+        # A day of hours is a part of the small table of counts.
+        totals = now.groupBy("part").agg(F.sum(F.bitmap_count("bits")).alias("uv")).select(
+            floor_div(F.col("part"), 24).alias("part"), window_end_ts(F.col("part"), size_ms).alias("window_end"), "uv")
+        counts.upsert(totals, batch_id, ["window_end"])
+
+    views = behavior.where(F.col("behavior") == "pv").select("user_id", "epoch_s")
+    return start(views, checkpoint, "append", foreach_batch=merge, trigger=trigger)
 
 
 def hot_items_ranking_updates(behavior: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",
