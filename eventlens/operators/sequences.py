@@ -167,6 +167,40 @@ def latest_before(df: DataFrame, keys: Sequence[str], cond: Column, value: str,
     return found.select(*df.columns, F.col("_at.t").alias("last_t"), F.col("_at.v").alias(f"last_{value}"))
 
 
+def entered_at(df: DataFrame, keys: Sequence[str], index: str, steps: Column, most: int, block: int = 64) -> DataFrame:
+    """Add ``_entered``: the state in which each row is entered, a number from 0 to ``most``.
+
+    ``steps`` lists, for each state in which a row may be entered, the state it leaves to the next ``index``. The first
+    row of a key, and one whose predecessor is missing, is entered at 0. The steps of a block of indices are combined
+    into one list of steps, and so are those of a block of blocks, so no row looks at more than a block of either.
+    """
+    keys = list(keys)
+
+    def combined(lists: Column) -> Column:
+        return F.aggregate(lists, F.sequence(F.lit(0), F.lit(most)), lambda so_far, step: F.transform(
+            so_far, lambda state: F.get(step, state)))
+
+    def after(lists: str, state: Column) -> Column:
+        return F.aggregate(lists, state, lambda now, step: F.get(step, now))
+
+    order = Window.partitionBy(*keys).orderBy(index)
+    follows = F.coalesce(F.lag(index).over(order) == F.col(index) - 1, F.lit(False))
+    # A row without a predecessor leaves the same state however the rows before it end.
+    rows = df.withColumn("_steps", steps).withColumn("_follows", follows).withColumn("_step0", F.when(
+        F.col("_follows"), F.col("_steps")).otherwise(F.array_repeat(F.get("_steps", F.lit(0)), most + 1)))
+    for level in (1, 2):
+        rows = rows.withColumn(f"_block{level}", floor_div(F.col(index), block**level))
+        inside = Window.partitionBy(*keys, f"_block{level}").orderBy(index)
+        rows = rows.withColumn(f"_earlier{level}", F.collect_list(f"_step{level - 1}").over(
+            inside.rowsBetween(Window.unboundedPreceding, -1)))
+        # Only the last row of a block stands for the whole of it.
+        whole = combined(F.concat(f"_earlier{level}", F.array(f"_step{level - 1}")))
+        rows = rows.withColumn(f"_step{level}", F.when(F.lead(index).over(inside).isNull(), whole))
+    rows = rows.withColumn("_earlier3", F.collect_list("_step2").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    entered = after("_earlier1", after("_earlier2", after("_earlier3", F.lit(0))))
+    return rows.select(*df.columns, F.when(F.col("_follows"), entered).otherwise(0).alias("_entered"))
+
+
 def anchored_bursts(df: DataFrame, keys: Sequence[str], cond: Column, within: int, min_count: int,
                     t: str = "t", seq: str = "seq", bucket_width: int | None = None) -> DataFrame:
     """Bursts opened by a row meeting ``cond``: a deadline ``within`` later,
@@ -211,15 +245,14 @@ def anchored_bursts(df: DataFrame, keys: Sequence[str], cond: Column, within: in
         return x["opens"] & ~x["cancelled"] & (x["fails"] >= min_count)
 
     start = F.col("_bucket") * F.lit(width)
-    ends = F.transform(F.sequence(F.lit(0), F.lit(within)),
-                       lambda taken: F.aggregate("_seconds", start + taken, free_after))
+    # How far into the next bucket the last burst reaches, for every way this bucket may have begun.
+    reach = F.transform(F.sequence(F.lit(0), F.lit(within)), lambda taken: F.greatest(
+        F.lit(0), F.aggregate("_seconds", start + taken, free_after) - start - F.lit(width)).cast("int"))
     reaches_on = F.element_at("_seconds", -1)["t"] + F.lit(within) >= start + F.lit(width)
-    buckets = (buckets.where(F.size("_seconds") > 0)
-               .withColumn("_on", F.when(reaches_on, F.struct(start.alias("start"), ends.alias("ends"))))
+    buckets = (buckets.where(F.size("_seconds") > 0).withColumn("_on", F.when(reaches_on, reach))
                .where(F.exists("_seconds", alerts) | F.col("_on").isNotNull()))
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    free = F.aggregate(F.collect_list("_on").over(earlier), F.lit(-(1 << 62)), lambda free, bucket: F.get(
-        bucket["ends"], F.greatest(F.lit(0), free - bucket["start"]).cast("int")))
+    buckets = entered_at(buckets, keys, "_bucket", F.coalesce("_on", F.array_repeat(F.lit(0), within + 1)), within)
+    free = start + F.col("_entered")
     bursts = F.aggregate(
         "_seconds", F.struct(F.col("_free").alias("free"), F.slice("_seconds", 1, 0).alias("found")),
         lambda so_far, x: F.struct(

@@ -228,3 +228,19 @@ def test_bursts_across_buckets(spark, within):
     df = spark.createDataFrame(rows, "k long, t long, seq long, fail boolean")
     got = anchored_bursts(df, ["k"], F.col("fail"), within, 2, bucket_width=30)
     assert sorted(map(tuple, got.collect())) == bursts_one_by_one(rows, within, 2)
+
+
+def test_states_are_handed_on_through_blocks_of_blocks(spark):
+    """Made-up steps from state to state, with gaps, against following them one by one."""
+    import random
+
+    from eventlens.operators.sequences import entered_at
+    pick = random.Random(2)
+    rows = [(key, i, [pick.randint(0, 2) for _ in range(3)]) for key in range(3) for i in range(-40, 60) if pick.random() < 0.95]
+    want, state, last = [], 0, None
+    for key, i, steps in rows:
+        state = state if last == (key, i - 1) else 0
+        want.append((key, i, state))
+        state, last = steps[state], (key, i)
+    found = entered_at(spark.createDataFrame(rows, "k int, i long, steps array<int>"), ["k"], "i", F.col("steps"), 2, block=3)
+    assert sorted(map(tuple, found.select("k", "i", "_entered").collect())) == want
