@@ -167,38 +167,31 @@ def latest_before(df: DataFrame, keys: Sequence[str], cond: Column, value: str,
     return found.select(*df.columns, F.col("_at.t").alias("last_t"), F.col("_at.v").alias(f"last_{value}"))
 
 
-def entered_at(df: DataFrame, keys: Sequence[str], index: str, steps: Column, most: int, block: int = 64) -> DataFrame:
+def entered_at(df: DataFrame, keys: Sequence[str], index: str, steps: Column, most: int, block: int = 256) -> DataFrame:
     """Add ``_entered``: the state in which each row is entered, a number from 0 to ``most``.
 
     ``steps`` lists, for each state in which a row may be entered, the state it leaves to the next ``index``. The first
     row of a key, and one whose predecessor is missing, is entered at 0. The steps of a block of indices are combined
-    into one list of steps, and so are those of a block of blocks, so no row looks at more than a block of either.
+    into one list, so a row looks at the earlier rows of its block and at one list for each earlier block: never at
+    more than a block's number of either for ``block * block`` indices.
     """
     keys = list(keys)
-
-    def combined(lists: Column) -> Column:
-        return F.aggregate(lists, F.sequence(F.lit(0), F.lit(most)), lambda so_far, step: F.transform(
-            so_far, lambda state: F.get(step, state)))
-
-    def after(lists: str, state: Column) -> Column:
-        return F.aggregate(lists, state, lambda now, step: F.get(step, now))
-
-    order = Window.partitionBy(*keys).orderBy(index)
+    # Blocks follow one another as their rows do, so one sort serves all windows.
+    order = Window.partitionBy(*keys).orderBy("_block", index)
+    inside = Window.partitionBy(*keys, "_block").orderBy(index)
+    rows = df.withColumn("_block", floor_div(F.col(index), block)).withColumn("_steps", steps)
     follows = F.coalesce(F.lag(index).over(order) == F.col(index) - 1, F.lit(False))
+    ends = F.coalesce(F.lead("_block").over(order) != F.col("_block"), F.lit(True))
+    rows = rows.withColumns({"_follows": follows, "_ends": ends})
     # A row without a predecessor leaves the same state however the rows before it end.
-    rows = df.withColumn("_steps", steps).withColumn("_follows", follows).withColumn("_step0", F.when(
-        F.col("_follows"), F.col("_steps")).otherwise(F.array_repeat(F.get("_steps", F.lit(0)), most + 1)))
-    for level in (1, 2):
-        rows = rows.withColumn(f"_block{level}", floor_div(F.col(index), block**level))
-        inside = Window.partitionBy(*keys, f"_block{level}").orderBy(index)
-        rows = rows.withColumn(f"_earlier{level}", F.collect_list(f"_step{level - 1}").over(
-            inside.rowsBetween(Window.unboundedPreceding, -1)))
-        # Only the last row of a block stands for the whole of it.
-        whole = combined(F.concat(f"_earlier{level}", F.array(f"_step{level - 1}")))
-        rows = rows.withColumn(f"_step{level}", F.when(F.lead(index).over(inside).isNull(), whole))
-    rows = rows.withColumn("_earlier3", F.collect_list("_step2").over(order.rowsBetween(Window.unboundedPreceding, -1)))
-    entered = after("_earlier1", after("_earlier2", after("_earlier3", F.lit(0))))
-    return rows.select(*df.columns, F.when(F.col("_follows"), entered).otherwise(0).alias("_entered"))
+    rows = rows.withColumn("_step", F.when(F.col("_follows"), F.col("_steps")).otherwise(
+        F.array_repeat(F.get("_steps", F.lit(0)), most + 1)))
+    rows = rows.withColumn("_earlier", F.collect_list("_step").over(inside.rowsBetween(Window.unboundedPreceding, -1)))
+    whole = F.aggregate(F.concat("_earlier", F.array("_step")), F.sequence(F.lit(0), F.lit(most)),
+                        lambda so_far, step: F.transform(so_far, lambda state: F.get(step, state)))
+    blocks = F.collect_list(F.when(F.col("_ends"), whole)).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    entered = F.aggregate(F.concat(F.col("_blocks"), F.col("_earlier")), F.lit(0), lambda now, step: F.get(step, now))
+    return rows.withColumn("_blocks", blocks).select(*df.columns, F.when(F.col("_follows"), entered).otherwise(0).alias("_entered"))
 
 
 def anchored_bursts(df: DataFrame, keys: Sequence[str], cond: Column, within: int, min_count: int,

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.time import parse_duration_ms
 from eventlens.operators.windows import window_geometry
-from eventlens.streaming.sinks import snapshot_versions, start, write_batch
+from eventlens.streaming.sinks import snapshot_trimmer, snapshot_versions, start, write_batch
 
 
 def sliding_counts_from_panes(df: DataFrame, t_ms: F.Column, keys: Sequence[str], size: str, slide: str,
@@ -45,6 +45,7 @@ def sliding_counts_from_panes(df: DataFrame, t_ms: F.Column, keys: Sequence[str]
              .select(*keys, F.unix_millis(F.col("window.end")).alias("pane_end"), "c"))
     store = f"{sink.rstrip('/')}/_panes"
     out = f"{sink.rstrip('/')}/windows"
+    trim = snapshot_trimmer(store)
     label_cols = [F.lit(v).alias(k) for k, v in (labels or {}).items()]
 
     def roll_up(batch: DataFrame, batch_id: int) -> None:
@@ -72,5 +73,6 @@ def sliding_counts_from_panes(df: DataFrame, t_ms: F.Column, keys: Sequence[str]
         keep.write.mode("overwrite").parquet(f"{store}/v={batch_id}/panes")
         spark.createDataFrame([(frontier,)], "frontier long").write.mode("overwrite").parquet(
             f"{store}/v={batch_id}/frontier")
+        trim(spark, batch_id)
 
     return start(panes, checkpoint, "append", foreach_batch=roll_up, trigger=trigger)

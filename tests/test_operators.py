@@ -230,7 +230,7 @@ def test_bursts_across_buckets(spark, within):
     assert sorted(map(tuple, got.collect())) == bursts_one_by_one(rows, within, 2)
 
 
-def test_states_are_handed_on_through_blocks_of_blocks(spark):
+def test_states_are_handed_on_through_blocks(spark):
     """Made-up steps from state to state, with gaps, against following them one by one."""
     import random
 
