@@ -36,16 +36,17 @@ def _newest_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
 
 def hot_pages_stream(lines: DataFrame, sink: str, checkpoint: str, size: str = PAGE_SIZE, slide: str = PAGE_SLIDE,
                      n: int = PAGE_TOP_N, delay: str = PAGE_DELAY, lateness: str = PAGE_LATENESS, tz: str = "UTC",
-                     trigger: dict | None = None) -> StreamingQuery:
+                     stretch: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
     """Top-``n`` page rankings per window, revised as late rows arrive.
 
     Each micro-batch writes the rankings that changed to ``sink/rankings`` (``rankings.latest_rankings`` gives the
-    current ones) and the requests refused by every window to ``sink/late``. What is kept between batches, per stretch
-    of one ``size``, is the number of requests by page and accepting windows, until the last of these windows refuses
+    current ones) and the requests refused by every window to ``sink/late``. What is kept between batches, per
+    ``stretch`` of time, is the number of requests by page and accepting windows, until the last of these windows refuses
     all rows.
     """
     size_ms, slide_ms, m = window_geometry(size, slide)
     delay_ms, lateness_ms = parse_duration_ms(delay), parse_duration_ms(lateness)
+    per_part = parse_duration_ms(stretch) // slide_ms
     root = sink.rstrip("/")
     seen = SeenRows(f"{root}/_seen")
     spans = PartTable(f"{root}/_spans", "url string, lo long, hi long, n long")
@@ -55,7 +56,7 @@ def hot_pages_stream(lines: DataFrame, sink: str, checkpoint: str, size: str = P
         counts = interval_counts(held, ["url"], weight="n", method="explode" if m <= EXPLODE_MAX_WINDOWS else "sweep",
                                  chunk=max(4 * m, 256), may_be_empty=False)
         ranked = top_n(counts.withColumn("window_end", window_end_ts(F.col("idx"), slide_ms)), ["window_end"], "url", n)
-        return ranked.select(*RANKED, floor_div(F.col("idx"), m).alias("part"))
+        return ranked.select(*RANKED, floor_div(F.col("idx"), per_part).alias("part"))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -68,11 +69,12 @@ def hot_pages_stream(lines: DataFrame, sink: str, checkpoint: str, size: str = P
         pages = marked.where(page_requests(marked)).withColumns({"lo": lo, "hi": hi}).persist()
         try:
             write_batch(pages.where("lo > hi").select("seq", "ip", "ident", "ts", "method", "url"), f"{root}/late", batch_id)
-            stretch = F.explode(F.sequence(floor_div(F.col("lo"), m), floor_div(F.col("hi"), m)))
-            cut = pages.where("lo <= hi").select("url", "lo", "hi", stretch.alias("part")).select(
-                "url", "part", F.greatest("lo", F.col("part") * m).alias("lo"), F.least("hi", F.col("part") * m + (m - 1)).alias("hi"))
+            touched = F.explode(F.sequence(floor_div(F.col("lo"), per_part), floor_div(F.col("hi"), per_part)))
+            first = F.col("part") * per_part
+            cut = pages.where("lo <= hi").select("url", "lo", "hi", touched.alias("part")).select(
+                "url", "part", F.greatest("lo", first).alias("lo"), F.least("hi", first + (per_part - 1)).alias("hi"))
             # No row to come is accepted by the windows before this one.
-            first_open = None if carried is None else (carried - delay_ms + 1 - lateness_ms) // slide_ms // m
+            first_open = None if carried is None else (carried - delay_ms + 1 - lateness_ms) // slide_ms // per_part
             held, parts = spans.merge(cut.withColumn("n", F.lit(1).cast("long")), batch_id, lambda both: both.groupBy(
                 "part", "url", "lo", "hi").agg(F.sum("n").alias("n")), first_open)
             if parts:

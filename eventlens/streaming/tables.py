@@ -53,7 +53,8 @@ class PartTable:
         """Make ``rows`` the whole content of ``parts``; parts below ``forget_before`` leave the table."""
         spark = rows.sparkSession
         before = self._files(spark, batch_id)
-        rows.write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/data/written={batch_id}")
+        # One file for a part, unless it is large.
+        rows.hint("rebalance", F.col("part")).write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/data/written={batch_id}")
         now = {p: v for p, v in before.items() if forget_before is None or p >= forget_before} | dict.fromkeys(parts, batch_id)
         spark.createDataFrame(sorted(now.items()), "part long, v long").coalesce(1).write.mode("overwrite").parquet(
             f"{self.path}/files/v={batch_id}")
