@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eventlens.plans import ads, ingest, items, logins, marketing, orders, traffic, visits
+from eventlens.plans import ads, ingest, items, logins, marketing, orders, reports, traffic, visits
 
 BATCH_JOBS = {
     "hot_items": items.run_hot_items,
@@ -20,6 +20,10 @@ BATCH_JOBS = {
     "user_sessions": visits.run_user_sessions,
     "ad_conversions": visits.run_ad_conversions,
     "purchase_value_hourly": visits.run_purchase_value,
+    "shop_daily_report": reports.run_shop_daily_report,
+    "next_items": reports.run_next_items,
+    "channel_acquisition": reports.run_channel_acquisition,
+    "user_retention_daily": reports.run_user_retention_daily,
     "page_views": traffic.run_page_views,
     "unique_visitors": traffic.run_unique_visitors,
     "unique_visitors_approx": traffic.run_unique_visitors_approx,
@@ -47,6 +51,7 @@ BATCH_JOBS = {
     "login_fail_runs": logins.run_login_fail_runs,
     "login_fail_three_stage": logins.run_login_fail_three_stage,
     "login_fail_runs_by_ip": logins.run_login_fail_runs_by_ip,
+    "login_takeovers": logins.run_login_takeovers,
     "order_pay_status": orders.run_order_pay_status,
     "order_pay_status_as_of": orders.run_order_pay_status_as_of,
     "order_pay_status_hourly": orders.run_order_pay_status_hourly,

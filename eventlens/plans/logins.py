@@ -7,11 +7,13 @@ are taken per user in event-time order ``(epoch_s, seq)`` unless stated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import parse_duration_ms
-from eventlens.operators.sequences import adjacent_pairs, anchored_bursts, consecutive, match_sequence
+from eventlens.operators.positions import positions
+from eventlens.operators.sequences import adjacent_pairs, anchored_bursts, consecutive, match_sequence, time_buckets
+from eventlens.operators.windows import floor_div
 from eventlens.plans.common import write_table
 from eventlens.sources.tables import distinct_events, read_feed
 
@@ -94,6 +96,32 @@ def login_fail_bursts(events: DataFrame, within: str | int = PAIR_WITHIN, min_fa
         F.format_string(f"login fail in {secs}s for%dtimes", F.col("fails")).alias("warning"))
 
 
+def login_takeovers(events: DataFrame, min_fails: int = 3, within: str | int = PAIR_WITHIN) -> DataFrame:
+    """Successes that end a series of ``min_fails`` failures or more: accounts whose password was probably guessed.
+
+    In a series each row follows the one before it by ``within`` at most, the success included; anything but a failure
+    ends it. Columns ``user_id, success_seq, success_ts, ip, first_fail_ts, fails``. Rows are numbered and linked
+    per stretch of time; per user only the beginnings of series and their successes are put in order.
+    """
+    secs = _seconds(within)
+    rows = positions(_logins(events, "ip"), ["user_id"], ["t", "seq"], floor_div(F.col("t"), 3600))
+    before = Window.partitionBy("user_id", "_bucket").orderBy("t", "seq")
+    fails = _is_fail()
+    linked = F.coalesce(F.lag(fails).over(before) & (F.col("t") - F.lag("t").over(before) <= secs), F.lit(False))
+    ends = time_buckets(rows, "t", secs).withColumn("_linked", linked).where("_home").withColumns({
+        "_begins": fails & ~F.col("_linked"), "_taken": F.col("login_state").eqNullSafe("success") & F.col("_linked")})
+    begun = F.last(F.when(F.col("_begins"), F.struct("t", "pos")), ignorenulls=True).over(
+        Window.partitionBy("user_id").orderBy("pos"))
+    found = ends.where("_begins or _taken").withColumn("_first", begun).withColumn("fails", F.col("pos") - F.col("_first.pos"))
+    return found.where(F.col("_taken") & (F.col("fails") >= min_fails)).select(
+        "user_id", F.col("seq").alias("success_seq"), F.timestamp_seconds("t").alias("success_ts"), "ip",
+        F.timestamp_seconds("_first.t").alias("first_fail_ts"), "fails")
+
+
+def run_login_takeovers(spark: SparkSession, data_dir: str, output: str | None = None):
+    return write_table(login_takeovers(read_feed(spark, data_dir, "login_events")), output)
+
+
 def run_login_fail_pairs(spark: SparkSession, data_dir: str, output: str | None = None):
     return write_table(login_fail_pairs(read_feed(spark, data_dir, "login_events")), output)
 
