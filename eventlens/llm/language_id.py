@@ -36,6 +36,21 @@ def _letters() -> np.ndarray:
                     np.uint64)
 
 
+def _is_letter(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which characters are letters, marks left aside, and which beyond 16 bits are neither."""
+    beyond = np.unique(flat[flat >= 2**BITS - 1])
+    kinds = np.array([unicodedata.category(chr(c))[0] for c in beyond], "U1")
+    letter = _letter_table()[np.minimum(flat, 2**BITS - 1)]
+    if len(beyond):
+        letter |= np.isin(flat, beyond[kinds == "L"])
+    return letter, np.isin(flat, beyond[(kinds != "L") & (kinds != "M")])
+
+
+@lru_cache(maxsize=1)
+def _letter_table() -> np.ndarray:
+    return np.array([unicodedata.category(chr(i))[0] == "L" for i in range(2**BITS - 1)] + [False])
+
+
 def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each letter or gap: its text and the key of it and the three before; then whether a text has letters.
 
@@ -46,7 +61,9 @@ def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     flat = np.frombuffer("".join(start + part for _, part in parts).encode("utf-32-le", "surrogatepass"), np.uint32)
     sizes = np.array([len(part) + ORDER - 1 for _, part in parts], np.int64)
     doc = np.repeat(np.array([i for i, _ in parts], np.int64), sizes)
-    code = _letters()[np.minimum(flat, 2**BITS - 1)]
+    letter, other = _is_letter(flat)
+    has_letter = np.bincount(doc[letter], minlength=len(texts)) > 0
+    code = np.where(other, np.uint64(SPACE), _letters()[np.minimum(flat, 2**BITS - 1)])
     begins = (np.cumsum(sizes) - sizes)[:, None] + np.arange(ORDER - 1)
     code[begins.ravel()] = 0
     keep = np.ones(len(code), bool)
@@ -56,7 +73,6 @@ def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for back in range(1, ORDER):
         key[back:] |= code[:-back] << np.uint64(BITS * back)
     real = code > 0
-    has_letter = np.bincount(doc[code > SPACE], minlength=len(texts)) > 0
     return doc[real], key[real], has_letter
 
 

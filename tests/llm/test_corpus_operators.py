@@ -308,3 +308,8 @@ def test_character_model_sums_to_one():
     history = np.uint64(0x0020_0061_0062 << 16)
     p = np.exp2(model.log_probabilities(history | letters))[:, 0].sum()
     assert math.isclose(p, 1)
+
+
+def test_only_letters_make_a_language():
+    texts = ["\U0001F600 \U0001F680", "\u0301\u0302", "12 ?!", "", "\U00020000", "é", "a\U0001F600", "\U000E0100"]
+    assert language_id.grams(texts)[2].tolist() == [False, False, False, False, True, True, True, False]
