@@ -1,7 +1,7 @@
 """Toxic text by compression distance.
 
 Two zstandard dictionaries are made from a bounded sample of labelled texts:
-one of common ordinary words, one of words that recur in toxic texts but not in
+one of ordinary words, one of words that are much likelier in toxic texts than in
 ordinary ones. Each word of a text is a window. It is followed by its mirror
 image, so that even a short word is long enough to be found in a dictionary as
 a whole. The share of bytes that the toxic dictionary saves over the ordinary
@@ -11,7 +11,7 @@ length give its score, calibrated on the sample.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +26,7 @@ from eventlens.llm.samples import labelled_sample
 
 MARKS = ".,;:!?#$%&*|()\"'"
 MOST_WORDS = 500
+LIKELIER, LEAST_SHARE = 50, 0.02
 MADE = ("score", "predicted")
 
 
@@ -86,21 +87,23 @@ class Model:
 
 
 def dictionary_words(toxic: list[str], ordinary: list[str]) -> tuple[list[str], list[str]]:
-    """The commonest ordinary words, and words of toxic texts that no ordinary one holds.
+    """Ordinary words, and words that are much likelier in toxic texts than in ordinary ones.
 
-    Of the latter, those at least a quarter as common as the commonest are taken. A word counts once for each
-    different word before it, and once in a text, so copies of a text add nothing.
+    The latter stand in ``LEAST_SHARE`` of the toxic texts and in a share of them ``LIKELIER`` times that of the
+    ordinary texts, both counted with half a text added. The ordinary dictionary takes the commonest other words and
+    those that the toxic dictionary alone would compress well, so that parts of words don't count as toxic.
     """
-    usual = Counter(word for text in ordinary for word in set(words_of(text)))
-    before = defaultdict(set)
-    for text in toxic:
-        words = words_of(text)
-        for word, last in dict(zip(reversed(words), reversed(["", *words[:-1]]))).items():
-            if len(word) > 2 and word not in usual:
-                before[word].add(last)
-    counts = Counter({word: len(x) for word, x in before.items()})
-    least = max(2, max(counts.values(), default=0) / 4)
-    return [w for w, _ in usual.most_common(MOST_WORDS)], [w for w, n in counts.most_common(MOST_WORDS) if n >= least]
+    usual, bad = (Counter(w for text in texts for w in set(words_of(text)) if len(w) > 2) for texts in (ordinary, toxic))
+
+    def ratio(word: str) -> float:
+        return (bad[word] + 0.5) / (len(toxic) + 1) * (len(ordinary) + 1) / (usual[word] + 0.5)
+
+    chosen = {w for w, n in bad.items() if n >= max(2, LEAST_SHARE * len(toxic)) and ratio(w) >= LIKELIER}
+    found = sorted(chosen, key=lambda w: (-bad[w], w))
+    common = [w for w, _ in usual.most_common(MOST_WORDS) if w not in chosen]
+    distance, known = Distance(common, found), {*common, *found}
+    alike = Counter({w: n for w, n in usual.items() if w not in known and distance.gain(w) > 0.1})
+    return common + [w for w, _ in alike.most_common(4 * MOST_WORDS)], found
 
 
 def fit(toxic: list[str], ordinary: list[str], toxic_share: float) -> Model:

@@ -313,3 +313,15 @@ def test_character_model_sums_to_one():
 def test_only_letters_make_a_language():
     texts = ["\U0001F600 \U0001F680", "\u0301\u0302", "12 ?!", "", "\U00020000", "é", "a\U0001F600", "\U000E0100"]
     assert language_id.grams(texts)[2].tolist() == [False, False, False, False, True, True, True, False]
+
+
+def test_insults_of_unequal_frequency_are_learnt():
+    """Made-up insults, one ten times as common as another, which a few ordinary texts hold too."""
+    pick = random.Random(6)
+    names = ["zorgling", "quibnark", "flumpard"]
+    toxic = [f"{prose(i)} {pick.choices(names, [10, 3, 1])[0]} {prose(1000 + i, 20)}" for i in range(400)]
+    ordinary = [prose(2000 + i) + (f" {pick.choice(names)}" if i % 400 == 0 else "") for i in range(1600)]
+    model = toxicity.fit(toxic[:300], ordinary[:1200], 0.2)
+    assert set(names) <= set(model.toxic)
+    scores = model.score(toxicity.Distance(model.ordinary, model.toxic).features(toxic[300:] + ordinary[1200:]))
+    assert np.mean(scores[:100] >= 0.3) > 0.95 and np.mean(scores[100:] >= 0.3) < 0.02
