@@ -4,18 +4,23 @@ Equal texts are joined first, so a text takes part once, however often it is
 copied. The five-word shingles of a text, numbered by their occurrence, are
 hashed several times. Each time the lowest two are kept *in text order*, which
 makes equal sketches likely for texts that few edits turn into one another.
-Within a group of equal sketches each text is compared with one hub, and the
-same within the finer groups that also share their next sketch. Texts unlike
-their hub, which may share just a passage with it, are compared with new hubs
-from among themselves, twice as many each time, until none is left. So pairs
-grow in proportion to texts, but for groups of texts that are all unlike. An alignment in a band around the diagonal
-confirms each pair, however long. Classes are the connected components.
+
+Within a group of equal sketches each text is compared with one hub only. A
+text unlike the hub may share just a passage with it, as thousands of other
+strangers do. It is sketched anew without the shingles that it shares with the
+hub, and groups form again among such texts: strangers part there, while true
+copies meet by what else they have in common. So the
+pairs compared grow in proportion to the texts, whatever they share. An
+alignment in a band around the diagonal confirms each pair, however long.
+Classes are the connected components.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +28,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.blocks import packed, pieces_of, saved, unpacked
+from eventlens.llm.blocks import pack, packed, parts, pieces_of, saved, unpack, unpacked
 
-SHINGLE, SKETCHES, SIMILAR = 5, 12, 0.8
+SHINGLE, SKETCHES, SIMILAR = 5, 32, 0.8
+# A text this close to its hub has no neighbours worth a search of its own.
+CLOSE = 0.9
+WORDS_AT_ONCE = 1_000_000
 ROWS = 4096
 ODD = np.uint64(0x9E3779B97F4A7C15)
 TOP = np.uint64(2**64 - 1)
@@ -37,27 +45,28 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word of all texts in a row, and each text's number of words."""
+def word_codes(texts: list[str]) -> list[np.ndarray]:
+    """Each text's lower-case words as 16-bit codes."""
     known: defaultdict[str, int] = defaultdict()
     known.default_factory = known.__len__
-    codes = [np.fromiter(map(known.__getitem__, text.lower().split()), np.int64) for text in texts]
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w.encode("utf-8", "replace")) for w in known), np.uint64, len(known))
-    return hashes[np.concatenate([np.zeros(0, np.int64), *codes])], np.fromiter(map(len, codes), np.int64, len(codes))
+    places = [np.fromiter(map(known.__getitem__, text.lower().split()), np.int64) for text in texts]
+    codes = np.fromiter((xxhash.xxh3_64_intdigest(w.encode("utf-8", "replace")) >> 48 for w in known), np.uint16, len(known))
+    return [codes[p] for p in places]
+
 
+def shingles(codes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed shingles of all texts in a row, each with its occurrence number, and the text that each belongs to.
 
-def sketch(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Each text's words as 16-bit codes; its sketches, a row per text; and which texts have words."""
-    words, sizes = _words(texts)
-    ends = np.cumsum(sizes)
-    codes = np.split((words >> np.uint64(48)).astype(np.uint16), ends[:-1])
+    A text of fewer words than a shingle has is one shingle.
+    """
+    sizes = np.fromiter(map(len, codes), np.int64, len(codes))
+    words = _mixed(np.concatenate([np.zeros(0, np.uint16), *codes]).astype(np.uint64) * ODD + np.uint64(1))
+    text = np.repeat(np.arange(len(codes)), sizes)
+    left = np.cumsum(sizes)[text] - np.arange(len(words))  # words from here to the text's end
     keys = np.zeros(len(words), np.uint64)
-    text = np.repeat(np.arange(len(texts)), sizes)
-    left = ends[text] - np.arange(len(words))  # words from here to the text's end
     for k in range(SHINGLE):
         inside = np.flatnonzero(left > k)
         keys[inside] = keys[inside] * ODD + words[inside + k]
-    # A text of fewer words is one shingle.
     whole = (left >= SHINGLE) | (left == sizes[text])
     keys, text = keys[whole], text[whole]
     keys ^= _mixed(text.astype(np.uint64))  # for the numbering only: apart by text
@@ -65,11 +74,14 @@ def sketch(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     run = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
     number = np.empty(len(keys), np.uint64)
     number[order] = np.arange(len(keys)) - np.repeat(run, np.diff(np.append(run, len(keys))))
-    keys = _mixed((keys ^ _mixed(text.astype(np.uint64))) + number * np.uint64(0xD6E8FEB86659FD93))
-    has = np.flatnonzero(sizes)
-    begin = np.searchsorted(text, has)
+    return _mixed((keys ^ _mixed(text.astype(np.uint64))) + number * np.uint64(0xD6E8FEB86659FD93)), text
+
+
+def sketch(keys: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+    """The sketches of ``n`` texts, a row for each, from their :func:`shingles`; zeros for a text without any."""
+    has, begin = np.unique(text, return_index=True)
     count = np.diff(np.append(begin, len(text)))
-    out = np.zeros((len(texts), SKETCHES), np.uint64)
+    out = np.zeros((n, SKETCHES), np.uint64)
     for k in range(SKETCHES if len(has) else 0):
         hashed = _mixed(keys + np.uint64((k + 1) * 0xA24BAED4963EE407 % 2**64))
         low = np.minimum.reduceat(hashed, begin)
@@ -81,7 +93,27 @@ def sketch(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         second = at[np.searchsorted(at, begin)]
         a, b = np.where(first < second, low, next_low), np.where(first < second, next_low, low)
         out[has, k] = _mixed(a * ODD + b + np.uint64(k))
-    return codes, out, sizes > 0
+    return out
+
+
+def sketch_apart(codes: list[np.ndarray], hubs: list[np.ndarray], names: np.ndarray, hub_of: np.ndarray,
+                 left: list[np.ndarray | None]) -> list[tuple[np.ndarray | None, np.ndarray]]:
+    """For each text, which of its shingles are left without those of its hub, and the sketches of these.
+
+    ``left`` tells which shingles earlier hubs have left (``None``: all). If a text has nothing that its hub lacks, it
+    keeps what it had, and its only sketch is the hub's name.
+    """
+    keys, text = shingles(codes)
+    hub_keys, hub = shingles(hubs)
+    apart = _mixed(names)
+    own = ~np.isin(keys ^ apart[hub_of[text]], hub_keys ^ apart[hub])
+    ends = np.searchsorted(text, np.arange(len(codes) + 1))
+    for i, before in enumerate(left):
+        if before is not None:
+            own[ends[i]:ends[i + 1]] &= before
+    sketches = sketch(keys[own], text[own], len(codes))
+    return [(own[a:b], row) if own[a:b].any() else (before, names[h:h + 1])
+            for a, b, row, before, h in zip(ends, ends[1:], sketches, left, hub_of)]
 
 
 def edits(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
@@ -137,53 +169,77 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILAR) -> float:
     return 0.0 if found is None else 1 - found / n
 
 
-def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``a, b``: pairs of text fingerprints found similar, enough of them to connect each class."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in pieces_of(whole, 8_000_000)):
-            codes, sketches, has_words = sketch(batch.column("text").to_pylist())
-            ends = np.arange(len(codes) + 1, dtype=np.int32) * SKETCHES
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (part for whole in batches for part in pieces_of(whole, 8_000_000)):
+        codes = word_codes(batch.column("text").to_pylist())
+        sketches = sketch(*shingles(codes), len(codes))
+        ends = np.arange(len(codes) + 1, dtype=np.int32) * SKETCHES
+        words = np.fromiter(map(len, codes), np.int32, len(codes))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("print"), packed(codes), pa.ListArray.from_arrays(ends, sketches.view(np.int64).ravel()),
+             pa.array(words)], ["print", "codes", "sketches", "words"]).filter(pa.array(words > 0))
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether each text is like its hub, and unless it is close to it, its sketches without the hub's shingles."""
+    for whole in batches:
+        size = np.cumsum(whole.column("words").to_numpy() + whole.column("hub_words").to_numpy().astype(np.int64))
+        for rows in parts(np.unique(size // WORDS_AT_ONCE, return_index=True)[1], whole.num_rows):
+            batch = whole.slice(rows.start, rows.stop - rows.start)
+            names, first, hub_of = np.unique(batch.column("hub").to_numpy(), return_index=True, return_inverse=True)
+            codes = unpacked(batch.column("codes"), np.uint16)
+            hubs = unpacked(batch.column("hub_codes").take(pa.array(first)), np.uint16)
+            alike = np.array([similarity(x, hubs[h]) for x, h in zip(codes, hub_of)])
+            on = np.flatnonzero(alike < CLOSE)
+            before = [None if x is None else unpack(x, np.bool_) for x in batch.column("left").take(pa.array(on)).to_pylist()]
+            left, sketches = [None] * len(codes), [[]] * len(codes)
+            for i, (own, found) in zip(on, sketch_apart([codes[i] for i in on], hubs, names.view(np.uint64), hub_of[on], before)):
+                left[i], sketches[i] = None if own is None else pack(own), found.view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("print"), packed(codes), pa.ListArray.from_arrays(ends, sketches.view(np.int64).ravel()),
-                 pa.array(list(map(len, codes)), pa.int32())],
-                ["print", "codes", "sketches", "words"]).filter(pa.array(has_words))
+                [*(batch.column(c) for c in ("print", "hub", "words", "path")), pa.array(alike >= SIMILAR),
+                 pa.array(left, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
+                ["print", "hub", "words", "path", "alike", "left", "sketches"])
 
+
+def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``a, b``: pairs of text fingerprints found similar, enough of them to connect each class."""
     prints = docs.select(fingerprint(text).alias("print"), F.coalesce(text, F.lit("")).alias("text"))
-    texts = saved(prints.mapInArrow(read, "print long, codes binary, sketches array<long>, words int").dropDuplicates(
+    texts = saved(prints.mapInArrow(_read, "print long, codes binary, sketches array<long>, words int").dropDuplicates(
         ["print"]), "sketches")
-    at = texts.select("print", "words", "sketches", F.posexplode("sketches").alias("k", "sketch"))
-    following = F.element_at("sketches", F.pmod(F.col("k") + 1, F.lit(SKETCHES)) + 1)
-    members = at.select("print", "words", F.explode(F.array(F.col("sketch"), F.xxhash64("sketch", following))).alias("group"))
     codes = texts.select("print", "codes")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = unpacked(batch.column("codes"), np.uint16), unpacked(batch.column("hub_codes"), np.uint16)
-            alike = pa.array([similarity(x, y) >= SIMILAR for x, y in zip(a, b)], pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), alike], ["a", "b", "alike"])
+    def grouped(rows: DataFrame, path: Column, left: Column) -> DataFrame:
+        """A row for each sketch. ``path`` stands for the hubs a text has left, ``left`` for its shingles without theirs."""
+        rows = rows.select("print", "words", path.alias("path"), left.alias("left"), F.posexplode("sketches").alias("k", "sketch"))
+        return rows.select("print", "words", "path", "left", F.xxhash64("k", "sketch").alias("group"),
+                           F.lit(False).alias("banded"))
 
-    known, hubs_each = docs.sparkSession.createDataFrame([], "a long, b long, alike boolean"), 1
+    members, found = grouped(texts, F.lit(0).cast("long"), F.lit(None).cast("binary")), []
     while True:
-        shared = members.groupBy("group").agg(F.min("print").alias("low"), F.max("print").alias("high")).where("low < high")
-        members = saved(members.join(shared.select("group"), "group"), "members")
-        if members.isEmpty():
-            return known.where("alike").select("a", "b")
-        # Another choice of hubs each time; a group has at most ``hubs_each``.
-        slot = F.pmod(F.xxhash64("print", F.lit(hubs_each)), F.lit(hubs_each))
-        hubs = saved(members.groupBy("group", slot.alias("slot")).agg(F.min(F.struct("print", "words")).alias("hub")).select(
-            "group", F.col("hub.print").alias("hub"), F.col("hub.words").alias("hub_words")), "hubs")
+        hubs = members.groupBy("group").agg(F.min("print").alias("hub"), F.max("print").alias("last")).where(
+            "hub < last").drop("last").join(texts.select(F.col("print").alias("hub"), F.col("words").alias("hub_words")), "hub")
         # Texts whose lengths differ by more than the edits allowed can't be similar.
         near = F.abs(F.col("words") - F.col("hub_words")) <= (1 - SIMILAR) * F.greatest("words", "hub_words") + 1e-9
-        met = members.join(hubs, "group").where(near & (F.col("print") != F.col("hub"))).select(
-            "group", "print", F.least("print", "hub").alias("a"), F.greatest("print", "hub").alias("b"))
-        pairs = met.select("a", "b").distinct().join(known, ["a", "b"], "left_anti")
-        both = saved(pairs, "pairs").join(codes.toDF("a", "codes"), "a").join(codes.toDF("b", "hub_codes"), "b")
-        compared = saved(both.select("a", "b", "codes", "hub_codes").mapInArrow(compare, "a long, b long, alike boolean"),
-                         "compared")
-        known = known.union(compared)
-        done = met.join(known.where("alike"), ["a", "b"]).select("group", "print").union(hubs.select("group", "hub"))
-        members = members.join(done, ["group", "print"], "left_anti")
-        hubs_each *= 2
+        met = members.join(hubs, "group").where("print != hub").withColumn(
+            "regroup", F.when(~near & ~F.col("banded"), F.col("group")))
+        met = saved(met.drop("group", "banded").dropDuplicates(["print", "hub", "path", "regroup"]), "met")
+        if met.isEmpty():
+            pairs = [c.where("alike").select(F.col("print").alias("a"), F.col("hub").alias("b")) for c in found]
+            return reduce(DataFrame.union, pairs, docs.sparkSession.createDataFrame([], "a long, b long"))
+        both = met.where("regroup is null").join(codes, "print").join(codes.toDF("hub", "hub_codes"), "hub")
+        compared = saved(both.select("print", "hub", "words", "hub_words", "path", "left", "codes", "hub_codes").mapInArrow(
+            _compare, "print long, hub long, words int, path long, alike boolean, left binary, sketches array<long>"), "compared")
+        found.append(compared)
+        # Texts too long or short for their hub group again by length. Of two overlapping rows of length bands, one
+        # holds any two texts that can be similar.
+        band = F.log("words") / (-2 * math.log(SIMILAR))
+        bands = F.explode(F.array(F.floor(band) * 2, F.floor(band + 0.5) * 2 + 1))
+        by_length = met.where("regroup is not null").select("print", "words", "path", "left", "regroup", bands.alias("band")).select(
+            "print", "words", "path", "left", F.xxhash64("regroup", "band").alias("group"), F.lit(True).alias("banded"))
+        following = grouped(compared, F.xxhash64("path", "hub"), F.col("left")).union(by_length)
+        if len(found) > 1:  # those alone in their group wait for texts that need more hubs to get there
+            following = following.union(members.join(hubs, "group", "left_anti").select(following.columns))
+        members = saved(following, "members")
 
 
 def fingerprint(text: str) -> Column:

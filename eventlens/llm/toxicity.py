@@ -113,7 +113,9 @@ def fit(toxic: list[str], ordinary: list[str], toxic_share: float) -> Model:
     y = np.repeat([1.0, 0.0], [len(toxic), len(ordinary)])
     # Each class counts by its share of all labelled texts.
     weigh = np.where(y == 1, toxic_share / max(len(toxic), 1), (1 - toxic_share) / max(len(ordinary), 1))
-    w, ease = np.zeros(5), 1e-3 * np.eye(5)
+    # The first weight is left free, or the length would take its part and empty texts look toxic. The length's own weight
+    # is held small unless many texts support it, so that it doesn't decide on texts longer than those of the sample.
+    w, ease = np.zeros(5), np.diag([1e-6, 1e-3, 1e-3, 1e-3, 3e-2])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         w += np.linalg.solve((x * (weigh * p * (1 - p))[:, None]).T @ x + ease, x.T @ (weigh * (y - p)) - ease @ w)

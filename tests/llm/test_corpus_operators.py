@@ -191,7 +191,8 @@ def test_near_duplicates_are_found_among_strangers_with_a_common_passage(spark):
     for i in range(60):
         words = f"{passage} {prose(600 + i, 75)}".split()
         texts += [" ".join(words), " ".join("new" if k % 10 == 0 else word for k, word in enumerate(words))]
-    codes, sketches, _ = near_duplicates.sketch(texts)
+    codes = near_duplicates.word_codes(texts)
+    sketches = near_duplicates.sketch(*near_duplicates.shingles(codes), len(codes))
     meet = [i for i in range(0, 120, 2) if (sketches[i] == sketches[i + 1]).any()]
     assert len(meet) > 50 and near_duplicates.similarity(codes[0], codes[1]) and not near_duplicates.similarity(codes[0], codes[2])
     frame = spark.createDataFrame([(i, text, 0, "") for i, text in enumerate(texts)], SCHEMA)
@@ -199,6 +200,38 @@ def test_near_duplicates_are_found_among_strangers_with_a_common_passage(spark):
     assert [i for i in meet if found[i] != found[i + 1]] == []
 
 
+def test_strangers_with_a_common_passage_are_compared_in_proportion_to_their_number(spark, monkeypatch):
+    compared, kept = [], near_duplicates.saved
+
+    def saved(frame, purpose):
+        out = kept(frame, purpose)
+        compared.append(out.count() if purpose == "compared" else 0)
+        return out
+
+    monkeypatch.setattr(near_duplicates, "saved", saved)
+    passage, pairs = prose(500, 150), []
+    for n in (100, 400):
+        compared.clear()
+        made = [(i, f"{passage} {prose(700 + i, 90)}", 0, "") for i in range(n)]
+        assert near_duplicates.classes(spark.createDataFrame(made, SCHEMA)).where("class_size = 1").count() == n
+        pairs.append(sum(compared))
+    assert pairs[1] < 8 * pairs[0] and pairs[1] < 24 * 400
+
+
+def test_copies_with_edits_are_found_as_all_pairs_find_them(spark):
+    pick, texts = random.Random(5), []
+    for i in range(50):
+        words = prose(2000 + i, 200).split()
+        texts += [" ".join(words)] + [" ".join(f"new{pick.random()}" if pick.random() < share else w for w in words)
+                                      for share in (0.03, 0.06)]
+    codes = near_duplicates.word_codes(texts)
+    links = [(i, j) for i in range(len(texts)) for j in range(i) if near_duplicates.similarity(codes[i], codes[j])]
+    frame = spark.createDataFrame([(i, text, 0, "") for i, text in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.class_id for r in near_duplicates.classes(frame).collect()}
+    assert len(links) >= 140 and sum(found[i] == found[j] for i, j in links) >= 0.95 * len(links)
+    assert all(found[i] // 3 == i // 3 for i in found)
+
+
 def test_benchmark_passages_equal_brute_force(spark, docs, empty):
     item = "The Quick brown fox, jumps over a lazy dog; while Élan waits for rain"
     bench = spark.createDataFrame([(1, item), (2, "short one"), (3, None), (4, "..."), (1, item)], "item_id long, text string")
