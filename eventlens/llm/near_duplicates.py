@@ -5,14 +5,16 @@ copied. The five-word shingles of a text, numbered by their occurrence, are
 hashed several times. Each time the lowest two are kept *in text order*, which
 makes equal sketches likely for texts that few edits turn into one another.
 
-Within a group of equal sketches each text is compared with one hub only. A
-text unlike the hub may share just a passage with it, as thousands of other
-strangers do. It is sketched anew without the shingles that it shares with the
-hub, and groups form again among such texts: strangers part there, while true
-copies meet by what else they have in common. So the
-pairs compared grow in proportion to the texts, whatever they share. An
-alignment in a band around the diagonal confirms each pair, however long.
-Classes are the connected components.
+Within a group of equal sketches each text is compared with one hub only: first
+with the hub that most of its groups name, then with those of its other hubs
+that are not yet known to be in its class. So a large class costs about one
+comparison for each text. A text unlike its hub may share just a passage with
+it, as thousands of other strangers do. It is sketched anew without the shingles
+that it shares with the hub, and groups form again among such texts: strangers
+part there, while true copies meet by what else they have in common. A text is
+always one row, so the work of each step grows in proportion to the texts,
+whatever they share. An alignment in a band around the diagonal confirms each
+pair, however long. Classes are the connected components.
 """
 
 from __future__ import annotations
@@ -20,7 +22,6 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from pyspark.sql import functions as F
 from eventlens.llm.blocks import pack, packed, parts, pieces_of, saved, unpack, unpacked
 
 SHINGLE, SKETCHES, SIMILAR = 5, 32, 0.8
+# So many sketches of what a text has left without its hub's shingles hold one shingle. Little may be left of a copy.
+SINGLE = 12
 # A text this close to its hub has no neighbours worth a search of its own.
 CLOSE = 0.9
 WORDS_AT_ONCE = 1_000_000
@@ -77,8 +80,11 @@ def shingles(codes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return _mixed((keys ^ _mixed(text.astype(np.uint64))) + number * np.uint64(0xD6E8FEB86659FD93)), text
 
 
-def sketch(keys: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
-    """The sketches of ``n`` texts, a row for each, from their :func:`shingles`; zeros for a text without any."""
+def sketch(keys: np.ndarray, text: np.ndarray, n: int, single: int = 0) -> np.ndarray:
+    """The sketches of ``n`` texts, a row for each, from their :func:`shingles`; zeros for a text without any.
+
+    The last ``single`` of them hold only the lowest shingle, so that texts meet more easily.
+    """
     has, begin = np.unique(text, return_index=True)
     count = np.diff(np.append(begin, len(text)))
     out = np.zeros((n, SKETCHES), np.uint64)
@@ -87,6 +93,9 @@ def sketch(keys: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
         low = np.minimum.reduceat(hashed, begin)
         at = np.flatnonzero(hashed == np.repeat(low, count))
         first = at[np.searchsorted(at, begin)]
+        if k >= SKETCHES - single:
+            out[has, k] = _mixed(low * ODD + np.uint64(k))
+            continue
         hashed[first] = TOP
         next_low = np.minimum.reduceat(hashed, begin)
         at = np.flatnonzero(hashed == np.repeat(next_low, count))
@@ -111,7 +120,7 @@ def sketch_apart(codes: list[np.ndarray], hubs: list[np.ndarray], names: np.ndar
     for i, before in enumerate(left):
         if before is not None:
             own[ends[i]:ends[i + 1]] &= before
-    sketches = sketch(keys[own], text[own], len(codes))
+    sketches = sketch(keys[own], text[own], len(codes), SINGLE)
     return [(own[a:b], row) if own[a:b].any() else (before, names[h:h + 1])
             for a, b, row, before, h in zip(ends, ends[1:], sketches, left, hub_of)]
 
@@ -181,7 +190,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whether each text is like its hub, and unless it is close to it, its sketches without the hub's shingles."""
+    """How each text is like its hub, and if it is its first and not close, its sketches without the hub's shingles."""
     for whole in batches:
         size = np.cumsum(whole.column("words").to_numpy() + whole.column("hub_words").to_numpy().astype(np.int64))
         for rows in parts(np.unique(size // WORDS_AT_ONCE, return_index=True)[1], whole.num_rows):
@@ -190,15 +199,32 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codes = unpacked(batch.column("codes"), np.uint16)
             hubs = unpacked(batch.column("hub_codes").take(pa.array(first)), np.uint16)
             alike = np.array([similarity(x, hubs[h]) for x, h in zip(codes, hub_of)])
-            on = np.flatnonzero(alike < CLOSE)
+            on = np.flatnonzero((alike < CLOSE) & batch.column("first").to_numpy(zero_copy_only=False))
             before = [None if x is None else unpack(x, np.bool_) for x in batch.column("left").take(pa.array(on)).to_pylist()]
             left, sketches = [None] * len(codes), [[]] * len(codes)
             for i, (own, found) in zip(on, sketch_apart([codes[i] for i in on], hubs, names.view(np.uint64), hub_of[on], before)):
                 left[i], sketches[i] = None if own is None else pack(own), found.view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("print", "hub", "words", "path")), pa.array(alike >= SIMILAR),
+                [*(batch.column(c) for c in ("print", "hub", "words")), pa.array(alike >= SIMILAR), pa.array(alike >= CLOSE),
                  pa.array(left, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
-                ["print", "hub", "words", "path", "alike", "left", "sketches"])
+                ["print", "hub", "words", "alike", "close", "left", "sketches"])
+
+
+def _meetings(texts: DataFrame) -> DataFrame:
+    """``print, hub, first``: the hubs that each text meets, and whether it is the one that most of its groups name.
+
+    A group holds texts of about one length with an equal sketch; its hub is the text with the lowest fingerprint. Of
+    two overlapping rows of length bands, one holds any two texts that can be similar.
+    """
+    band = F.log("words") / (-2 * math.log(SIMILAR))
+    bands = F.array(F.floor(band) * 2, F.floor(band + 0.5) * 2 + 1)
+    members = texts.select("print", bands.alias("bands"), F.posexplode("sketches").alias("k", "sketch")).select(
+        "print", F.explode(F.transform("bands", lambda b: F.xxhash64("k", "sketch", b))).alias("group"))
+    hubs = members.groupBy("group").agg(F.min("print").alias("hub"), F.max("print").alias("last")).where("hub < last").drop("last")
+    met = members.join(hubs, "group").where("print != hub").groupBy("print", "hub").count()
+    most = met.groupBy("print").agg(F.max(F.struct("count", "hub")).alias("most"), F.collect_list("hub").alias("hubs"))
+    return most.select("print", F.explode("hubs").alias("hub"), F.col("most.hub").alias("most")).select(
+        "print", "hub", (F.col("hub") == F.col("most")).alias("first"))
 
 
 def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -206,40 +232,43 @@ def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     prints = docs.select(fingerprint(text).alias("print"), F.coalesce(text, F.lit("")).alias("text"))
     texts = saved(prints.mapInArrow(_read, "print long, codes binary, sketches array<long>, words int").dropDuplicates(
         ["print"]), "sketches")
-    codes = texts.select("print", "codes")
-
-    def grouped(rows: DataFrame, path: Column, left: Column) -> DataFrame:
-        """A row for each sketch. ``path`` stands for the hubs a text has left, ``left`` for its shingles without theirs."""
-        rows = rows.select("print", "words", path.alias("path"), left.alias("left"), F.posexplode("sketches").alias("k", "sketch"))
-        return rows.select("print", "words", "path", "left", F.xxhash64("k", "sketch").alias("group"),
-                           F.lit(False).alias("banded"))
-
-    members, found = grouped(texts, F.lit(0).cast("long"), F.lit(None).cast("binary")), []
+    codes = texts.select("print", "codes", "words")
+
+    def compared(met: DataFrame, left: DataFrame) -> DataFrame:
+        # Few texts are left to compare in the end, so only theirs are moved. ``met`` is a table, whose size Spark knows.
+        own = codes.join(met, "print", "left_semi")
+        hubs = codes.toDF("hub", "hub_codes", "hub_words").join(met, "hub", "left_semi")
+        both = met.join(left, "print").join(own, "print").join(hubs, "hub")
+        return saved(both.select("print", "hub", "words", "hub_words", "first", "left", "codes", "hub_codes").mapInArrow(
+            _compare, "print long, hub long, words int, alike boolean, close boolean, left binary, sketches array<long>"), "compared")
+
+    def links(found: DataFrame) -> DataFrame:
+        return found.where("alike").select(F.col("print").alias("a"), F.col("hub").alias("b"))
+
+    # ``left`` stands for the shingles that a text has left without those of its hubs.
+    active = texts.select("print", "words", F.lit(None).cast("binary").alias("left"), "sketches")
+    met = saved(_meetings(active), "met")
+    first = compared(met.where("first"), active.select("print", "left"))
+    label = components(links(first))
+    others = met.where("!first").join(label.toDF("print", "class"), "print", "left").join(
+        label.toDF("hub", "hub_class"), "hub", "left").where(
+        F.coalesce("class", "print") != F.coalesce("hub_class", "hub")).select("print", "hub", "first")
+    rest = compared(saved(others, "met"), active.select("print", "left"))
+    pairs = links(first).union(links(rest))
+    columns = ["print", "words", "left", "sketches"]
+    active = first.where("!close").join(rest.where("close").select("print").distinct(), "print", "left_anti").select(*columns)
     while True:
-        hubs = members.groupBy("group").agg(F.min("print").alias("hub"), F.max("print").alias("last")).where(
-            "hub < last").drop("last").join(texts.select(F.col("print").alias("hub"), F.col("words").alias("hub_words")), "hub")
-        # Texts whose lengths differ by more than the edits allowed can't be similar.
-        near = F.abs(F.col("words") - F.col("hub_words")) <= (1 - SIMILAR) * F.greatest("words", "hub_words") + 1e-9
-        met = members.join(hubs, "group").where("print != hub").withColumn(
-            "regroup", F.when(~near & ~F.col("banded"), F.col("group")))
-        met = saved(met.drop("group", "banded").dropDuplicates(["print", "hub", "path", "regroup"]), "met")
+        active = saved(active, "left")
+        met = saved(_meetings(active).where("first"), "met")
         if met.isEmpty():
-            pairs = [c.where("alike").select(F.col("print").alias("a"), F.col("hub").alias("b")) for c in found]
-            return reduce(DataFrame.union, pairs, docs.sparkSession.createDataFrame([], "a long, b long"))
-        both = met.where("regroup is null").join(codes, "print").join(codes.toDF("hub", "hub_codes"), "hub")
-        compared = saved(both.select("print", "hub", "words", "hub_words", "path", "left", "codes", "hub_codes").mapInArrow(
-            _compare, "print long, hub long, words int, path long, alike boolean, left binary, sketches array<long>"), "compared")
-        found.append(compared)
-        # Texts too long or short for their hub group again by length. Of two overlapping rows of length bands, one
-        # holds any two texts that can be similar.
-        band = F.log("words") / (-2 * math.log(SIMILAR))
-        bands = F.explode(F.array(F.floor(band) * 2, F.floor(band + 0.5) * 2 + 1))
-        by_length = met.where("regroup is not null").select("print", "words", "path", "left", "regroup", bands.alias("band")).select(
-            "print", "words", "path", "left", F.xxhash64("regroup", "band").alias("group"), F.lit(True).alias("banded"))
-        following = grouped(compared, F.xxhash64("path", "hub"), F.col("left")).union(by_length)
-        if len(found) > 1:  # those alone in their group wait for texts that need more hubs to get there
-            following = following.union(members.join(hubs, "group", "left_anti").select(following.columns))
-        members = saved(following, "members")
+            return pairs
+        found = compared(met, active.select("print", "left"))
+        pairs = pairs.union(links(found))
+        # A text that nothing of its own is left of, for the second time, has met all it can.
+        on = found.where("!close").join(active.where("size(sketches) = 1").select("print", F.lit(True).alias("covered")), "print", "left")
+        on = on.where("size(sketches) > 1 or covered is null").select(*columns)
+        # Those alone in their groups wait for texts that need more hubs to get there.
+        active = on.union(active.join(found.select("print"), "print", "left_anti").select(*columns))
 
 
 def fingerprint(text: str) -> Column:

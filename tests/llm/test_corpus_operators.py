@@ -218,6 +218,21 @@ def test_strangers_with_a_common_passage_are_compared_in_proportion_to_their_num
     assert pairs[1] < 8 * pairs[0] and pairs[1] < 24 * 400
 
 
+def test_a_large_class_takes_about_one_comparison_for_each_text(spark, monkeypatch):
+    rows, kept = Counter(), near_duplicates.saved
+
+    def saved(frame, purpose):
+        out = kept(frame, purpose)
+        rows[purpose] += out.count()
+        return out
+
+    monkeypatch.setattr(near_duplicates, "saved", saved)
+    pick, words, n = random.Random(6), prose(900, 200).split(), 300
+    made = [(i, " ".join(f"new{pick.random()}" if pick.random() < 0.04 else w for w in words), 0, "") for i in range(n)]
+    assert near_duplicates.classes(spark.createDataFrame(made, SCHEMA)).where(f"class_size = {n}").count() == n
+    assert rows["compared"] < 3 * n
+
+
 def test_copies_with_edits_are_found_as_all_pairs_find_them(spark):
     pick, texts = random.Random(5), []
     for i in range(50):
