@@ -64,13 +64,14 @@ def kinds(rows: DataFrame) -> str:
 
 
 def name_blocks(rows: DataFrame) -> DataFrame:
-    """``rows`` with the name of each row's block."""
+    """``rows`` with the name of each row's block, and its place in it as ``row``."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, batch in numbered(batches):
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(batch.num_rows, block))],
-                                             [*batch.schema.names, "block"])
+            n = batch.num_rows
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(n, block)), pa.array(np.arange(n))],
+                                             [*batch.schema.names, "block", "row"])
 
-    return rows.mapInArrow(name, f"{kinds(rows)}, block long")
+    return rows.mapInArrow(name, f"{kinds(rows)}, block long, row long")
 
 
 def pack(values: np.ndarray) -> bytes:

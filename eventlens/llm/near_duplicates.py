@@ -26,10 +26,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.blocks import pack, packed, parts, pieces_of, saved, unpack, unpacked
+from eventlens.llm.blocks import name_blocks, pack, packed, parts, pieces_of, saved, unpack, unpacked, with_doc
+from eventlens.operators.windows import floor_div
 
 SHINGLE, SKETCHES, SIMILAR = 5, 32, 0.8
 # So many sketches of what a text has left without its hub's shingles hold one shingle. Little may be left of a copy.
@@ -214,14 +215,17 @@ def _meetings(texts: DataFrame) -> DataFrame:
     """``print, hub, first``: the hubs that each text meets, and whether it is the one that most of its groups name.
 
     A group holds texts of about one length with an equal sketch; its hub is the text with the lowest fingerprint. Of
-    two overlapping rows of length bands, one holds any two texts that can be similar.
+    two overlapping rows of length bands, one holds any two texts that can be similar. Most sketches belong to one text
+    only. They are moved once, to find that out, and no further.
     """
     band = F.log("words") / (-2 * math.log(SIMILAR))
     bands = F.array(F.floor(band) * 2, F.floor(band + 0.5) * 2 + 1)
-    members = texts.select("print", bands.alias("bands"), F.posexplode("sketches").alias("k", "sketch")).select(
-        "print", F.explode(F.transform("bands", lambda b: F.xxhash64("k", "sketch", b))).alias("group"))
-    hubs = members.groupBy("group").agg(F.min("print").alias("hub"), F.max("print").alias("last")).where("hub < last").drop("last")
-    met = members.join(hubs, "group").where("print != hub").groupBy("print", "hub").count()
+    members = texts.select("print", "words", F.posexplode("sketches").alias("k", "sketch")).select(
+        "print", "words", F.xxhash64("k", "sketch").alias("sketch"))
+    alike, group = Window.partitionBy("sketch"), Window.partitionBy("sketch", "band")
+    shared = members.withColumns({"low": F.min("print").over(alike), "high": F.max("print").over(alike)}).where("low < high")
+    grouped = shared.select("print", "sketch", F.explode(bands).alias("band")).withColumn("hub", F.min("print").over(group))
+    met = grouped.where("print != hub").groupBy("print", "hub").count()
     most = met.groupBy("print").agg(F.max(F.struct("count", "hub")).alias("most"), F.collect_list("hub").alias("hubs"))
     return most.select("print", F.explode("hubs").alias("hub"), F.col("most.hub").alias("most")).select(
         "print", "hub", (F.col("hub") == F.col("most")).alias("first"))
@@ -292,6 +296,11 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def _labels(docs: DataFrame, text: str) -> DataFrame:
+    """``print, label``: the class of each text that is not named after itself."""
+    return components(similar_texts(docs, text)).where("label != node").toDF("print", "label")
+
+
 def classes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with the class of near duplicates that each row belongs to.
 
@@ -300,32 +309,40 @@ def classes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Data
     texts are equal. Rows without an id are first only in a class that has no ids. Of rows that repeat the id and the
     class, all are first; :func:`first_of_each` keeps one of them.
     """
-    return _classes(docs, text, doc_id).drop("__class", "__firsts")
-
-
-def _classes(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     docs = docs.drop(*MADE)
-    labels = components(similar_texts(docs, text)).where("label != node")
+    labels = _labels(docs, text).toDF("__print", "__label")
     named = docs.withColumn("__print", fingerprint(text))
     label = F.coalesce("__label", "__print").alias("__class")
-    labels = labels.select(F.col("node").alias("__print"), F.col("label").alias("__label"))
     sizes = named.select(F.col(doc_id).alias("id"), "__print").groupBy("id", "__print").count().join(
         labels, "__print", "left").groupBy("id", label).agg(F.sum("count").alias("n"))
     found = saved(sizes.groupBy("__class").agg(
-        F.min(F.struct(F.col("id").isNull().alias("none"), "id", "n")).alias("__first"),
-        F.sum("n").alias("__size")), "classes")
+        F.min(F.struct(F.col("id").isNull().alias("none"), "id")).alias("__first"), F.sum("n").alias("__size")), "classes")
     out = named.join(labels, "__print", "left").withColumn("__class", label).join(found, "__class")
     return out.select(*[f"`{c}`" for c in docs.columns], F.col("__first.id").alias("class_id"),
                       F.col("__size").alias("class_size"),
-                      F.col(doc_id).eqNullSafe(F.col("__first.id")).alias("first_of_class"), "__class",
-                      F.col("__first.n").alias("__firsts"))
+                      F.col(doc_id).eqNullSafe(F.col("__first.id")).alias("first_of_class"))
 
 
 def first_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """One row of each class of near duplicates: that with the lowest id (see :func:`classes`)."""
-    firsts = _classes(docs, text, doc_id).where("first_of_class")
-    once = firsts.where("__firsts = 1").unionByName(firsts.where("__firsts > 1").dropDuplicates(["__class"]))
-    return once.select(*[f"`{c}`" for c in docs.columns if c not in MADE])
+    """One row of each class of near duplicates: that with the lowest id (see :func:`classes`).
+
+    The texts stay where they are. Only each row's id, fingerprint and place are moved to choose among them, and a
+    block of rows gets back one bit for each of its rows.
+    """
+    labels = _labels(docs.drop(*MADE), text)
+    rows = name_blocks(with_doc(docs, text, MADE, none=F.col(text).isNull()))
+    places = saved(rows.select("block", "row", F.col(f"doc.`{doc_id}`").alias("id"), fingerprint("text").alias("print")), "places")
+    named = places.join(labels, "print", "left").withColumn("class", F.coalesce("label", "print"))
+    firsts = named.groupBy("class").agg(F.min(F.struct(F.col("id").isNull(), "id", "block", "row")).alias("first"))
+    # Rows that go count as zeros, so that a row without any bit must be new.
+    bits = firsts.select("first.block", "first.row", F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("first.row") % 64).cast("int"))
+                         .alias("bit")).union(places.select("block", "row", F.lit(0)))
+    stay = saved(bits.groupBy("block", floor_div(F.col("row"), 64).alias("word")).agg(F.bit_or("bit").alias("stay")), "stay")
+    changed = F.raise_error(F.lit("the documents changed between two reads; write them to a table first")).cast("long")
+    found = rows.withColumn("word", floor_div(F.col("row"), 64)).join(stay, ["block", "word"], "left").where(
+        F.getbit(F.coalesce("stay", changed), (F.col("row") % 64).cast("int")) == 1)
+    return found.select(*[F.when(~F.col("none"), F.col("text")).alias(c) if c == text else F.col(f"doc.`{c}`")
+                          for c in docs.columns if c not in MADE])
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,6 +186,20 @@ def test_near_duplicates_share_a_class(spark, docs, empty):
     assert near_duplicates.classes(docs).count() == len(ROWS) and near_duplicates.classes(empty).count() == 0
 
 
+def test_texts_are_not_moved_to_choose_one_of_each_class(spark):
+    made = [(i, f"{prose(i // 2, 20)}{' x' * (i % 2)}", 0, "") for i in range(3000)]
+    frame = near_duplicates.saved(spark.createDataFrame(made, SCHEMA), "made")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Too little for a row for each text, enough for a bit.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20KB")
+    try:
+        found = near_duplicates.first_of_each(frame)
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in found.collect()) == list(range(0, 3000, 2))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_near_duplicates_are_found_among_strangers_with_a_common_passage(spark):
     passage, texts = prose(500, 225), []
     for i in range(60):
