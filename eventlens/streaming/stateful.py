@@ -1,8 +1,8 @@
 """Per-key stateful detectors over live feeds.
 
-Spark groups a micro-batch's rows by key, hands each key's rows to a pandas
-function, and keeps the function's state in the state store between batches,
-checkpointed with the query. The functions are defined inside the builders so
+Spark deals a micro-batch's rows into groups of keys, hands each group's rows to
+a pandas function, and keeps the function's state in the state store between
+batches, checkpointed with the query. The functions are defined inside the builders so
 that they travel to the Python workers by value.
 """
 
@@ -21,10 +21,16 @@ from eventlens.streaming.sinks import keyed_state, start, write_batch
 
 PAIR_ALERT_SCHEMA = ("user_id long, first_fail_ts timestamp, last_fail_ts timestamp, first_seq long, "
                      "last_seq long, warning string")
+# Users share a state in so many groups. Calling a function for each user alone takes far longer than its work.
+GROUPS = 256
 TAG_SCHEMA = ("seq long, user_id long, ad_id long, province string, city string, epoch_s long, day date, "
               "click_no long, tag string")
 
 
+def group_of(*keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(GROUPS)).alias("users")
+
+
 def login_fail_pairs_arrival_stream(logins: DataFrame, sink: str, checkpoint: str, within_s: int = 2,
                                     trigger: dict | None = None) -> StreamingQuery:
     """Failure pairs evaluated in arrival order: alerts ``user_id, first_fail_ts, last_fail_ts, first_seq, last_seq, warning``.
@@ -32,62 +38,72 @@ def login_fail_pairs_arrival_stream(logins: DataFrame, sink: str, checkpoint: st
     The state per user is the last row. No row is dropped for lateness, so no watermark is needed.
     """
     warning = f"login fail two times in {within_s}s"
+    columns = ["user_id", "seq", "epoch_s", "is_fail"]
     rows = logins.select("user_id", "seq", "epoch_s", F.coalesce(F.col("login_state") == "fail", F.lit(False))
-                         .alias("is_fail"))
+                         .alias("is_fail"), group_of("user_id"))
 
     def detect(key, chunks, state):
-        pdf = pd.concat(list(chunks)).drop_duplicates("seq").sort_values("seq")[["seq", "epoch_s", "is_fail"]]
-        if state.exists:
-            last = pd.DataFrame([state.get], columns=pdf.columns)
-            pdf = pd.concat([last, pdf[pdf["seq"] > last["seq"].iloc[0]]])
+        new = pd.concat(list(chunks))[columns]
+        last = pd.DataFrame(dict(zip(columns, state.get if state.exists else [[]] * 4))).astype(new.dtypes)
+        seen = new["user_id"].map(last.set_index("user_id")["seq"])
+        pdf = pd.concat([last, new[seen.isna() | (new["seq"] > seen)]]).drop_duplicates("seq").sort_values(
+            ["user_id", "seq"], ignore_index=True)
         before = pdf.shift(1)
-        hit = pdf["is_fail"] & before["is_fail"].eq(True) & (pdf["epoch_s"] - before["epoch_s"] <= within_s)
-        state.update(tuple(x.item() if hasattr(x, "item") else x for x in pdf.iloc[-1]))
+        hit = (pdf["is_fail"] & before["is_fail"].eq(True) & (pdf["user_id"] == before["user_id"])
+               & (pdf["epoch_s"] - before["epoch_s"] <= within_s))
+        now = pdf.drop_duplicates("user_id", keep="last")
+        state.update(tuple(now[c].tolist() for c in columns))
         yield pd.DataFrame({
-            "user_id": key[0], "first_fail_ts": pd.to_datetime(before["epoch_s"][hit], unit="s"),
+            "user_id": pdf["user_id"][hit], "first_fail_ts": pd.to_datetime(before["epoch_s"][hit], unit="s"),
             "last_fail_ts": pd.to_datetime(pdf["epoch_s"][hit], unit="s"), "first_seq": before["seq"][hit].astype("int64"),
             "last_seq": pdf["seq"][hit], "warning": warning})
 
-    alerts = rows.groupBy("user_id").applyInPandasWithState(
-        detect, PAIR_ALERT_SCHEMA, "last_seq long, last_t long, last_fail boolean", "append", GroupStateTimeout.NoTimeout)
+    alerts = rows.groupBy("users").applyInPandasWithState(
+        detect, PAIR_ALERT_SCHEMA, "user_id array<long>, last_seq array<long>, last_t array<long>, last_fail array<boolean>",
+        "append", GroupStateTimeout.NoTimeout)
     return start(alerts, checkpoint, "append", sink=sink, trigger=trigger)
 
 
 def _number_clicks(limit: int, remember_ms: int, passed_on: bool) -> StatefulProcessor:
-    """Numbers the clicks of one user, ad and day in arrival order and tags them.
+    """Numbers the clicks of each user and ad in arrival order and tags them, for one group of users and ads and one day.
 
-    The state is the last number and ``seq``, cleared by a timer ``remember_ms`` after the end of the day. With
-    ``passed_on``, rows go to a window count in the same query: only kept clicks whose last window is still open and
-    the warnings, none of them timed before the watermark.
+    The state is the last number and ``seq`` of each user and ad, cleared by a timer ``remember_ms`` after the end of the
+    day. With ``passed_on``, rows go to a window count in the same query: only kept clicks whose last window is still
+    open and the warnings, none of them timed before the watermark.
     """
+    pair = ["user_id", "ad_id"]
+
     class ClickCap(StatefulProcessor):
         def init(self, handle):
             self.handle = handle
-            self.counter = handle.getValueState("counter", "n long, last_seq long")
+            self.counters = handle.getValueState(
+                "counters", "user_id array<long>, ad_id array<long>, n array<long>, last_seq array<long>")
 
         def handleInputRows(self, key, rows, timerValues):
             pdf = pd.concat(list(rows), ignore_index=True).drop_duplicates("seq").sort_values("seq", ignore_index=True)
-            known = self.counter.get()
-            n, last_seq = (0, None) if known is None else known
-            if last_seq is not None:
-                pdf = pdf[pdf["seq"] > last_seq]
-            if pdf.empty:
-                return
+            known = self.counters.get()
             if known is None:
                 self.handle.registerTimer(pd.Timestamp(pdf["day_end"].iloc[0]).value // 1_000_000 + remember_ms)
-            pdf["click_no"] = np.arange(n + 1, n + 1 + len(pdf))
+            before = pd.DataFrame(dict(zip([*pair, "n", "last_seq"], known or [[]] * 4)), dtype="int64")
+            pdf = pdf.merge(before, "left", pair)
+            pdf = pdf[pdf["last_seq"].isna() | (pdf["seq"] > pdf["last_seq"])].drop(columns="last_seq")
+            if pdf.empty:
+                return
+            pdf["click_no"] = pdf.pop("n").fillna(0).astype("int64") + pdf.groupby(pair).cumcount() + 1
             pdf["tag"] = np.select([pdf["click_no"] <= limit, pdf["click_no"] == limit + 1], ["keep", "warn"], "drop")
-            self.counter.update((n + len(pdf), int(pdf["seq"].iloc[-1])))
+            now = pdf[[*pair, "click_no", "seq"]].set_axis(before.columns, axis=1)
+            now = pd.concat([before, now]).drop_duplicates(pair, keep="last")
+            self.counters.update(tuple(now[c].tolist() for c in now))
             if passed_on:
                 # Timed rows may not lie before the watermark. A late warning is sent on at once instead.
-                now = pd.Timestamp(timerValues.getCurrentWatermarkInMs() + 1, unit="ms")
+                clock = pd.Timestamp(timerValues.getCurrentWatermarkInMs() + 1, unit="ms")
                 open_until = pdf["last_end"].dt.tz_localize(None)
-                pdf["last_end"] = open_until.clip(lower=now)
-                pdf = pdf[((pdf["tag"] == "keep") & (open_until >= now)) | (pdf["tag"] == "warn")]
-            yield pdf.drop(columns="day_end")
+                pdf["last_end"] = open_until.clip(lower=clock)
+                pdf = pdf[((pdf["tag"] == "keep") & (open_until >= clock)) | (pdf["tag"] == "warn")]
+            yield pdf.drop(columns=["day_end", "users"])
 
         def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-            self.counter.clear()
+            self.counters.clear()
             return iter([])
 
         def close(self):
@@ -104,10 +120,10 @@ def _tagged_clicks(clicks: DataFrame, limit: int, tz: str, remember: str, delay:
     # The watermark moves with the clicks, but without its column no click is refused for being late.
     rows = clicks.withColumn("ts", ts).withWatermark("ts", delay).drop("ts").select(
         "seq", "user_id", "ad_id", "province", "city", "epoch_s", day.alias("day"),
-        F.to_utc_timestamp(F.date_add(day, 1).cast("timestamp"), tz).alias("day_end"),
+        F.to_utc_timestamp(F.date_add(day, 1).cast("timestamp"), tz).alias("day_end"), group_of("user_id", "ad_id"),
         *([last_end.alias("last_end")] if last_end is not None else []))
     schema = TAG_SCHEMA if last_end is None else TAG_SCHEMA.replace("click_no", "last_end timestamp, click_no")
-    return rows.groupBy("user_id", "ad_id", "day").transformWithStateInPandas(
+    return rows.groupBy("users", "day").transformWithStateInPandas(
         _number_clicks(limit, parse_duration_ms(remember), last_end is not None), schema, "Append", "EventTime",
         **({} if last_end is None else {"eventTimeColumnName": "last_end"}))
 
