@@ -1,13 +1,14 @@
 """Event-time sequence detectors over live feeds.
 
 Rows may arrive out of order, so they wait in the state until the watermark has
-passed their time. They are appended to it in parts, one for each slice of time
-and micro-batch, and a timer at the end of the slice brings them back in
-``(time, seq)`` order. A part is written once, read once and removed, however
-many rows of its key are waiting. Detectors keep only what a later match can
-need: the last few rows, an open burst, or orders awaiting payment. Copies of a
-row fall into the same slice and count once. Rows later than the watermark are
-dropped by Spark.
+passed their time. Many users or orders share a state, so that a function call
+serves all of them. Waiting rows are appended to it in parts, and a timer brings
+a part back when its first row is due. The further ahead rows lie, the longer is
+the time that their part covers, so a batch makes few parts, and a row is put
+back a few times at most, however long it waits. Detectors keep only the rows
+that a later match can need: the last few failures, an open burst, or orders
+awaiting payment. Copies of a row are due together and count once. Rows later
+than the watermark are dropped by Spark.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from eventlens.streaming.sinks import keyed_state, start
+from eventlens.streaming.stateful import group_of
 
-PART = "t array<long>, seq array<long>, kind array<int>, note array<string>"
+COLUMNS = ["key", "t", "seq", "kind", "note"]
+PART = "key array<long>, t array<long>, seq array<long>, kind array<int>, note array<string>"
 MATCH_SCHEMA = ("user_id long, first_fail_ts timestamp, last_fail_ts timestamp, first_seq long, last_seq long, "
                 "warning string")
 BURST_SCHEMA = ("user_id long, first_fail_ts timestamp, first_seq long, last_fail_ts timestamp, fails long, "
@@ -31,64 +34,71 @@ ORDER_SCHEMA = ("order_id long, create_seq long, create_ts timestamp, result str
                 "tx_id string")
 CREATE, PAY = 1, 2
 
-# Takes what was kept, the rows of the next slice as columns t, seq, kind and note, and the time up to which all rows
-# are known. Returns matches, what to keep, and until when (None: forget it, and wake no more).
-Detector = Callable[[list[int], pd.DataFrame, int], tuple[list[tuple], list[int], int | None]]
+# Takes rows by key, time and seq, those that it kept before among them, which of them are new, and the time up to
+# which all rows are known. Returns matches, which rows to keep, and until when (None: nothing to wake for).
+Detector = Callable[[pd.DataFrame, np.ndarray, int], tuple[list[tuple], np.ndarray, int | None]]
 
 
 def in_time_order(detect: Detector, schema: str, slice_s: int) -> StatefulProcessor:
-    """Hands each key's rows to ``detect`` slice by slice, once no earlier row can come."""
+    """Hands the rows of a group of keys to ``detect`` once no earlier row can come, in steps of ``slice_s``."""
     names = [column.split()[0] for column in schema.split(", ")]
-    nothing = pd.DataFrame({"t": [], "seq": [], "kind": [], "note": []})
 
     class InTimeOrder(StatefulProcessor):
         def init(self, handle):
             self.handle = handle
             self.parts = handle.getMapState("parts", "slice long, no int", PART)
             self.counts = handle.getMapState("counts", "slice long", "n int")
-            self.kept = handle.getValueState("kept", "numbers array<long>, until long")
+            self.kept = handle.getValueState("kept", f"{PART}, until long")
 
-        def handleInputRows(self, key, rows, timerValues):
-            pdf = pd.concat(list(rows), ignore_index=True)
-            pdf["note"] = pdf["note"].astype(object).where(pdf["note"].notna(), None)
-            for number, part in pdf.groupby(pdf["t"] // slice_s):
-                at = (int(number),)
+        def put(self, rows: pd.DataFrame) -> None:
+            """Let ``rows`` wait, in parts that cover 1, 1, 2, 4, 8 and so on slices from the first."""
+            number = rows["t"] // slice_s
+            for _, part in rows.groupby(np.ceil(np.log2(number - number.min() + 1))):
+                at = (int(part["t"].min() // slice_s),)
                 n = self.counts.getValue(at)[0] if self.counts.containsKey(at) else 0
                 if not n:
                     self.handle.registerTimer((at[0] + 1) * slice_s * 1000)
-                self.parts.updateValue((at[0], n), tuple(part[c].tolist() for c in ("t", "seq", "kind", "note")))
+                self.parts.updateValue((at[0], n), tuple(part[c].tolist() for c in COLUMNS))
                 self.counts.updateValue(at, (n + 1,))
-            return iter([])
 
-        def take(self, number: int) -> pd.DataFrame:
-            """The rows of a slice, which leave the state."""
+        def take(self, number: int) -> list[tuple]:
+            """The parts that begin with a slice, which leave the state."""
             parts = [(number, i) for i in range(self.counts.getValue((number,))[0])]
-            held = [dict(zip(("t", "seq", "kind", "note"), self.parts.getValue(part))) for part in parts]
+            held = [self.parts.getValue(part) for part in parts]
             for part in parts:
                 self.parts.removeKey(part)
             self.counts.removeKey((number,))
-            rows = pd.concat([pd.DataFrame(part) for part in held])
-            return rows.drop_duplicates("seq").sort_values(["t", "seq"], ignore_index=True)
+            return held
+
+        def handleInputRows(self, key, rows, timerValues):
+            pdf = pd.concat(list(rows), ignore_index=True).reindex(columns=COLUMNS)
+            pdf["note"] = pdf["note"].astype(object).where(pdf["note"].notna(), None)
+            self.put(pdf)
+            return iter([])
 
         def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
             # The clock may have jumped over many slices. All that are due are taken at once, and the timers of the
             # later ones then find nothing to do.
-            now = timerValues.getCurrentWatermarkInMs() // 1000
-            due = sorted(number for number, in self.counts.keys() if (number + 1) * slice_s <= now)
+            clock = timerValues.getCurrentWatermarkInMs() // 1000 // slice_s * slice_s
+            due = [number for number, in self.counts.keys() if number * slice_s < clock]
             kept = self.kept.get()
-            numbers, until = (list(kept[0]), kept[1]) if kept else ([], None)
-            found = []
-            while due or (until is not None and (until // slice_s + 1) * slice_s <= now):
-                wake = due[0] if until is None else min([until // slice_s, *due[:1]])
-                rows = self.take(due.pop(0)) if due[:1] == [wake] else nothing
-                matches, numbers, until = detect(numbers, rows, (wake + 1) * slice_s)
-                found.extend(matches)
+            if not due and (kept is None or kept[-1] >= clock):
+                return
+            held = [part for number in due for part in self.take(number)]
+            rows = pd.concat([pd.DataFrame(dict(zip(COLUMNS, part)), dtype=object) for part in [*([kept[:-1]] if kept else []), *held]])
+            rows["new"] = np.arange(len(rows)) >= (len(kept[0]) if kept else 0)
+            rows = rows.astype({"t": "int64", "seq": "int64", "kind": "int64"}).drop_duplicates("seq")
+            later = rows["t"] >= clock
+            if later.any():
+                self.put(rows[later])
+            rows = rows[~later].sort_values(["key", "t", "seq"], ignore_index=True)
+            found, keep, until = detect(rows, rows["new"].to_numpy(), clock)
             if until is None:
                 self.kept.clear()
-            elif not kept or kept[1] != until or list(kept[0]) != numbers:
-                self.kept.update((numbers, until))
+            else:
+                self.kept.update((*(rows[c][keep].tolist() for c in COLUMNS), until))
                 self.handle.registerTimer((until // slice_s + 1) * slice_s * 1000)
-            yield pd.DataFrame([(key[0], *match) for match in found], columns=names)
+            yield pd.DataFrame(found, columns=names)
 
         def close(self):
             pass
@@ -98,81 +108,78 @@ def in_time_order(detect: Detector, schema: str, slice_s: int) -> StatefulProces
 
 def find_runs(times: int, within_s: int, inclusive: bool, warning: str) -> Detector:
     """``times`` failures in a row, the last less than ``within_s`` after the first (at most, if ``inclusive``)."""
-    def detect(kept, rows, clock):
-        old = np.array(kept, np.int64).reshape(-1, 3)
-        new = np.column_stack([rows["t"], rows["seq"], rows["kind"]]).astype(np.int64)
-        t, seq, fails = np.concatenate([old, new]).T
-        first = np.arange(len(t)) - (times - 1)
-        in_a_row = np.concatenate([[0], np.cumsum(fails)])
-        last = np.flatnonzero((first >= 0) & (np.arange(len(t)) >= len(old)))
-        span = t[last] - t[first[last]]
-        hit = last[(in_a_row[last + 1] - in_a_row[first[last]] == times) & (span < within_s + inclusive)]
-        found = [(pd.Timestamp(t[a], unit="s"), pd.Timestamp(t[b], unit="s"), int(seq[a]), int(seq[b]), warning) for a, b in zip(first[hit], hit, strict=True)]
+    def detect(rows, new, clock):
+        key, t, seq, fails = (rows[c].to_numpy() for c in ("key", "t", "seq", "kind"))
+        place, so_far = np.arange(len(t)), np.concatenate([[0], np.cumsum(fails)])
+        last = place[times - 1:]
+        first = last - (times - 1)
+        hit = (new[last] & (key[first] == key[last]) & (so_far[last + 1] - so_far[first] == times)
+               & (t[last] - t[first] < within_s + inclusive))
+        found = [(key[b], pd.Timestamp(t[a], unit="s"), pd.Timestamp(t[b], unit="s"), int(seq[a]), int(seq[b]), warning)
+                 for a, b in zip(first[hit], last[hit], strict=True)]
         # Only rows after the last success can begin a run, and only for so long.
-        rest = slice(max(len(t) - times + 1, np.flatnonzero(fails == 0)[-1] + 1 if (fails == 0).any() else 0), None)
-        if not len(t[rest]) or t[-1] + within_s < clock:
-            return found, [], None
-        return found, np.column_stack([t, seq, fails])[rest].ravel().tolist(), int(t[-1]) + within_s
+        ends = np.flatnonzero(np.append(key[1:] != key[:-1], True))
+        end = ends[np.searchsorted(ends, place)]
+        keep = (end - place < times - 1) & (so_far[end + 1] - so_far[place] == end - place + 1) & (t + within_s >= clock)
+        return found, keep, int(t[keep].max()) + within_s if keep.any() else None
 
     return detect
 
 
 def find_bursts(within_s: int, min_fails: int) -> Detector:
     """A first failure opens a burst, a success cancels it, and its deadline closes it."""
-    def detect(kept, rows, clock):
-        found, burst = [], kept  # deadline, first_t, first_seq, last_t, fails
-
-        def close():
-            if burst[4] >= min_fails:
-                found.append((pd.Timestamp(burst[1], unit="s"), burst[2], pd.Timestamp(burst[3], unit="s"), burst[4], f"login fail in {within_s}s for{burst[4]}times"))
-
-        for t, seq, fails in zip(rows["t"].tolist(), rows["seq"].tolist(), rows["kind"].tolist(), strict=True):
-            if burst and t > burst[0]:
-                close()
-                burst = []
-            if not fails:
-                burst = []
-            elif burst:
-                burst = [*burst[:3], t, burst[4] + 1]
-            else:
-                burst = [t + within_s, t, seq, t, 1]
-        if burst and burst[0] < clock:
-            close()
-            burst = []
-        return found, burst, burst[0] if burst else None
+    def detect(rows, new, clock):
+        found, keep, until = [], np.zeros(len(rows), bool), None
+        key, t, seq, fails = (rows[c].tolist() for c in ("key", "t", "seq", "kind"))
+        first = None  # the row that opened the burst
+        for i in range(len(t) + 1):
+            ended = i == len(t) or (first is not None and key[i] != key[first])
+            if first is not None and ended and t[first] + within_s >= clock:
+                keep[first:i] = True
+                until = min(t[first] + within_s, until or clock + within_s)
+                first = None
+            elif first is not None and (ended or t[i] > t[first] + within_s):
+                n = i - first
+                if n >= min_fails:
+                    found.append((key[first], pd.Timestamp(t[first], unit="s"), seq[first], pd.Timestamp(t[i - 1], unit="s"), n,
+                                  f"login fail in {within_s}s for{n}times"))
+                first = None
+            if i < len(t):
+                first = None if not fails[i] else i if first is None else first
+        return found, keep, until
 
     return detect
 
 
 def find_payments(within_s: int) -> Detector:
     """Created orders are paid by the next payment less than ``within_s`` later, or time out."""
-    def detect(kept, rows, clock):
-        found, waiting = [], list(zip(kept[::2], kept[1::2], strict=True))
-
-        def time_out(now):
-            due = [o for o in waiting if o[0] + within_s <= now]
-            found.extend((seq, pd.Timestamp(t, unit="s"), "timeout", None, None) for t, seq in due)
-            return waiting[len(due):]
-
-        for t, seq, kind, tx in zip(*(rows[c].tolist() for c in ("t", "seq", "kind", "note")), strict=True):
-            waiting = time_out(t)
-            if kind == PAY:
-                found.extend((created, pd.Timestamp(at, unit="s"), "paid", pd.Timestamp(t, unit="s"), tx) for at, created in waiting)
-                waiting = []
+    def detect(rows, new, clock):
+        found, keep = [], np.zeros(len(rows), bool)
+        key, t, seq, kind, note = (rows[c].tolist() for c in COLUMNS)
+        pay = None  # the next payment of the order, as rows are read from the last to the first
+        for i in reversed(range(len(t))):
+            if pay is not None and key[pay] != key[i]:
+                pay = None
+            created = key[i], seq[i], pd.Timestamp(t[i], unit="s")
+            if kind[i] == PAY:
+                pay = i
+            elif pay is not None and t[pay] - t[i] < within_s:
+                found.append((*created, "paid", pd.Timestamp(t[pay], unit="s"), note[pay]))
+            elif pay is not None or t[i] + within_s <= clock:
+                found.append((*created, "timeout", None, None))
             else:
-                waiting.append((t, seq))
+                keep[i] = True
         # Rows before the clock are all known, so a payment can come no earlier than now.
-        waiting = time_out(clock)
-        return found, [x for order in waiting for x in order], waiting[0][0] + within_s - 1 if waiting else None
+        return found, keep, int(rows["t"][keep].min()) + within_s - 1 if keep.any() else None
 
     return detect
 
 
 def _start_detector(feed: DataFrame, key: str, kind: Column, note: Column, detect: Detector, schema: str, delay: str,
                     slice_s: int, sink: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    rows = (feed.select(key, "seq", F.col("epoch_s").alias("t"), kind.cast("int").alias("kind"), note.cast("string").alias("note"),
+    rows = (feed.select(group_of(key), F.col(key).alias("key"), "seq", F.col("epoch_s").alias("t"), kind.cast("int").alias("kind"), note.cast("string").alias("note"),
                         F.timestamp_seconds("epoch_s").alias("ts")).where(F.col("kind").isNotNull()).withWatermark("ts", delay))
-    found = rows.groupBy(key).transformWithStateInPandas(in_time_order(detect, schema, slice_s), schema, "Append", "EventTime")
+    found = rows.groupBy("users").transformWithStateInPandas(in_time_order(detect, schema, slice_s), schema, "Append", "EventTime")
     with keyed_state(feed.sparkSession):
         return start(found, checkpoint, "append", sink=sink, trigger=trigger)
 

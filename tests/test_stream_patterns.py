@@ -109,3 +109,16 @@ def test_waiting_rows_are_not_written_again():
     assert sum(n for kind, n in calls if kind == 2) == 100_000
     list(job.handleExpiredTimer((1,), Clock((T + 3) * 1000), None))
     assert len(job.parts) == 97 and len(calls) == 200
+
+
+@pytest.mark.parametrize(("live", "table", "columns"), [
+    (patterns.login_fail_pairs_stream, "login_events", [None, "fail"]),
+    (patterns.order_pay_status_stream, "order_events", ["create", None]),
+    (stateful.login_fail_pairs_arrival_stream, "login_events", [None, "fail"]),
+    (stateful.ad_click_cap_stream, "ad_clicks", [1, None, None])])
+def test_many_keys_share_a_state(spark, scratch_dir, live, table, columns):
+    rows = [(i, *columns, T, i) for i in range(5000)]
+    spark.createDataFrame(rows, TABLES[table]).coalesce(1).write.parquet(f"{scratch_dir}/feed")
+    query = live(read_feed_stream(spark, f"{scratch_dir}/feed", table), f"{scratch_dir}/out", f"{scratch_dir}/c", trigger=NOW)
+    query.awaitTermination()
+    assert 0 < max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) < 5000
