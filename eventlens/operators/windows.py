@@ -33,6 +33,13 @@ from eventlens.functions.time import parse_duration_ms
 
 # Fan-out at or below which pane counts are spread directly.
 EXPLODE_MAX_WINDOWS = 48
+# Pane counts that one task spreads, where the number of tasks follows the input.
+PANES_PER_TASK = 250_000
+
+
+def tasks_for(rows: int) -> int:
+    """Number of tasks that spread the pane counts of at most ``rows`` events."""
+    return rows // PANES_PER_TASK + 1
 
 
 def floor_div(x: Column, d: int) -> Column:
@@ -78,13 +85,18 @@ def window_end_ts(idx: Column, slide_ms: int) -> Column:
 def interval_counts(df: DataFrame, keys: Sequence[str], lo: str = "lo", hi: str = "hi",
                     weight: str | None = None, method: str = "auto",
                     chunk: int | None = None, may_be_empty: bool = True,
-                    extra_weights: dict[str, str] | None = None) -> DataFrame:
+                    extra_weights: dict[str, str] | None = None, tasks: int | None = None) -> DataFrame:
     """Per key and index, the total weight of intervals ``[lo, hi]`` covering it.
 
     Returns ``keys + [idx, cnt]`` for indices with a positive total only.
     ``method`` is ``'explode'``, ``'sweep'`` or ``'auto'`` (by interval length).
     ``extra_weights`` (output name to column) adds further totals over the
     same intervals; it needs the ``'explode'`` method.
+
+    With ``tasks``, keys are dealt to so many tasks before intervals are
+    spread. A task then holds few of them however large the input is, and what
+    they are spread to isn't shuffled. It suits keys of many values, none of
+    which has most of the intervals.
     """
     keys = list(keys)
     w = F.sum(F.col(weight)) if weight else F.count(F.lit(1))
@@ -96,6 +108,8 @@ def interval_counts(df: DataFrame, keys: Sequence[str], lo: str = "lo", hi: str
         method = "explode"
     if extra and method != "explode":
         raise ValueError("further totals need the explode method")
+    if tasks:
+        spans = spans.repartition(tasks, *keys)
     if method == "explode":
         return (spans
                 .select(*keys, F.explode(F.sequence(F.col(lo), F.col(hi))).alias("idx"), "_w",
@@ -135,13 +149,14 @@ def _sweep(spans: DataFrame, keys: list[str], lo: str, hi: str, chunk: int) -> D
 def window_counts(df: DataFrame, t_ms: str | Column, keys: Sequence[str] = (), size: str | int = "1 hour",
                   slide: str | int | None = None, wm_ms: Column | None = None,
                   lateness_ms: int = 0, method: str = "auto",
-                  extra_weights: dict[str, str] | None = None) -> DataFrame:
+                  extra_weights: dict[str, str] | None = None, tasks: int | None = None) -> DataFrame:
     """Rows per key and window, labelled by ``window_end`` (timestamp).
 
     ``df`` must already hold one row per event (see ``distinct_events``).
     Output: ``keys + [window_end, cnt]``, only windows with counted rows.
     ``extra_weights`` (output name to a numeric column) adds the column's
-    total over the same rows and windows, computed in the same pass.
+    total over the same rows and windows, computed in the same pass. For
+    ``tasks`` see :func:`interval_counts`.
     """
     keys = list(keys)
     size_ms, slide_ms, m = window_geometry(size, slide)
@@ -157,7 +172,7 @@ def window_counts(df: DataFrame, t_ms: str | Column, keys: Sequence[str] = (), s
         if method == "auto":
             method = "explode" if m <= EXPLODE_MAX_WINDOWS or extra else "sweep"
         counts = interval_counts(rows, keys, method=method, chunk=max(4 * m, 256), may_be_empty=wm_ms is not None,
-                                 extra_weights=extra)
+                                 extra_weights=extra, tasks=tasks)
     return counts.select(*keys, window_end_ts(F.col("idx"), slide_ms).alias("window_end"), "cnt", *extra)
 
 

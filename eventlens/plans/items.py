@@ -3,6 +3,8 @@
 All jobs read the behaviour feed (``user_id, item_id, category_id, behavior,
 epoch_s, seq``). Only rows whose behaviour is exactly ``'pv'`` are page views;
 replayed copies (equal ``seq``) count once; event time is ``epoch_s`` in UTC.
+A view counts in many windows, so jobs per item take the number of ``tasks``
+that share this work; the entry points derive it from the length of the feed.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import parse_duration_ms
 from eventlens.operators.arrival import arrival_watermark
 from eventlens.operators.ranking import changelog, leaderboard_text, top_n
-from eventlens.operators.windows import window_counts, window_geometry, window_index_range
+from eventlens.operators.windows import tasks_for, window_counts, window_geometry, window_index_range
 from eventlens.plans.common import write_table
 from eventlens.sources.tables import distinct_events, read_feed
 
@@ -28,15 +30,17 @@ def page_views_of(behavior: DataFrame, *cols: str) -> DataFrame:
     return distinct_events(pv).withColumn("t_ms", F.col("epoch_s") * 1000)
 
 
-def item_view_counts(behavior: DataFrame, size: str = SIZE, slide: str = SLIDE) -> DataFrame:
+def item_view_counts(behavior: DataFrame, size: str = SIZE, slide: str = SLIDE,
+                     tasks: int | None = None) -> DataFrame:
     """Page views per item and sliding window: ``item_id, window_end, cnt``."""
     pv = page_views_of(behavior, "item_id")
-    return window_counts(pv, "t_ms", ["item_id"], size, slide).select("item_id", "window_end", "cnt")
+    return window_counts(pv, "t_ms", ["item_id"], size, slide, tasks=tasks).select("item_id", "window_end", "cnt")
 
 
-def hot_items(behavior: DataFrame, size: str = SIZE, slide: str = SLIDE, n: int = TOP_N) -> DataFrame:
+def hot_items(behavior: DataFrame, size: str = SIZE, slide: str = SLIDE, n: int = TOP_N,
+              tasks: int | None = None) -> DataFrame:
     """The ``n`` most viewed items per sliding window: ``window_end, rank, item_id, cnt``."""
-    counts = item_view_counts(behavior, size, slide)
+    counts = item_view_counts(behavior, size, slide, tasks)
     return top_n(counts, ["window_end"], "item_id", n).select("window_end", "rank", "item_id", "cnt")
 
 
@@ -48,9 +52,12 @@ panes AS (
   SELECT item_id, CAST(floor(epoch_s * 1000 / {slide_ms}) AS BIGINT) AS pane, count(*) AS c
   FROM views GROUP BY 1, 2
 ),
+dealt AS (
+  SELECT {deal} item_id, pane, c FROM panes
+),
 windowed AS (
   SELECT item_id, idx, sum(c) AS cnt
-  FROM panes LATERAL VIEW explode(sequence(pane, pane + {m} - 1)) w AS idx
+  FROM dealt LATERAL VIEW explode(sequence(pane, pane + {m} - 1)) w AS idx
   GROUP BY item_id, idx
 )
 SELECT window_end, item_id, cnt, row_num FROM (
@@ -63,7 +70,7 @@ WHERE row_num <= {n}
 
 
 def hot_items_sql(spark: SparkSession, behavior: DataFrame, size: str = SIZE, slide: str = SLIDE,
-                  n: int = TOP_N, view: str = "user_behavior") -> DataFrame:
+                  n: int = TOP_N, view: str = "user_behavior", tasks: int | None = None) -> DataFrame:
     """The hot-items ranking as one SQL statement over ``behavior`` registered as ``view``.
 
     Columns ``window_end, item_id, cnt, row_num``. The statement counts per
@@ -72,14 +79,15 @@ def hot_items_sql(spark: SparkSession, behavior: DataFrame, size: str = SIZE, sl
     """
     _, slide_ms, m = window_geometry(size, slide)
     behavior.createOrReplaceTempView(view)
-    return spark.sql(HOT_ITEMS_SQL.format(view=view, slide_ms=int(slide_ms), m=int(m), n=int(n)))
+    deal = f"/*+ REPARTITION({tasks}, item_id) */" if tasks else ""
+    return spark.sql(HOT_ITEMS_SQL.format(view=view, slide_ms=int(slide_ms), m=int(m), n=int(n), deal=deal))
 
 
 def hot_items_by_category(behavior: DataFrame, size: str = SIZE, slide: str = SLIDE,
-                          n: int = TOP_N) -> DataFrame:
+                          n: int = TOP_N, tasks: int | None = None) -> DataFrame:
     """Top ``n`` items within each category per window: ``window_end, category_id, rank, item_id, cnt``."""
     pv = page_views_of(behavior, "category_id", "item_id").where(F.col("category_id").isNotNull())
-    counts = window_counts(pv, "t_ms", ["category_id", "item_id"], size, slide)
+    counts = window_counts(pv, "t_ms", ["category_id", "item_id"], size, slide, tasks=tasks)
     return (top_n(counts, ["window_end", "category_id"], "item_id", n)
             .select("window_end", "category_id", "rank", "item_id", "cnt"))
 
@@ -104,14 +112,15 @@ def category_views_hourly(behavior: DataFrame, size: str = SIZE) -> DataFrame:
 
 
 def hot_items_changelog(behavior: DataFrame, cut: int, size: str = SIZE, slide: str = SLIDE,
-                        n: int = TOP_N) -> DataFrame:
+                        n: int = TOP_N, tasks: int | None = None) -> DataFrame:
     """Add and retract rows from the ranking over rows ``seq <= cut`` to the ranking over all rows.
 
     Both rankings come from one pass over the feed: each pane carries its
     count over all rows and over the rows up to the cut.
     """
     pv = page_views_of(behavior, "item_id").withColumn("_early", (F.col("seq") <= cut).cast("long"))
-    counts = window_counts(pv, "t_ms", ["item_id"], size, slide, extra_weights={"cnt_before": "_early"})
+    counts = window_counts(pv, "t_ms", ["item_id"], size, slide, extra_weights={"cnt_before": "_early"},
+                           tasks=tasks)
     after = counts.select("window_end", "item_id", "cnt")
     before = counts.where(F.col("cnt_before") > 0).select("window_end", "item_id", F.col("cnt_before").alias("cnt"))
     ranked_after = top_n(after, ["window_end"], "item_id", n).select("window_end", "rank", "item_id", "cnt")
@@ -120,9 +129,9 @@ def hot_items_changelog(behavior: DataFrame, cut: int, size: str = SIZE, slide:
 
 
 def hot_items_leaderboard(behavior: DataFrame, size: str = SIZE, slide: str = SLIDE,
-                          n: int = TOP_N) -> DataFrame:
+                          n: int = TOP_N, tasks: int | None = None) -> DataFrame:
     """One printable leaderboard per window: ``window_end, board``."""
-    return leaderboard_text(hot_items(behavior, size, slide, n), key="item_id", key_label="item_id",
+    return leaderboard_text(hot_items(behavior, size, slide, n, tasks), key="item_id", key_label="item_id",
                             value_label="views")
 
 
@@ -179,21 +188,24 @@ def run_hot_items(spark: SparkSession, data_dir: str, output: str | None = None,
     behavior = _behavior(spark, data_dir)
     if late_output:
         write_table(hot_items_late_rows(behavior, size, slide), late_output)
-    return write_table(hot_items(behavior, size, slide, n), output)
+    return write_table(hot_items(behavior, size, slide, n, tasks_for(behavior.count())), output)
 
 
 def run_hot_items_sql(spark: SparkSession, data_dir: str, output: str | None = None, size: str = SIZE,
                       slide: str = SLIDE, n: int = TOP_N) -> DataFrame:
-    return write_table(hot_items_sql(spark, _behavior(spark, data_dir), size, slide, n), output)
+    behavior = _behavior(spark, data_dir)
+    return write_table(hot_items_sql(spark, behavior, size, slide, n, tasks=tasks_for(behavior.count())), output)
 
 
 def run_item_view_counts(spark: SparkSession, data_dir: str, output: str | None = None, size: str = SIZE,
                          slide: str = SLIDE) -> DataFrame:
-    return write_table(item_view_counts(_behavior(spark, data_dir), size, slide), output)
+    behavior = _behavior(spark, data_dir)
+    return write_table(item_view_counts(behavior, size, slide, tasks_for(behavior.count())), output)
 
 
 def run_hot_items_by_category(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    return write_table(hot_items_by_category(_behavior(spark, data_dir)), output)
+    behavior = _behavior(spark, data_dir)
+    return write_table(hot_items_by_category(behavior, tasks=tasks_for(behavior.count())), output)
 
 
 def run_hot_categories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -215,11 +227,12 @@ def run_hot_items_changelog(spark: SparkSession, data_dir: str, cut: int | None
     if cut is None:
         bounds = behavior.agg(F.min("seq"), F.max("seq")).first()
         cut = (bounds[0] + bounds[1]) // 2 if bounds[0] is not None else 0
-    return write_table(hot_items_changelog(behavior, cut), output)
+    return write_table(hot_items_changelog(behavior, cut, tasks=tasks_for(behavior.count())), output)
 
 
 def run_hot_items_leaderboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    return write_table(hot_items_leaderboard(_behavior(spark, data_dir)), output)
+    behavior = _behavior(spark, data_dir)
+    return write_table(hot_items_leaderboard(behavior, tasks=tasks_for(behavior.count())), output)
 
 
 def run_hot_items_late_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
