@@ -11,7 +11,7 @@ them. Rows that every window refuses go to a sink of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,18 +22,12 @@ from eventlens.operators.windows import (EXPLODE_MAX_WINDOWS, floor_div, interva
                                          window_index_range)
 from eventlens.plans.traffic import PAGE_DELAY, PAGE_LATENESS, PAGE_SIZE, PAGE_SLIDE, PAGE_TOP_N, page_requests
 from eventlens.sources.lines import parse_access_log
-from eventlens.streaming.sinks import snapshot_versions, start, write_batch
+from eventlens.streaming.sinks import newest_before, start, write_batch, write_newest
 from eventlens.streaming.tables import PartTable, SeenRows
 
 RANKED = ["window_end", "rank", "url", "cnt"]
 
 
-def _newest_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
-    """The largest request time in all batches before this one."""
-    earlier = [v for v in snapshot_versions(spark, path) if v < batch_id]
-    return spark.read.parquet(f"{path}/v={max(earlier)}").first()["t_max"] if earlier else None
-
-
 def hot_pages_stream(lines: DataFrame, sink: str, checkpoint: str, size: str = PAGE_SIZE, slide: str = PAGE_SLIDE,
                      n: int = PAGE_TOP_N, delay: str = PAGE_DELAY, lateness: str = PAGE_LATENESS, tz: str = "UTC",
                      stretch: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
@@ -62,7 +56,7 @@ def hot_pages_stream(lines: DataFrame, sink: str, checkpoint: str, size: str = P
         spark = batch.sparkSession
         new = seen.unseen(batch, batch_id).persist()
         req = parse_access_log(new, tz=tz, on_error="drop").drop("error").withColumn("t_ms", F.unix_millis("ts"))
-        carried = _newest_before(spark, f"{root}/_max", batch_id)
+        carried = newest_before(spark, f"{root}/_max", batch_id)
         before = F.greatest(F.col("wm_prev"), F.lit(carried).cast("long"))
         lo, hi = window_index_range(F.col("t_ms"), size_ms, slide_ms, before - F.lit(delay_ms), lateness_ms)
         marked = arrival_watermark(req, "t_ms")
@@ -83,7 +77,7 @@ def hot_pages_stream(lines: DataFrame, sink: str, checkpoint: str, size: str = P
             moved = now.exceptAll(tops.read(spark, parts, batch_id).select(*RANKED)).select("window_end").distinct()
             write_batch(now.join(moved, "window_end").select(*RANKED), f"{root}/rankings", batch_id)
             newest = max((t for t in (carried, req.agg(F.max("t_ms")).first()[0]) if t is not None), default=None)
-            spark.createDataFrame([(newest,)], "t_max long").write.mode("overwrite").parquet(f"{root}/_max/v={batch_id}")
+            write_newest(spark, f"{root}/_max", batch_id, newest)
             seen.add(new, batch_id)
         finally:
             pages.unpersist()

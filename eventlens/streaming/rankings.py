@@ -1,6 +1,6 @@
 """Top-N rankings kept current from stored counts, re-emitted when they change.
 
-In update mode a micro-batch carries only the counts that changed. Counts
+A micro-batch gives only the counts that changed. Counts
 only grow, so an item outside a window's top ``n`` that did not change cannot
 enter it: the new top ``n`` of a window is the top ``n`` of its stored top
 ``n`` and its changed counts. The store therefore holds ``n`` rows per open
@@ -10,6 +10,8 @@ Each batch emits the full ranking of every window whose ranking changed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,16 +20,16 @@ from eventlens.operators.ranking import changelog, top_n
 from eventlens.streaming.sinks import read_batches, snapshot_trimmer, snapshot_versions, start, write_batch
 
 
-def ranking_updates(counts: DataFrame, key: str, n: int, sink: str, checkpoint: str, retain_ms: int,
-                    trigger: dict | None = None, rank_col: str = "rank", changes: bool = False) -> StreamingQuery:
-    """Start a query over update-mode ``counts`` (``window_end, key, cnt``).
+def ranking_updates(rows: DataFrame, count: Callable[[DataFrame, int], DataFrame], key: str, n: int, sink: str,
+                    checkpoint: str, retain_ms: int, trigger: dict | None = None, rank_col: str = "rank", changes: bool = False) -> StreamingQuery:
+    """Start a query over ``rows``, of which ``count`` makes the changed counts of each batch (``window_end, key, cnt``).
 
     Revised rankings ``window_end, rank, key, cnt`` go to ``sink/rankings``
     (one folder per batch, the folder's batch id is the revision). With
     ``changes``, only the rows added to and retracted from the rankings are
     written, to ``sink/changes`` with a column ``is_add``. Windows
     more than ``retain_ms`` older than the newest window are dropped from the
-    store: by then the watermark has closed them.
+    store: by then the clock has closed them.
     """
     store = f"{sink.rstrip('/')}/_top"
     out = f"{sink.rstrip('/')}/rankings"
@@ -36,7 +38,8 @@ def ranking_updates(counts: DataFrame, key: str, n: int, sink: str, checkpoint:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.select("window_end", key, "cnt").persist()
+        # No other changed count can enter a ranking.
+        batch = top_n(count(batch, batch_id), ["window_end"], key, n).select("window_end", key, "cnt").persist()
         try:
             earlier = [v for v in snapshot_versions(spark, store) if v < batch_id]
             prev = spark.read.parquet(f"{store}/v={max(earlier)}") if earlier else None
@@ -45,8 +48,8 @@ def ranking_updates(counts: DataFrame, key: str, n: int, sink: str, checkpoint:
                 old_top = batch.limit(0).withColumn(rank_col, F.lit(0).cast("int")).select(*cols)
             else:
                 old_top = prev.join(touched, "window_end")
-            unchanged = old_top.select("window_end", key, "cnt").join(batch, ["window_end", key], "left_anti")
-            new_top = top_n(unchanged.unionByName(batch), ["window_end"], key, n, rank_col=rank_col).select(*cols)
+            both = old_top.select("window_end", key, "cnt").unionByName(batch).groupBy("window_end", key).agg(F.max("cnt").alias("cnt"))
+            new_top = top_n(both, ["window_end"], key, n, rank_col=rank_col).select(*cols)
             if changes:
                 write_batch(changelog(old_top.select(*cols), new_top), f"{sink.rstrip('/')}/changes", batch_id)
             else:
@@ -62,7 +65,7 @@ def ranking_updates(counts: DataFrame, key: str, n: int, sink: str, checkpoint:
         finally:
             batch.unpersist()
 
-    return start(counts, checkpoint, "update", foreach_batch=merge, trigger=trigger)
+    return start(rows, checkpoint, "append", foreach_batch=merge, trigger=trigger)
 
 
 def latest_rankings(spark: SparkSession, sink: str, schema=None) -> DataFrame:

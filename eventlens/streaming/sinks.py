@@ -145,6 +145,16 @@ def snapshot_trimmer(path: str, keep: int = 10) -> Callable[[SparkSession, int],
     return trim
 
 
+def newest_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    """The largest event time in all batches before this one, as :func:`write_newest` left it."""
+    earlier = [v for v in snapshot_versions(spark, path) if v < batch_id]
+    return spark.read.parquet(f"{path}/v={max(earlier)}").first()["t_max"] if earlier else None
+
+
+def write_newest(spark: SparkSession, path: str, batch_id: int, t_max: int | None) -> None:
+    spark.createDataFrame([(t_max,)], "t_max long").write.mode("overwrite").parquet(f"{path}/v={batch_id}")
+
+
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete snapshot of a table kept by ``upsert_latest``."""
     versions = snapshot_versions(spark, path)

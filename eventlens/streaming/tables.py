@@ -96,8 +96,7 @@ class SeenRows:
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One row for each ``seq`` of ``batch`` that no earlier batch held."""
         rows = batch.dropDuplicates(["seq"]).withColumn("range", floor_div(F.col("seq"), BITMAP_BITS))
-        part = floor_div(F.col("range"), RANGES_PER_PART)
-        parts = [r.part for r in rows.select(part.alias("part")).distinct().collect()]
+        parts = [r.part for r in batch.select(floor_div(floor_div(F.col("seq"), BITMAP_BITS), RANGES_PER_PART).alias("part")).distinct().collect()]
         known = self.table.read(batch.sparkSession, parts, batch_id).select("range", "bits")
         place = F.pmod("seq", F.lit(BITMAP_BITS)).cast("int")
         byte = F.conv(F.hex(F.substring("bits", F.call_function("div", place, F.lit(8)).cast("int") + 1, F.lit(1))), 16, 10).cast("int")

@@ -16,85 +16,65 @@ from eventlens.functions.hashing import DEFAULT_BITS, DEFAULT_SEED, bloom_offset
 from eventlens.functions.time import parse_duration_ms
 from eventlens.operators.distinct import BITMAP_BITS
 from eventlens.operators.ranking import top_n
-from eventlens.operators.windows import floor_div, window_end_ts, window_geometry
+from eventlens.operators.windows import floor_div, tasks_for, window_end_ts
+from eventlens.streaming.items import ItemPanes, page_views
 from eventlens.streaming.panes import sliding_counts_from_panes
 from eventlens.streaming.rankings import ranking_updates
-from eventlens.streaming.sinks import batch_writer, snapshot_trimmer, start, stream_sql, upsert_latest, write_batch
+from eventlens.streaming.sinks import snapshot_trimmer, start, stream_sql, upsert_latest, write_batch
 from eventlens.streaming.tables import PartTable
 
 
-def once_per_window(df: DataFrame, ts: Column, size: str, slide: str | None = None,
-                    delay: str = "0 seconds") -> DataFrame:
-    """``df`` without replayed copies (equal ``seq``) and with ``window`` and ``window_end`` to group by.
-
-    A copy is known for as long as any window that holds the row is open, and no row is dropped before all its
-    windows have closed. Sliding windows are keyed by the end of the last window that holds the row, so Spark keeps
-    them one ``size`` longer than the watermark asks for; rows that arrive in this time still count.
-    """
-    if slide is None:
-        timed = df.withColumn("_ts", ts).withWatermark("_ts", delay).withColumn("window", F.window("_ts", size))
-        return timed.drop("_ts").dropDuplicates(["seq", "window"]).withColumn("window_end", F.col("window.end"))
-    size_ms, slide_ms, _ = window_geometry(size, slide)
-    last_end = F.timestamp_millis((floor_div(F.unix_millis(ts), slide_ms)) * F.lit(slide_ms) + F.lit(size_ms))
-    held = df.withColumn("_last_end", last_end).withWatermark(
-        "_last_end", f"{size_ms + parse_duration_ms(delay)} milliseconds").dropDuplicates(["seq", "_last_end"])
-    # The windows over the last end begin where the row's own windows end.
-    return held.withColumn("window", F.window("_last_end", size, slide)).drop("_last_end").withColumn(
-        "window_end", F.col("window.start"))
-
-
-def _page_views(behavior: DataFrame, size: str, slide: str | None, delay: str) -> DataFrame:
-    pv = behavior.where(F.col("behavior") == "pv").select("seq", "user_id", "item_id", "epoch_s")
-    return once_per_window(pv, F.timestamp_seconds("epoch_s"), size, slide, delay)
+def once_per_window(df: DataFrame, ts: Column, size: str, delay: str = "0 seconds") -> DataFrame:
+    """``df`` without replayed copies (equal ``seq``), with the tumbling ``window`` that holds each row."""
+    timed = df.withColumn("_ts", ts).withWatermark("_ts", delay).withColumn("window", F.window("_ts", size))
+    return timed.drop("_ts").dropDuplicates(["seq", "window"])
 
 
 def page_views_stream(behavior: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",
                       delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
     """Hourly page views, appended once per hour when the hour closes: ``window_end, pv``."""
-    counts = (_page_views(behavior, size, None, delay).groupBy("window")
+    views = once_per_window(page_views(behavior), F.timestamp_seconds("epoch_s"), size, delay)
+    counts = (views.groupBy("window")
               .agg(F.count(F.lit(1)).alias("pv"))
               .select(F.col("window.end").alias("window_end"), "pv"))
     return start(counts, checkpoint, "append", sink=sink, trigger=trigger, name=None)
 
 
-def _item_counts(behavior: DataFrame, size: str, slide: str, delay: str) -> DataFrame:
-    return (_page_views(behavior, size, slide, delay).groupBy("window", "item_id")
-            .agg(F.count(F.lit(1)).alias("cnt")).withColumn("window_end", F.col("window.start")))
-
-
 def item_view_counts_stream(behavior: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",
                             slide: str = "5 minutes", delay: str = "0 seconds",
                             trigger: dict | None = None) -> StreamingQuery:
-    """Per-item counts per sliding window, emitted as they change (update mode).
+    """Per-item counts per sliding window, emitted as they change.
 
     Each micro-batch's changed counts go to their own folder; the newest row
     per ``(window_end, item_id)`` is the current count (``latest_per_key``).
     """
-    counts = _item_counts(behavior, size, slide, delay).select("item_id", "window_end", "cnt")
-    return start(counts, checkpoint, "update", foreach_batch=batch_writer(sink), trigger=trigger)
+    panes = ItemPanes(f"{checkpoint.rstrip('/')}/panes", size, slide, delay)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        write_batch(panes.changed_counts(batch, batch_id).select("item_id", "window_end", "cnt"), sink, batch_id)
+
+    return start(page_views(behavior), checkpoint, "append", foreach_batch=count, trigger=trigger)
 
 
 def hot_items_stream(behavior: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",
                      slide: str = "5 minutes", n: int = 5, delay: str = "0 seconds",
                      trigger: dict | None = None) -> StreamingQuery:
-    """The final top-``n`` ranking of each sliding window once it closes.
-
-    In append mode a window's counts all arrive in the micro-batch that closes
-    it, so each batch is ranked on its own.
-    """
-    counts = _item_counts(behavior, size, slide, delay).select("window_end", "item_id", "cnt")
+    """The final top-``n`` ranking of each sliding window, written once, by the micro-batch that closes it."""
+    panes = ItemPanes(f"{checkpoint.rstrip('/')}/panes", size, slide, delay)
 
     def rank(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_n(batch, ["window_end"], "item_id", n).select("window_end", "rank", "item_id", "cnt")
-        write_batch(ranked, sink, batch_id)
+        ranked = top_n(panes.closed_counts(batch, batch_id), ["window_end"], "item_id", n)
+        write_batch(ranked.select("window_end", "rank", "item_id", "cnt"), sink, batch_id)
 
-    return start(counts, checkpoint, "append", foreach_batch=rank, trigger=trigger)
+    return start(page_views(behavior), checkpoint, "append", foreach_batch=rank, trigger=trigger)
 
 
 def unique_visitors_stream(behavior: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",
                            delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
     """Exact distinct page-view users per hour: users per hour first, then their number."""
-    users = _page_views(behavior, size, None, delay).groupBy("window", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    views = behavior.where(F.col("behavior") == "pv").select("seq", "user_id", "epoch_s")
+    users = (once_per_window(views, F.timestamp_seconds("epoch_s"), size, delay).groupBy("window", "user_id")
+             .agg(F.count(F.lit(1)).alias("_n")))
     counts = (users.groupBy("window").agg(F.count(F.lit(1)).alias("uv"))
               .select(F.col("window.end").alias("window_end"), "uv"))
     return start(counts, checkpoint, "append", sink=sink, trigger=trigger)
@@ -228,13 +208,16 @@ def hot_items_ranking_updates(behavior: DataFrame, sink: str, checkpoint: str, s
                               slide: str = "5 minutes", n: int = 5, delay: str = "0 seconds",
                               trigger: dict | None = None) -> StreamingQuery:
     """Hot-items rankings re-emitted whenever revised counts change a window's top ``n``."""
-    counts = _item_counts(behavior, size, slide, delay).select("window_end", "item_id", "cnt")
+    panes = ItemPanes(f"{checkpoint.rstrip('/')}/panes", size, slide, delay)
     retain = 2 * (parse_duration_ms(size) + parse_duration_ms(delay))
-    return ranking_updates(counts, "item_id", n, sink, checkpoint, retain, trigger)
+    return ranking_updates(page_views(behavior), panes.changed_counts, "item_id", n, sink, checkpoint, retain, trigger)
 
 
+PAGE_VIEWS_SQL = "SELECT seq, item_id, epoch_s FROM {view} WHERE behavior = 'pv'"
 ITEM_COUNTS_SQL = """
-SELECT window.start AS window_end, item_id, count(*) AS cnt FROM {view} WHERE behavior = 'pv' GROUP BY window, item_id
+SELECT timestamp_millis((idx + 1) * {slide_ms}) AS window_end, item_id, sum(n) AS cnt
+FROM (SELECT /*+ REPARTITION({tasks}, item_id) */ * FROM {view}) LATERAL VIEW explode(sequence(lo, hi)) w AS idx
+GROUP BY item_id, idx HAVING max(changed) = 1
 """
 
 
@@ -243,12 +226,17 @@ def hot_items_sql_stream(behavior: DataFrame, sink: str, checkpoint: str, size:
                          trigger: dict | None = None) -> StreamingQuery:
     """The hot-items ranking from SQL over the live feed, as add and retract rows while it changes.
 
-    The feed, without replayed rows and with its windows, is registered as
-    ``view``. Rows ``window_end, row_num, item_id, cnt, is_add`` go to
-    ``sink/changes``; ``rankings.ranking_now`` applies them.
+    The feed is registered as ``view``, and what a batch's window counts are made of as ``view`` with ``_panes``
+    appended. Rows ``window_end, row_num, item_id, cnt, is_add`` go to ``sink/changes``; ``rankings.ranking_now``
+    applies them.
     """
-    rows = once_per_window(behavior.select("seq", "item_id", "behavior", "epoch_s"), F.timestamp_seconds("epoch_s"),
-                           size, slide, delay)
-    counts = stream_sql(behavior.sparkSession, rows.drop("window_end"), view, ITEM_COUNTS_SQL.format(view=view))
+    panes = ItemPanes(f"{checkpoint.rstrip('/')}/panes", size, slide, delay)
+    views = stream_sql(behavior.sparkSession, behavior, view, PAGE_VIEWS_SQL.format(view=view))
+
+    def count(batch: DataFrame, batch_id: int) -> DataFrame:
+        spans = panes.changed(batch, batch_id)
+        statement = ITEM_COUNTS_SQL.format(view=f"{view}_panes", slide_ms=panes.slide_ms, tasks=tasks_for(spans.count()))
+        return stream_sql(batch.sparkSession, spans, f"{view}_panes", statement)
+
     retain = 2 * (parse_duration_ms(size) + parse_duration_ms(delay))
-    return ranking_updates(counts, "item_id", n, sink, checkpoint, retain, trigger, rank_col="row_num", changes=True)
+    return ranking_updates(views, count, "item_id", n, sink, checkpoint, retain, trigger, rank_col="row_num", changes=True)
