@@ -71,9 +71,12 @@ def hot_items_stream(behavior: DataFrame, sink: str, checkpoint: str, size: str
 
 def unique_visitors_stream(behavior: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",
                            delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
-    """Exact distinct page-view users per hour: users per hour first, then their number."""
-    views = behavior.where(F.col("behavior") == "pv").select("seq", "user_id", "epoch_s")
-    users = (once_per_window(views, F.timestamp_seconds("epoch_s"), size, delay).groupBy("window", "user_id")
+    """Exact distinct page-view users per hour: users per hour first, then their number.
+
+    A replayed view doesn't add a user, so single views aren't remembered.
+    """
+    views = behavior.where(F.col("behavior") == "pv").select("user_id", F.timestamp_seconds("epoch_s").alias("ts"))
+    users = (views.withWatermark("ts", delay).groupBy(F.window("ts", size).alias("window"), "user_id")
              .agg(F.count(F.lit(1)).alias("_n")))
     counts = (users.groupBy("window").agg(F.count(F.lit(1)).alias("uv"))
               .select(F.col("window.end").alias("window_end"), "uv"))

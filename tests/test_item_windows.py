@@ -65,3 +65,9 @@ def test_each_closed_ranking_is_written_once(spark, scratch_dir, everything):
     ended = replayed(spark, scratch_dir, windows.hot_items_stream)
     assert [p["stateOperators"] for p in ended] == [[], []]
     assert same(read_batches(spark, f"{scratch_dir}/out"), items.hot_items(everything).where("item_id < 9"))
+
+
+def test_live_visitors_are_counted_without_remembering_views(spark, scratch_dir):
+    ended = replayed(spark, scratch_dir, windows.unique_visitors_stream)
+    assert "dedupe" not in {op["operatorName"] for p in ended for op in p["stateOperators"]}
+    assert sorted(r.uv for r in spark.read.parquet(f"{scratch_dir}/out").collect()) == [3, 3]
