@@ -185,21 +185,21 @@ def unique_visitors_upsert(behavior: DataFrame, table: str, checkpoint: str, siz
                            trigger: dict | None = None) -> StreamingQuery:
     """Keep ``table`` holding the latest bit-set visitor count per hour, merged in place.
 
-    The bits of an hour's visitors are a part of their own in ``table/cells``. Each micro-batch adds its visitors to the
+    The bits of an hour's visitors are a part of their own in ``table/words``, 64 to a row, so few visitors take little room. Each micro-batch adds its visitors to the
     hours it touches and replaces their counts, so a page view counts however late it comes, and hours without news
     are neither read nor written. See :func:`visitor_table` for reading.
     """
     size_ms = parse_duration_ms(size)
-    cells = PartTable(f"{table.rstrip('/')}/cells", "bucket long, bits binary")
+    cells = PartTable(f"{table.rstrip('/')}/words", "bucket long, bits long")
     counts = visitor_table(table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         seen = batch.select(floor_div(F.col("epoch_s") * 1000, size_ms).alias("part"), bloom_offset("user_id", bits, seed).alias("_o"))
-        new = seen.groupBy("part", floor_div(F.col("_o"), BITMAP_BITS).alias("bucket")).agg(
-            F.bitmap_construct_agg(F.pmod("_o", F.lit(BITMAP_BITS))).alias("bits"))
-        now, _ = cells.merge(new, batch_id, lambda both: both.groupBy("part", "bucket").agg(F.bitmap_or_agg("bits").alias("bits")))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("_o", F.lit(64)).cast("int"))
+        new = seen.groupBy("part", floor_div(F.col("_o"), 64).alias("bucket")).agg(F.bit_or(bit).alias("bits"))
+        now, _ = cells.merge(new, batch_id, lambda both: both.groupBy("part", "bucket").agg(F.bit_or("bits").alias("bits")))
         # A day of hours is a part of the small table of counts.
-        totals = now.groupBy("part").agg(F.sum(F.bitmap_count("bits")).alias("uv")).select(
+        totals = now.groupBy("part").agg(F.sum(F.bit_count("bits")).alias("uv")).select(
             floor_div(F.col("part"), 24).alias("part"), window_end_ts(F.col("part"), size_ms).alias("window_end"), "uv")
         counts.upsert(totals, batch_id, ["window_end"])
 
