@@ -107,12 +107,16 @@ def marketing_total_stream(events: DataFrame, sink: str, checkpoint: str, size:
 
 
 def _bitset_cells(behavior: DataFrame, size: str, delay: str, bits: int, seed: int) -> DataFrame:
-    """Per window and bucket of offsets, the number of bits set, kept as a bounded bitmap state."""
+    """Per window and bucket of offsets, the number of bits set, kept as a bounded bitmap state.
+
+    Offsets are dealt by window and bucket before they become bitmaps, so each bitmap is made in one task only.
+    """
     pv = behavior.where(F.col("behavior") == "pv").select("user_id", "epoch_s")
     timed = pv.withColumn("ts", F.timestamp_seconds("epoch_s")).withWatermark("ts", delay)
     offset = bloom_offset("user_id", bits, seed)
-    cells = (timed.select("ts", offset.alias("_o"))
-             .groupBy(F.window("ts", size), floor_div(F.col("_o"), BITMAP_BITS).alias("bucket"))
+    cells = (timed.select(F.window("ts", size).alias("window"), offset.alias("_o"))
+             .withColumn("bucket", floor_div(F.col("_o"), BITMAP_BITS)).repartition("window", "bucket")
+             .groupBy("window", "bucket")
              .agg(F.bitmap_construct_agg(F.pmod(F.col("_o"), F.lit(BITMAP_BITS))).alias("_bm")))
     return cells.select(F.col("window.end").alias("window_end"), "bucket", F.bitmap_count("_bm").alias("bits"))
 

@@ -71,3 +71,13 @@ def test_live_visitors_are_counted_without_remembering_views(spark, scratch_dir)
     ended = replayed(spark, scratch_dir, windows.unique_visitors_stream)
     assert "dedupe" not in {op["operatorName"] for p in ended for op in p["stateOperators"]}
     assert sorted(r.uv for r in spark.read.parquet(f"{scratch_dir}/out").collect()) == [3, 3]
+
+
+def test_visitor_bits_are_dealt_before_they_become_bitmaps(everything, capsys):
+    windows._bitset_cells(everything, "1 hour", "0 seconds", 1 << 29, 0).explain()
+    assert "REPARTITION_BY_COL" in capsys.readouterr().out
+
+
+def test_few_visitors_take_little_room(spark, scratch_dir):
+    replayed(spark, scratch_dir, windows.unique_visitors_upsert)
+    assert dict(spark.read.parquet(f"{scratch_dir}/out/words/data").dtypes)["bits"] == "bigint"
