@@ -35,11 +35,12 @@ from eventlens.functions.time import parse_duration_ms
 EXPLODE_MAX_WINDOWS = 48
 # Pane counts that one task spreads, where the number of tasks follows the input.
 PANES_PER_TASK = 250_000
+LEAST_TASKS = 8
 
 
 def tasks_for(rows: int) -> int:
     """Number of tasks that spread the pane counts of at most ``rows`` events."""
-    return rows // PANES_PER_TASK + 1
+    return max(LEAST_TASKS, rows // PANES_PER_TASK + 1)
 
 
 def floor_div(x: Column, d: int) -> Column:
