@@ -15,6 +15,7 @@ their content; if the rows do change, the job fails instead of mixing them up.
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -45,6 +46,20 @@ def saved(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_by(df: DataFrame, key: str, purpose: str) -> DataFrame:
+    """Like :func:`saved`, but in buckets of ``key``, so that joins on it leave these rows where they are.
+
+    Buckets need an entry in the catalog while the table is opened. The files stay when it is taken out again.
+    """
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, purpose)
+    name = f"spark_catalog.default.{purpose}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", path).option("compression", "zstd").format("parquet").saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def with_doc(docs: DataFrame, text: str, made: Sequence[str], **more: Column) -> DataFrame:
     """Columns ``doc``, a struct of all columns but the text and those to be ``made``, ``text`` (null: empty), ``more``."""
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in (text, *made)]

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.blocks import name_blocks, pack, packed, parts, pieces_of, saved, unpack, unpacked, with_doc
+from eventlens.llm.blocks import name_blocks, pack, packed, parts, pieces_of, saved, saved_by, unpack, unpacked, with_doc
 from eventlens.operators.windows import floor_div
 
 SHINGLE, SKETCHES, SIMILAR = 5, 32, 0.8
@@ -234,15 +234,18 @@ def _meetings(texts: DataFrame) -> DataFrame:
 def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``a, b``: pairs of text fingerprints found similar, enough of them to connect each class."""
     prints = docs.select(fingerprint(text).alias("print"), F.coalesce(text, F.lit("")).alias("text"))
-    texts = saved(prints.mapInArrow(_read, "print long, codes binary, sketches array<long>, words int").dropDuplicates(
-        ["print"]), "sketches")
+    texts = saved_by(prints.mapInArrow(_read, "print long, codes binary, sketches array<long>, words int").dropDuplicates(
+        ["print"]), "print", "sketches")
     codes = texts.select("print", "codes", "words")
 
     def compared(met: DataFrame, left: DataFrame) -> DataFrame:
-        # Few texts are left to compare in the end, so only theirs are moved. ``met`` is a table, whose size Spark knows.
+        # Codes lie in buckets of ``print``, so only those of texts that meet are moved. They are dealt by another key than
+        # the buckets', as Spark divides the many texts of one hub among tasks only if both sides of the join are moved.
         own = codes.join(met, "print", "left_semi")
         hubs = codes.toDF("hub", "hub_codes", "hub_words").join(met, "hub", "left_semi")
-        both = met.join(left, "print").join(own, "print").join(hubs, "hub")
+        dealt = F.xxhash64("hub")
+        both = met.join(left, "print").join(own, "print").withColumn("dealt", dealt).join(
+            hubs.withColumn("dealt", dealt), ["dealt", "hub"])
         return saved(both.select("print", "hub", "words", "hub_words", "first", "left", "codes", "hub_codes").mapInArrow(
             _compare, "print long, hub long, words int, alike boolean, close boolean, left binary, sketches array<long>"), "compared")
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from eventlens.llm import (byte_bpe, decontamination, hidden_markov, language_id, licences, near_duplicates, quality,
+from eventlens.llm import (blocks, byte_bpe, decontamination, hidden_markov, language_id, licences, near_duplicates, quality,
                            substring_dedup, toxicity, vector_search)
 
 SCHEMA = "doc_id long, text string, ids int, word string"
@@ -387,3 +387,11 @@ def test_insults_of_unequal_frequency_are_learnt():
     assert set(names) <= set(model.toxic)
     scores = model.score(toxicity.Distance(model.ordinary, model.toxic).features(toxic[300:] + ordinary[1200:]))
     assert np.mean(scores[:100] >= 0.3) > 0.95 and np.mean(scores[100:] >= 0.3) < 0.02
+
+
+def test_joins_on_a_bucketed_tables_key_leave_its_rows_in_place(spark):
+    table = blocks.saved_by(spark.range(1000).select("id", F.lit("codes").alias("codes")), "id", "bucketed")
+    met = table.join(spark.range(0, 1000, 5).hint("merge"), "id")
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert met.count() == 200 and plan.count("Exchange hashpartitioning") == 1, plan
+    assert not spark.catalog.listTables()
