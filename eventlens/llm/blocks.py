@@ -78,10 +78,10 @@ def kinds(rows: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
 
 
-def name_blocks(rows: DataFrame) -> DataFrame:
-    """``rows`` with the name of each row's block, and its place in it as ``row``."""
+def name_blocks(rows: DataFrame, size: int = BLOCK_BYTES) -> DataFrame:
+    """``rows`` with the name of each row's block, and its place in it as ``row``; ``size`` as in :func:`numbered`."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, batch in numbered(batches):
+        for block, batch in numbered(batches, size):
             n = batch.num_rows
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(n, block)), pa.array(np.arange(n))],
                                              [*batch.schema.names, "block", "row"])
@@ -107,11 +107,12 @@ def pieces_of(batch: pa.RecordBatch, size: int = BLOCK_BYTES) -> Iterator[pa.Rec
         yield batch.slice(a, b - a)
 
 
-def numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Each block of a partition with its name: a hash of the partition, its place in it and its texts."""
+def numbered(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each block of a partition, of about ``size`` bytes of text, with its name: a hash of the partition, its place in it
+    and its texts."""
     task, k = TaskContext.get(), 0
     for batch in batches:
-        for rows in pieces_of(batch):
+        for rows in pieces_of(batch, size):
             name = xxhash.xxh3_64(f"{task.partitionId() if task else 0} {k}".encode())
             for value in rows.column("text"):
                 name.update(value.as_buffer())

@@ -37,7 +37,8 @@ SHINGLE, SKETCHES, SIMILAR = 5, 32, 0.8
 SINGLE = 12
 # A text this close to its hub has no neighbours worth a search of its own.
 CLOSE = 0.9
-WORDS_AT_ONCE = 1_000_000
+# A worker keeps the most memory that it ever used, so texts are sketched and compared a few at a time.
+BYTES_AT_ONCE, WORDS_AT_ONCE = 2_000_000, 250_000
 ROWS = 4096
 ODD = np.uint64(0x9E3779B97F4A7C15)
 TOP = np.uint64(2**64 - 1)
@@ -180,7 +181,7 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILAR) -> float:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (part for whole in batches for part in pieces_of(whole, 8_000_000)):
+    for batch in (part for whole in batches for part in pieces_of(whole, BYTES_AT_ONCE)):
         codes = word_codes(batch.column("text").to_pylist())
         sketches = sketch(*shingles(codes), len(codes))
         ends = np.arange(len(codes) + 1, dtype=np.int32) * SKETCHES

@@ -33,6 +33,8 @@ COUNTED = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]{{1,32}}")
 # A sentence of more words is cut after the word with the lowest hash of every ``WINDOW`` words in a row. So parts have
 # at most that many words, and a passage is cut at the same words wherever it is repeated.
 LONG_WORDS, WINDOW = 16, 11
+# Sentences take several times the memory of their text. Hardly any run is repeated within a block, so small ones ask no more.
+BLOCK_BYTES = 2_500_000
 
 
 def sentences(text: str) -> list[str]:
@@ -111,7 +113,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         return _runs(texts, batch.column("id").to_numpy(), run, buckets)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, batch in numbered(batches):
+        for block, batch in numbered(batches, BLOCK_BYTES):
             keys, bucket, ids, *_ = runs(batch, list(map(sentences, batch.column("text").to_pylist())))
             _, found, begin = by_bucket(bucket)
             if not len(found):  # a block without runs still takes part
@@ -153,7 +155,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     answers = answered(rows.select("doc", "text", "none", "id").mapInArrow(
         ask, "block long, bucket int, keys binary, ids binary"), _first_owner, "block long, bucket int, owns binary")
-    out = applied(name_blocks(rows), answers, cut,
+    out = applied(name_blocks(rows, BLOCK_BYTES), answers, cut,
                   f"{kinds(rows.select('doc', 'none', 'text'))}, n_sentences int, n_removed int, "
                   "removed array<struct<begin:long,end:long>>")
     out = out.withColumn("text", F.when(~F.col("none"), F.col("text")))

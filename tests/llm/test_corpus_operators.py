@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -395,3 +397,14 @@ def test_joins_on_a_bucketed_tables_key_leave_its_rows_in_place(spark):
     plan = met._jdf.queryExecution().executedPlan().toString()
     assert met.count() == 200 and plan.count("Exchange hashpartitioning") == 1, plan
     assert not spark.catalog.listTables()
+
+
+def test_texts_are_sketched_a_few_at_a_time():
+    texts = pa.array([prose(i, 400) for i in range(50)] * 80)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), texts], ["print", "text"])
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in near_duplicates._read(iter([batch])))
+        assert rows == len(texts) and tracemalloc.get_traced_memory()[1] < 10 * texts.nbytes
+    finally:
+        tracemalloc.stop()
